@@ -1,0 +1,61 @@
+"""Every analysis that has reference SQL beside it agrees with DuckDB running that SQL.
+
+Runs at sf0.01 and on the ``odd`` tables (nulls, repeated rows, repeated keys, text variants).
+"""
+
+import pytest
+
+from tests.oracle import assert_matches_sql
+from tillroll import jobs
+from tillroll.plans import (
+    pizza_checks,
+    pizza_menu,
+    pizza_orders,
+    pizza_periods,
+    retail_checks,
+    retail_extremes,
+    retail_large,
+    retail_ratios,
+    retail_summaries,
+    retail_trends,
+)
+
+MODULES = [
+    retail_checks,
+    retail_summaries,
+    retail_ratios,
+    retail_extremes,
+    retail_trends,
+    retail_large,
+    pizza_checks,
+    pizza_menu,
+    pizza_orders,
+    pizza_periods,
+]
+
+
+def reference_cases():
+    cases = []
+    for module in MODULES:
+        for attr in sorted(vars(module)):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[: -len("_SQL")].lower()
+                cases.append(pytest.param(getattr(jobs, name), getattr(module, attr), id=name))
+    return cases
+
+
+CASES = reference_cases()
+
+
+def test_every_reference_sql_has_a_job():
+    assert len(CASES) >= 80
+
+
+@pytest.mark.parametrize("job,sql", CASES)
+def test_matches_reference_sql_sf001(spark, sf001, job, sql):
+    assert_matches_sql(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("job,sql", CASES)
+def test_matches_reference_sql_odd(spark, odd, job, sql):
+    assert_matches_sql(job(spark, odd), sql, odd)
