@@ -25,7 +25,14 @@ from tillroll.plans import (
     retail_summaries,
     retail_trends,
 )
+from tillroll.plans.audits import audit_invoices, audit_pizza_tables
+from tillroll.plans.pizza_fact import write_line_fact
+from tillroll.plans.reports import pizza_report as write_pizza_report
+from tillroll.plans.reports import supermarket_report as write_supermarket_report
 from tillroll.sources.tables import read_pizza_tables, read_sales
+from tillroll.streaming.ingest import ingest_invoices, ingest_pizza_orders
+from tillroll.streaming.running_totals import branch_day_totals, daily_pizza_revenue
+from tillroll.workspace import new_run_dir
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -158,3 +165,56 @@ pizza_trough_slice = on_pizza(pizza_periods.pizza_trough_slice)
 pizza_peak_trough_by_size = on_pizza(pizza_periods.pizza_peak_trough_by_size)
 pizza_top_latest_month = on_pizza(pizza_periods.pizza_top_latest_month)
 pizza_top_latest_year_month = on_pizza(pizza_periods.pizza_top_latest_year_month)
+
+
+# Jobs that write their results under a new folder of the session's shared work folder.
+
+
+def supermarket_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every invoice check's flagged rows and return the per-check counts."""
+    return audit_invoices(read_sales(spark, data_dir), new_run_dir(spark, "supermarket_audit"))
+
+
+def pizza_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every restaurant check's flagged rows and return the per-check counts."""
+    return audit_pizza_tables(read_pizza_tables(spark, data_dir), new_run_dir(spark, "pizza_audit"))
+
+
+def supermarket_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every invoice check and analysis as its own result folder; list the folders."""
+    return write_supermarket_report(read_sales(spark, data_dir), new_run_dir(spark, "supermarket_report"))
+
+
+def pizza_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every restaurant check and analysis as its own result folder; list the folders."""
+    return write_pizza_report(read_pizza_tables(spark, data_dir), new_run_dir(spark, "pizza_report"))
+
+
+def pizza_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order-line fact table and return it."""
+    run = new_run_dir(spark, "pizza_line_fact")
+    return write_line_fact(read_pizza_tables(spark, data_dir), f"{run}/line_fact")
+
+
+def invoice_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the invoice files into a table, each distinct row once."""
+    run = new_run_dir(spark, "invoice_ingest")
+    return ingest_invoices(spark, data_dir, f"{run}/table", f"{run}/checkpoint")
+
+
+def pizza_order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream orders and order lines into tables, each id once; return the lines table."""
+    run = new_run_dir(spark, "pizza_ingest")
+    return ingest_pizza_orders(spark, data_dir, f"{run}/tables", f"{run}/checkpoint")
+
+
+def supermarket_stream_branch_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep per-store daily revenue and invoice counts from the invoice stream."""
+    run = new_run_dir(spark, "branch_day")
+    return branch_day_totals(spark, data_dir, f"{run}/totals", f"{run}/checkpoint")
+
+
+def pizza_stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep daily pizza revenue from the line and order streams joined to the menu."""
+    run = new_run_dir(spark, "pizza_daily_revenue")
+    return daily_pizza_revenue(spark, data_dir, f"{run}/tables", f"{run}/checkpoint")

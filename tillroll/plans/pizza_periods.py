@@ -23,7 +23,7 @@ from tillroll.operators.aggregates import (
 )
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.snowflake import line_fact, menu_items, with_items
-from tillroll.plans.pizza_menu import pizza_revenue, pizza_units
+from tillroll.plans.pizza_menu import sold_revenue, sold_units
 from tillroll.sources.tables import PizzaTables
 
 
@@ -31,8 +31,8 @@ def _slice(t: PizzaTables, month: str, weekday: str, month_col: str) -> DataFram
     fact = line_fact(t).where((month_name("date") == month) & (weekday_name("date") == weekday))
     return fact.groupBy(month_number("date").alias(month_col)).agg(
         F.count_distinct("order_id").alias("total_ord"),
-        pizza_units().alias("total_qty"),
-        pizza_revenue().alias("rev"),
+        sold_units().alias("total_qty"),
+        sold_revenue().alias("rev"),
     )
 
 
