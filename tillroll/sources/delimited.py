@@ -2,9 +2,10 @@
 
 The dialect is the one menu exports use: a header row, CRLF line ends, double quotes around any
 field holding a comma (a doubled quote inside a quoted field is a literal quote), and an empty
-field for a missing value.  Loads never infer types: the declared schema is applied, the header
-is checked against it, and a malformed line (wrong number of fields, a price that is not a
-number) fails the whole load instead of being dropped or nulled.
+field for a missing value (a quoted empty field is an empty string).  Loads never infer types:
+the declared schema is applied, the header is checked against it, and a malformed line (wrong
+number of fields, a price that is not a number) fails the whole load instead of being dropped
+or nulled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from tillroll.sources.tables import PIZZA_TYPES, PIZZAS
 
 READ_OPTIONS = {
     "header": "true",
+    # Only an unquoted empty field is null; a quoted empty field ("") stays an empty string.
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
     "enforceSchema": "false",
     "quote": '"',
