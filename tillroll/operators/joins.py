@@ -13,17 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count for which a side is broadcast; beyond it Spark plans a shuffle join.
-BROADCAST_MAX_ROWS = 100_000
+# Largest estimated size, in bytes, for which a side is broadcast.
+BROADCAST_MAX_BYTES = 10 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned unmarked, so the
-    optimizer falls back to a shuffle join (and AQE may still convert it at run time).
+    Without column statistics the estimate is an upper bound: a scan counts the bytes of its
+    files, filters and aggregates never grow it, and a join counts the product of its sides.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+
+    The check reads no data.  A side over the limit is returned unmarked: the optimizer plans a
+    shuffle join, and adaptive execution may still switch to a broadcast once the real size of
+    the side's shuffle output is known.
+    """
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

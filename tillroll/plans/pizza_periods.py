@@ -75,6 +75,9 @@ GROUP BY month(o.date)
 def pizza_peak_trough_by_size(t: PizzaTables) -> DataFrame:
     """Orders, pizzas and revenue per size on the best and the worst weekday of the best and the
     worst month number, all chosen by revenue from the data; ties keep every period.
+
+    The lines are aggregated once, per (month, weekday, size) -- at most 420 cells.  Month and
+    weekday revenue, the choice of periods and the final pick all work on those cells.
     """
     fact = line_fact(t).select(
         "order_id",
@@ -84,24 +87,33 @@ def pizza_peak_trough_by_size(t: PizzaTables) -> DataFrame:
         month_number("date").alias("month"),
         weekday_name("date").alias("weekday"),
     )
+    cells = fact.groupBy("month", "weekday", "size").agg(
+        F.count_distinct("order_id").alias("total_ord"),
+        F.sum("quantity").cast("long").alias("total_qty"),
+        F.sum("revenue").alias("__rev"),
+    )
     daily = (
-        fact.where(F.col("month").isNotNull())
+        cells.where(F.col("month").isNotNull())
         .groupBy("month", "weekday")
-        .agg(F.sum("revenue").alias("__rev"))
+        .agg(F.sum("__rev").alias("__day_rev"))
     )
-    monthly = daily.groupBy("month").agg(F.sum("__rev").alias("__rev"))
+    monthly = daily.groupBy("month").agg(F.sum("__day_rev").alias("__month_rev"))
     picks = []
     for label, lowest in (("peak", False), ("trough", True)):
-        months = rows_at_global_extreme(monthly, "__rev", lowest=lowest).select("month")
+        months = rows_at_global_extreme(monthly, "__month_rev", lowest=lowest).select("month")
         days_in = daily.join(broadcast_if_small(months), on="month", how="left_semi")
-        days = rows_at_group_extreme(days_in, "__rev", ["month"], lowest=lowest)
+        days = rows_at_group_extreme(days_in, "__day_rev", ["month"], lowest=lowest)
         picks.append(days.select(F.lit(label).alias("slice"), "month", "weekday"))
     chosen = picks[0].unionByName(picks[1])
-    cells = fact.join(broadcast_if_small(chosen), on=["month", "weekday"], how="inner")
-    return cells.groupBy("slice", "month", "weekday", "size").agg(
-        F.count_distinct("order_id").alias("total_ord"),
-        F.sum("quantity").cast("long").alias("total_qty"),
-        F.round(F.sum("revenue"), 2).cast("double").alias("rev"),
+    picked = cells.join(broadcast_if_small(chosen), on=["month", "weekday"], how="inner")
+    return picked.select(
+        "slice",
+        "month",
+        "weekday",
+        "size",
+        "total_ord",
+        "total_qty",
+        F.round("__rev", 2).cast("double").alias("rev"),
     )
 
 

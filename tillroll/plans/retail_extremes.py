@@ -3,12 +3,13 @@
 Every comparison is aggregate-first: the maximum, minimum, mean or total is computed with partial
 aggregation, and only that small result meets the rows again -- as a scalar subquery for a global
 baseline, or as a size-checked broadcast for a per-group one.  No window is partitioned by a
-store or a line, so a store that holds a third of all invoices never lands in one task.
+store or a line, so a store that holds a third of all invoices never lands in one task; the only
+windows run over already aggregated rows (a few rows per invoice id, or one row per line).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
@@ -156,32 +157,36 @@ def sales_high_tier_line_share(sales: DataFrame) -> DataFrame:
     """Each product line's truncated percentage of the 'High' rows, matched back by invoice id.
 
     Every 'High' row pairs with every row of the same non-null invoice id.  Rather than
-    materialising those pairs (k rows of one id give k*k), both sides are counted per id first:
-    pairs per line = sum over ids of (High rows of the id) x (rows of the id in that line).
+    materialising those pairs (k rows of one id give k*k), rows are counted per (id, line) with
+    map-side combining, and the 'High' rows of each id are summed over that id's few (id, line)
+    rows: pairs per line = sum over ids of (High rows of the id) x (rows of the id in the line).
     A 'High' row without an id pairs with nothing and lands in the null group, which shows 0.
     """
     rated = rate_invoices(sales.select("invoice_id", "product_line", "unit_price", "quantity"))
-    high = rated.where(F.col("rating") == "High")
+    high = F.col("rating") == "High"
     with_id = F.col("invoice_id").isNotNull()
-    high_per_id = high.where(with_id).groupBy("invoice_id").agg(F.count(F.lit(1)).alias("__h"))
-    rows_per_id_line = (
-        sales.where(with_id).groupBy("invoice_id", "product_line").agg(F.count(F.lit(1)).alias("__c"))
+    per_id_line = (
+        rated.where(with_id)
+        .groupBy("invoice_id", "product_line")
+        .agg(F.count(F.lit(1)).alias("__c"), F.count_if(high).alias("__h"))
     )
+    high_of_id = F.sum("__h").over(Window.partitionBy("invoice_id"))
     paired = (
-        rows_per_id_line.join(high_per_id, on="invoice_id", how="inner")
+        per_id_line.withColumn("__pairs", F.col("__c") * high_of_id)
         .groupBy("product_line")
-        .agg(F.sum(F.col("__c") * F.col("__h")).alias("__pairs"))
+        .agg(F.sum("__pairs").alias("__pairs"))
+        .where(F.col("__pairs") > 0)
     )
-    unpaired = high.where(~with_id).groupBy(F.lit(None).cast("string").alias("product_line")).agg(
+    unpaired = rated.where(~with_id & high).groupBy(F.lit(None).cast("string").alias("product_line")).agg(
         F.lit(0).cast("long").alias("__pairs")
     )
     counted = (
         paired.unionByName(unpaired)
-        .withColumn("__c", F.when(F.col("product_line").isNull(), F.lit(0)).otherwise(F.col("__pairs")))
         .groupBy("product_line")
-        .agg(F.sum("__c").alias("__c"))
+        .agg(F.sum(F.when(F.col("product_line").isNull(), F.lit(0)).otherwise(F.col("__pairs"))).alias("__c"))
     )
-    total = counted.agg(F.sum("__c")).scalar()
+    # ``counted`` has one row per product line, so the grand total is a window over a tiny table.
+    total = F.sum("__c").over(Window.partitionBy())
     return counted.select("product_line", int_div(F.col("__c") * 100, total).alias("proportion"))
 
 
