@@ -7,10 +7,18 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_no_python_udfs(spark, sf001):
+def test_no_row_at_a_time_python(spark, sf001):
     for name in ["sales_cumulative_by_branch", "pizza_top_revenue", "sales_high_tier_line_share"]:
         text = plan(getattr(jobs, name)(spark, sf001))
-        assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_python_only_in_the_running_total(spark, sf001):
+    assert "MapInPandas" in plan(jobs.sales_cumulative_by_branch(spark, sf001))
+    for name in ["pizza_top_revenue", "sales_high_tier_line_share", "sales_above_branch_average"]:
+        assert "Python" not in plan(getattr(jobs, name)(spark, sf001)) and "Pandas" not in plan(
+            getattr(jobs, name)(spark, sf001)
+        )
 
 
 def test_menu_is_broadcast_to_the_lines(spark, sf001):
@@ -28,7 +36,7 @@ def test_parameter_filter_reaches_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(quantity,5)" in text
 
 
-def test_running_total_window_is_per_store_day(spark, sf001):
+def test_running_total_has_no_final_shuffle(spark, sf001):
     text = plan(jobs.sales_cumulative_by_branch(spark, sf001))
-    assert "Window" in text
-    assert "hashpartitioning(branch" in text and "date" in text
+    top = text.splitlines()[:4]
+    assert not any("Exchange" in line for line in top)

@@ -167,3 +167,26 @@ def test_name_text_match_ignores_case(spark):
     t = pizza_tables(spark, [(1, D, "12:00:00")], [(10, 1, "r2_s", 1)], MENU, RECIPES)
     assert rows(pizza_orders.pizza_orders_containing(t)) == [(1,)]
     assert rows(pizza_orders.pizza_category_order_value(t)) == [(None,)]
+
+
+def test_running_total_carries_across_batches_and_partitions(spark, odd):
+    from tests.oracle import assert_matches_sql
+    from tillroll.sources.tables import read_sales
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        result = retail_trends.sales_cumulative_by_branch(read_sales(spark, odd))
+        assert_matches_sql(result, retail_trends.SALES_CUMULATIVE_BY_BRANCH_SQL, odd)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_running_total_output_is_in_store_and_date_order(spark, sf001):
+    from tillroll.sources.tables import read_sales
+
+    got = [(r["branch"], r["date"]) for r in retail_trends.sales_cumulative_by_branch(read_sales(spark, sf001)).collect()]
+    key = [(b is not None, b or "", d is not None, d or dt.date.min) for b, d in got]
+    assert key == sorted(key)

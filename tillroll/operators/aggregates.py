@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.columns import col
 from tillroll.operators.joins import broadcast_if_small
@@ -102,46 +103,94 @@ def null_safe_add(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
+_NULL_KEY = "\u0000null"
+
+
+def _running_sums_in_partition(by: Sequence[str]):
+    """Per-partition running sums of ``__cents`` by group, for rows already sorted by group.
+
+    Consecutive Arrow batches of one partition continue each other, so the running values of the
+    last group of a batch carry into the next batch.
+    """
+    import pandas as pd
+
+    def run(batches):
+        carry_key, carry_sum, carry_n = None, 0, 0
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(__within=pd.Series([], dtype="int64"), __within_n=pd.Series([], dtype="int64"))
+                continue
+            keys = pdf[list(by)].astype(object).where(pdf[list(by)].notna(), _NULL_KEY)
+            key = keys.astype(str).agg("\u0001".join, axis=1)
+            group = (key != key.shift()).cumsum()
+            present = pdf["__cents"].notna()
+            cents = pdf["__cents"].fillna(0).astype("int64")
+            within = cents.groupby(group).cumsum()
+            within_n = present.astype("int64").groupby(group).cumsum()
+            if carry_key is not None:
+                first = group == group.iloc[0]
+                if key.iloc[0] == carry_key:
+                    within = within + first * carry_sum
+                    within_n = within_n + first * carry_n
+            carry_key, carry_sum, carry_n = key.iloc[-1], int(within.iloc[-1]), int(within_n.iloc[-1])
+            yield pdf.assign(__within=within, __within_n=within_n)
+
+    return run
+
+
 def running_total(
     df: DataFrame,
     value: str,
     by: Sequence[str],
-    coarse: str,
-    fine: Sequence[str],
+    order: Sequence[str],
     out: str = "running_total",
 ) -> DataFrame:
-    """Row-level cumulative sum of ``value`` per ``by``, ordered by ``coarse`` then ``fine``.
-
-    Nulls sort first in every order column and null group keys form a group.  A single window
-    partitioned by ``by`` alone would put each whole group (a whole store) into one task.  This
-    runs in two phases instead:
-
-    1. Totals per ``(by, coarse)`` -- a small table -- and, over it, the sum of all earlier
-       ``coarse`` values of the group (a window over the small table only).
-    2. A running sum within each ``(by, coarse)`` partition, ordered by ``fine``, plus the
-       earlier-periods sum joined back null-safely.
-
-    Parallelism is therefore bounded by the number of ``(by, coarse)`` pairs rather than by the
-    number of groups.
+    """Row-level cumulative sum of the 2-decimal ``value`` per ``by`` group, in ``order``.
+
+    Nulls sort first in every key and null group keys form a group; the sum is null while every
+    value so far is null.  Only ``by`` and ``order`` are kept, and rows come out sorted by them.
+
+    A window partitioned by the group would put a whole group -- a store holding a third of all
+    rows -- into one task.  Instead the rows are range-partitioned on ``(by, order)``, so every
+    partition holds a similar share of rows and a contiguous key range, and that copy is written
+    as a reliable checkpoint (which fixes which rows each partition holds).  Each partition then
+    computes running sums over its own rows in Arrow batches, and a small table of per-partition
+    group totals -- at most (partitions + groups) rows -- gives every partition the sum of the
+    rows before it.  Amounts are summed as whole cents in 64-bit integers, exactly.
     """
-    keys = [*by, coarse]
-    per_period = df.groupBy(*keys).agg(F.sum(value).alias("__period_total"))
-    earlier = Window.partitionBy(*by).orderBy(F.col(coarse).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
+    spark = df.sparkSession
+    from tillroll.workspace import shared_dir
+
+    shared_dir(spark)
+    keys = [*by, *order]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(*by, *order, (F.col(value) * 100).cast("long").alias("__cents"))
+    ranged = (
+        rows.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys])
+        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
+        .withColumn("__part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    prior = per_period.select(
-        *[F.col(k).alias(f"__k_{k}") for k in keys],
-        F.sum("__period_total").over(earlier).alias("__prior"),
+    totals = ranged.groupBy("__part", *by).agg(
+        F.sum("__cents").alias("__sum"), F.count("__cents").alias("__n")
     )
-    within = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in fine]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("__part").alias("__o_part"),
+        *[F.col(k).alias(f"__o_{k}") for k in by],
+        F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset"),
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset_n"),
     )
-    rows = df.withColumn("__within", F.sum(value).over(within))
-    cond = [rows[k].eqNullSafe(F.col(f"__k_{k}")) for k in keys]
-    joined = rows.join(broadcast_if_small(prior), on=cond, how="left")
-    return joined.withColumn(out, null_safe_add(F.col("__prior"), F.col("__within"))).drop(
-        "__within", "__prior", *[f"__k_{k}" for k in keys]
+    schema = T.StructType(
+        [*ranged.schema.fields, T.StructField("__within", T.LongType()), T.StructField("__within_n", T.LongType())]
     )
+    within = ranged.mapInPandas(_running_sums_in_partition(by), schema)
+    cond = [within["__part"] == F.col("__o_part")] + [within[k].eqNullSafe(F.col(f"__o_{k}")) for k in by]
+    # The offsets hold one row per (partition, group) present: bounded by partitions + groups.
+    joined = within.join(F.broadcast(offsets), on=cond, how="inner")
+    cents = F.col("__offset") + F.col("__within")
+    total = F.when(F.col("__offset_n") + F.col("__within_n") > 0, cents.cast("decimal(38,0)") / 100)
+    return joined.select(*by, *order, total.cast("decimal(38,2)").alias(out))
 
 
 def latest_year_and_month(df: DataFrame, date_col: str = "date") -> tuple[int | None, int | None]:

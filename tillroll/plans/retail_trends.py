@@ -54,12 +54,14 @@ FROM e JOIN m f ON f.p = e.fp JOIN m l ON l.p = e.lp
 
 
 def sales_cumulative_by_branch(sales: DataFrame) -> DataFrame:
-    """Running revenue per store in date order (then invoice id, then amount), one row per row."""
+    """Running revenue per store in date order (then invoice id, then amount), one row per row.
+
+    Rows come out ordered by store and date: the running total range-partitions on exactly that
+    order and keeps it, so no further sort (and no further shuffle) is needed.
+    """
     rows = sales.select("branch", "date", "invoice_id", line_amount().alias("a"))
-    running = running_total(rows, "a", ["branch"], "date", ["invoice_id", "a"], out="__cum")
-    return running.select("branch", "date", money("__cum", 0).alias("cumulative_sales")).orderBy(
-        "branch", "date"
-    )
+    running = running_total(rows, "a", ["branch"], ["date", "invoice_id", "a"], out="__cum")
+    return running.select("branch", "date", money("__cum", 0).alias("cumulative_sales"))
 
 
 SALES_CUMULATIVE_BY_BRANCH_SQL = f"""
