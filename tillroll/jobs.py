@@ -87,6 +87,7 @@ sales_by_payment = on_sales(retail_summaries.sales_by_payment)
 sales_orders_by_type_gender = on_sales(retail_summaries.sales_orders_by_type_gender)
 sales_line_orders_by_gender = on_sales(retail_summaries.sales_line_orders_by_gender)
 sales_hour_weekday_heatmap = on_sales(retail_summaries.sales_hour_weekday_heatmap)
+sales_refunds_by_branch_line = on_sales(retail_summaries.sales_refunds_by_branch_line)
 
 # Invoice ratios and rates.
 sales_monthly_kpis = on_sales(retail_ratios.sales_monthly_kpis)
@@ -158,6 +159,7 @@ pizza_large_order_share = on_pizza(pizza_orders.pizza_large_order_share)
 pizza_daily_kpis = on_pizza(pizza_orders.pizza_daily_kpis)
 pizza_orders_by_hour = on_pizza(pizza_orders.pizza_orders_by_hour)
 pizza_distinct_orders_approx = on_pizza(pizza_orders.pizza_distinct_orders_approx)
+pizza_size_mix_by_hour = on_pizza(pizza_orders.pizza_size_mix_by_hour)
 
 # Restaurant analyses of calendar periods.
 pizza_peak_slice = on_pizza(pizza_periods.pizza_peak_slice)

@@ -22,6 +22,65 @@ from tillroll.functions.columns import col
 from tillroll.operators.joins import broadcast_if_small
 
 
+def summarize(df: DataFrame, by: Sequence[str | Column], measures: dict[str, Column]) -> DataFrame:
+    """Named measures per group (or over everything when ``by`` is empty); nulls form a group."""
+    named = [m.alias(name) for name, m in measures.items()]
+    return df.groupBy(*by).agg(*named) if by else df.agg(*named)
+
+
+def tier_by_mean(
+    df: DataFrame, measure: Column, below: str, other: str, out: str = "tier"
+) -> DataFrame:
+    """Label each row ``below`` when ``measure`` is under the exact mean of all non-null values,
+    else ``other`` (equal and null values included).
+
+    The mean is one scalar subquery holding the sum and count; ``value * n < sum`` is exact.
+    """
+    stats = df.agg(F.struct(F.sum(measure).alias("s"), F.count(measure).alias("n"))).scalar()
+    under = measure * stats.getField("n") < stats.getField("s")
+    return df.withColumn(out, F.when(under, F.lit(below)).otherwise(F.lit(other)))
+
+
+def span_between(first: Column, last: Column, unit: str, inclusive: bool = False) -> Column:
+    """Calendar boundaries crossed from ``first`` to ``last``: ``'day'`` for dates, ``'hour'`` for
+    ``HH:mm:ss`` times (10:59 to 11:01 is one hour); plus one when ``inclusive``."""
+    if unit == "day":
+        span = F.datediff(last, first)
+    elif unit == "hour":
+        span = F.substring(last, 1, 2).try_cast("long") - F.substring(first, 1, 2).try_cast("long")
+    else:
+        raise ValueError(f"unknown unit {unit!r}")
+    return span + 1 if inclusive else span
+
+
+def calendar_slice(df: DataFrame, date_col: str, month: str, weekday: str) -> DataFrame:
+    """Rows whose date falls on ``weekday`` (full English name) in ``month`` of any year."""
+    return df.where(
+        (F.date_format(F.col(date_col), "MMMM") == month) & (F.date_format(F.col(date_col), "EEEE") == weekday)
+    )
+
+
+def basket_share(
+    orders: DataFrame, lines: DataFrame, key: str, measure: str, threshold: float
+) -> DataFrame:
+    """One row: the percentage of ``orders`` rows whose basket total of ``measure`` exceeds
+    ``threshold``; orders without lines count in the divisor only.
+
+    Both sides are reduced to one row per ``key`` before they meet (copies of each order, and the
+    basket total of its lines), so the join carries one row per order, never one per line.  An
+    order delivered twice doubles its basket, as pairing every copy with every line would.
+    """
+    copies = orders.groupBy(key).agg(F.count(F.lit(1)).alias("__copies"))
+    basket = lines.groupBy(key).agg(F.sum(measure).alias("__basket"))
+    joined = copies.join(basket, on=key, how="left")
+    total = F.col("__copies") * F.col("__basket")
+    sums = joined.agg(
+        F.sum(F.when(total > threshold, F.col("__copies")).otherwise(0)).alias("__large"),
+        F.sum("__copies").alias("__all"),
+    )
+    return sums.select(F.try_divide(F.col("__large").cast("double") * 100, F.col("__all")).alias("percentage"))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """At most ``k`` rows in ``order``; Spark plans this as a top-k without a full sort."""
     return df.orderBy(*order).limit(k)
@@ -71,12 +130,6 @@ def share_of_total(part: Column, total: Column, places: int) -> Column:
     return F.round(F.try_divide(part.cast("decimal(38,2)") * 100, total), places)
 
 
-def day_span(first: Column, last: Column, inclusive: bool = False) -> Column:
-    """Days from ``first`` to ``last`` (one day apart is 1), plus one when ``inclusive``."""
-    span = F.datediff(last, first)
-    return span + 1 if inclusive else span
-
-
 def first_last_change(df: DataFrame, period: str, value: str) -> DataFrame:
     """Percentage change of ``value`` from the earliest to the latest non-null ``period``.
 

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import month_name, month_number, weekday_name
+from tillroll.functions.columns import month_number, weekday_name
 from tillroll.operators.aggregates import (
+    calendar_slice,
     latest_month_start,
     latest_year_and_month,
     rows_at_global_extreme,
@@ -28,7 +29,7 @@ from tillroll.sources.tables import PizzaTables
 
 
 def _slice(t: PizzaTables, month: str, weekday: str, month_col: str) -> DataFrame:
-    fact = line_fact(t).where((month_name("date") == month) & (weekday_name("date") == weekday))
+    fact = calendar_slice(line_fact(t), "date", month, weekday)
     return fact.groupBy(month_number("date").alias(month_col)).agg(
         F.count_distinct("order_id").alias("total_ord"),
         sold_units().alias("total_qty"),

@@ -26,6 +26,7 @@ from tillroll.operators.aggregates import (
     rows_at_global_extreme,
     rows_at_group_extreme,
     share_of_total,
+    tier_by_mean,
     top_k,
 )
 from tillroll.operators.joins import broadcast_if_small
@@ -129,10 +130,7 @@ def rate_invoices(sales: DataFrame) -> DataFrame:
     The mean is one scalar subquery (sum and count of the rounded amounts); the comparison
     ``a * n < s`` is exact.  Rows without an amount are 'High'.
     """
-    a = F.round(line_amount(), 0)
-    stats = sales.agg(F.struct(F.sum(a).alias("s"), F.count(a).alias("n"))).scalar()
-    normal = a * stats.getField("n") < stats.getField("s")
-    return sales.withColumn("rating", F.when(normal, F.lit("Normal")).otherwise(F.lit("High")))
+    return tier_by_mean(sales, F.round(line_amount(), 0), below="Normal", other="High", out="rating")
 
 
 def sales_invoice_tiers(sales: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import hour_of, int_div, line_amount, month_number, ratio
-from tillroll.operators.aggregates import day_span
+from tillroll.functions.columns import int_div, line_amount, month_number, ratio
+from tillroll.operators.aggregates import span_between
 from tillroll.plans.sqltext import AMOUNT, money_ratio
 
 
@@ -56,7 +56,7 @@ def sales_avg_orders_per_hour(sales: DataFrame) -> DataFrame:
         F.min("time").alias("__first"),
         F.max("time").alias("__last"),
     )
-    span = hour_of("__last") - hour_of("__first")
+    span = span_between(F.col("__first"), F.col("__last"), "hour")
     return ends.select(int_div("__n", span).alias("avg_orders_per_hour"))
 
 
@@ -112,7 +112,7 @@ def _daily_average(sales: DataFrame, inclusive: bool) -> DataFrame:
     totals = sales.groupBy("branch").agg(
         F.sum(line_amount()).alias("__s"), F.min("date").alias("__first"), F.max("date").alias("__last")
     )
-    span = day_span(F.col("__first"), F.col("__last"), inclusive=inclusive)
+    span = span_between(F.col("__first"), F.col("__last"), "day", inclusive=inclusive)
     return totals.select("branch", ratio("__s", span, 0).alias("avg_day_sale"))
 
 

@@ -23,6 +23,7 @@ from tillroll.functions.columns import (
     month_number,
     weekday_name,
 )
+from tillroll.operators.aggregates import summarize
 from tillroll.plans.sqltext import AMOUNT
 from tillroll.plans.sqltext import money as sql_money
 
@@ -44,7 +45,7 @@ def units() -> Column:
 
 def sales_total(sales: DataFrame) -> DataFrame:
     """Total revenue over all invoices; one row, null when nothing has a price and a quantity."""
-    return sales.agg(revenue(2).alias("total_sale"))
+    return summarize(sales, [], {"total_sale": revenue(2)})
 
 
 SALES_TOTAL_SQL = f"""
@@ -162,9 +163,7 @@ FROM supermarket_sales GROUP BY customer_type
 
 def sales_city_branch_summary(sales: DataFrame) -> DataFrame:
     """Revenue and invoice count per city and store."""
-    return sales.groupBy("city", "branch").agg(
-        revenue(2).alias("total_sales"), invoices().alias("no_of_invoice")
-    )
+    return summarize(sales, ["city", "branch"], {"total_sales": revenue(2), "no_of_invoice": invoices()})
 
 
 SALES_CITY_BRANCH_SUMMARY_SQL = f"""
@@ -262,11 +261,8 @@ FROM supermarket_sales GROUP BY branch, city ORDER BY total_order DESC
 
 def sales_gender_summary(sales: DataFrame) -> DataFrame:
     """Revenue, invoices and units per gender, highest revenue first."""
-    return (
-        sales.groupBy("gender")
-        .agg(revenue(2).alias("total_sale"), invoices().alias("total_order"), units().alias("total_quantity"))
-        .orderBy(F.desc("total_sale"))
-    )
+    measures = {"total_sale": revenue(2), "total_order": invoices(), "total_quantity": units()}
+    return summarize(sales, ["gender"], measures).orderBy(F.desc("total_sale"))
 
 
 SALES_GENDER_SUMMARY_SQL = f"""
@@ -344,3 +340,26 @@ SELECT dayname(date) AS weekday, TRY_CAST(substr(time, 1, 2) AS BIGINT) AS hour,
        count(invoice_id) AS invoices, {sql_money(f"sum({AMOUNT})")} AS total_sale
 FROM supermarket_sales GROUP BY 1, 2
 """
+
+
+def sales_refunds_by_branch_line(sales: DataFrame) -> DataFrame:
+    """Refunds per store and product line: rows with a negative amount, their value, and the gross
+    (positive) sales beside them, to the cent; for following up returns by store."""
+    a = line_amount()
+    return summarize(
+        sales,
+        ["branch", "product_line"],
+        {
+            "refund_rows": F.count_if(a < 0),
+            "refund_value": money(F.sum(F.when(a < 0, a)), 2),
+            "gross_sale": money(F.sum(F.when(a > 0, a)), 2),
+        },
+    )
+
+
+SALES_REFUNDS_BY_BRANCH_LINE_SQL = f"""
+SELECT branch, product_line, count(*) FILTER (WHERE {AMOUNT} < 0) AS refund_rows,
+       {sql_money(f"sum(CASE WHEN {AMOUNT} < 0 THEN {AMOUNT} END)")} AS refund_value,
+       {sql_money(f"sum(CASE WHEN {AMOUNT} > 0 THEN {AMOUNT} END)")} AS gross_sale
+FROM supermarket_sales GROUP BY branch, product_line
+"""
