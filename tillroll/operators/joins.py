@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size, in bytes, for which a side is broadcast.
+# Largest estimated size, in bytes, for which a side is broadcast without looking at the data.
 BROADCAST_MAX_BYTES = 10 * 1024 * 1024
+# Largest row count for which a materialised side is broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -26,16 +28,27 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is known to be small.
 
-    The check reads no data.  A side over the limit is returned unmarked: the optimizer plans a
-    shuffle join, and adaptive execution may still switch to a broadcast once the real size of
-    the side's shuffle output is known.
+    When the optimizer's estimate is at most ``max_bytes`` no data is read.  Otherwise -- typically
+    a per-store or per-line aggregate over a very large table, whose estimate scales with the
+    table -- ``df`` is computed once and written as a reliable checkpoint into the shared folder,
+    its rows are counted, and the checkpointed copy is returned: marked for broadcast when it has
+    at most ``max_rows`` rows, unmarked (a shuffle join) otherwise.  Either way it is not computed
+    a second time.  The limits default to ``BROADCAST_MAX_BYTES`` and ``BROADCAST_MAX_ROWS``.
     """
+    max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
-    return df
+    from tillroll.workspace import shared_dir
+
+    shared_dir(df.sparkSession)
+    materialised = df.checkpoint(eager=True)
+    if materialised.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(materialised)
+    return materialised
 
 
 def keys_present_in(df: DataFrame, key: str, as_name: str | None = None) -> DataFrame:
