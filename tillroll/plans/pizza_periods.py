@@ -26,6 +26,7 @@ from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.snowflake import line_fact, menu_items, with_items
 from tillroll.plans.pizza_menu import sold_revenue, sold_units
 from tillroll.sources.tables import PizzaTables
+from tillroll.workspace import shared_dir
 
 
 def _slice(t: PizzaTables, month: str, weekday: str, month_col: str) -> DataFrame:
@@ -77,8 +78,9 @@ def pizza_peak_trough_by_size(t: PizzaTables) -> DataFrame:
     """Orders, pizzas and revenue per size on the best and the worst weekday of the best and the
     worst month number, all chosen by revenue from the data; ties keep every period.
 
-    The lines are aggregated once, per (month, weekday, size) -- at most 420 cells.  Month and
-    weekday revenue, the choice of periods and the final pick all work on those cells.
+    The lines are aggregated once, per (month, weekday, size) -- at most 420 cells -- and the
+    cells are written as a checkpoint, so month and weekday revenue, the choice of periods and the
+    final pick all read that small table instead of joining the lines again.
     """
     fact = line_fact(t).select(
         "order_id",
@@ -93,6 +95,8 @@ def pizza_peak_trough_by_size(t: PizzaTables) -> DataFrame:
         F.sum("quantity").cast("long").alias("total_qty"),
         F.sum("revenue").alias("__rev"),
     )
+    shared_dir(t.lines.sparkSession)
+    cells = cells.checkpoint(eager=True)
     daily = (
         cells.where(F.col("month").isNotNull())
         .groupBy("month", "weekday")
