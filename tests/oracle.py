@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with the rows DuckDB returns for a reference SQL statement.
+"""Compare a Spark DataFrame with the rows DuckDB returns for a DuckDB SQL statement.
 
 The five tables are registered in DuckDB as views over the same Parquet files.  Rows are
 compared as multisets: values are normalised (decimals to floats, dates to ISO text), rows are

@@ -1,4 +1,4 @@
-"""Every analysis that has reference SQL beside it agrees with DuckDB running that SQL.
+"""Every analysis that has DuckDB SQL beside it agrees with DuckDB running that SQL.
 
 Runs at sf0.01 and on the ``odd`` tables (nulls, repeated rows, repeated keys, text variants).
 """
@@ -34,7 +34,7 @@ MODULES = [
 ]
 
 
-def reference_cases():
+def duckdb_cases():
     cases = []
     for module in MODULES:
         for attr in sorted(vars(module)):
@@ -44,18 +44,18 @@ def reference_cases():
     return cases
 
 
-CASES = reference_cases()
+CASES = duckdb_cases()
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_duckdb_sql_has_a_job():
     assert len(CASES) >= 80
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_matches_reference_sql_sf001(spark, sf001, job, sql):
+def test_matches_duckdb_sql_sf001(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_matches_reference_sql_odd(spark, odd, job, sql):
+def test_matches_duckdb_sql_odd(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)

@@ -29,7 +29,7 @@ WRITERS = [
 
 
 @pytest.mark.parametrize("job,sql", WRITERS)
-def test_writer_matches_reference_sql_odd(spark, odd, job, sql):
+def test_writer_matches_duckdb_sql_odd(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
 
 

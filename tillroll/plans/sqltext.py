@@ -1,6 +1,6 @@
-"""Small builders for the DuckDB reference SQL that sits beside each analysis.
+"""Small builders for the DuckDB SQL that sits beside each analysis.
 
-The reference SQL states what an analysis returns in a second engine, so tests can compare the
+The DuckDB SQL states what an analysis returns in a second engine, so tests can compare the
 Spark result with it.  DuckDB divides decimals as doubles, so ratios that are rounded are
 computed here with integer arithmetic instead: for an integer numerator ``n`` and divisor ``d``,
 half-away-from-zero rounding of ``n / d`` is ``sign(n) * sign(d) * ((2|n| + |d|) // (2|d|))``.
