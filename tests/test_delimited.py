@@ -10,6 +10,7 @@ from pyspark.sql.utils import CapturedException
 from tillroll.sources.delimited import load_menu_csv, load_recipes_csv, read_menu_csv, write_csv
 from tillroll.sources.tables import PIZZA_TYPES, PIZZAS
 
+# Recipes and menu items made up for the test: commas, quotes, accents, double spaces, blanks, nulls.
 RECIPES = [
     ("ham_pine", "The Ham, Pineapple and  Cheese Pizza", "Classic", "Ham, Pineapple, Mozzarella"),
     ("creme", "The Crème Brûlée \"Dessert\" Pizza", "Veggie", "Cream,  Sugar"),
@@ -41,6 +42,7 @@ def test_menu_round_trip_typed(spark, tmp_path):
     assert sorted(loaded.collect(), key=str) == sorted(src.collect(), key=str)
 
 
+# Deliberately malformed CSV lines, made up for the test.
 @pytest.mark.parametrize(
     "body",
     [
