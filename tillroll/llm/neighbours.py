@@ -145,7 +145,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, confidence: float
 
     def search_cell(key: tuple, own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if own.empty or queries.empty:
-            return pd.DataFrame({"v": [], "found": []})
+            return pd.DataFrame({"v": [], "found": []}, dtype=object)
         matrix, sought = np.array(own["v"].tolist()), np.array(queries["v"].tolist())
         shadows, shades = matrix @ weights, sought @ weights
         found = [_search(q, s, matrix, shadows, own["ids"].tolist(), k + 1, ratio, r) for q, s, r in zip(sought, shades, queries["reach"])]
