@@ -78,11 +78,16 @@ def train(samples: DataFrame) -> list[float]:
     counts: dict[bool, dict[str, int]] = {True: defaultdict(int), False: defaultdict(int)}
     for secret, pair, n in counted.where(F.col("pair").rlike(f"^[{ALPHABET}]{{2}}$")).collect():
         counts[secret][pair] += n
-    chances = {}
-    for secret, own in counts.items():
-        after = {a: sum(own[a + b] for b in ALPHABET) for a in ALPHABET}
-        chances[secret] = [(own[a + b] + 0.5) / (after[a] + 0.5 * len(ALPHABET)) for a in ALPHABET for b in ALPHABET]
-    return [math.log(r / o) for r, o in zip(chances[True], chances[False])]
+    random, ordinary = (_chances(counts[secret]) for secret in (True, False))
+    return [math.log(r / o) for r, o in zip(random, ordinary)]
+
+
+def _chances(counts: dict[str, int], weight: float = 5.0) -> list[float]:
+    """Chance of each character after each other, mixed with that of the character anywhere."""
+    total = sum(counts.values()) + 0.5 * len(ALPHABET)
+    anywhere = [(sum(counts[a + b] for a in ALPHABET) + 0.5) / total for b in ALPHABET]
+    after = {a: sum(counts[a + b] for b in ALPHABET) for a in ALPHABET}
+    return [(counts[a + b] + weight * p) / (after[a] + weight) for a in ALPHABET for b, p in zip(ALPHABET, anywhere)]
 
 
 def _ratio(string: Column, model: list[float]) -> Column:

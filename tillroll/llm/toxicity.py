@@ -173,11 +173,10 @@ class ToxicStarts:
 
 
 def unlike(texts: list[frozenset[str]]) -> list[frozenset[str]]:
-    """Word sets without near copies: of those with the same long word of least checksum, the first."""
+    """Word sets without near copies: of those with the same four words of least checksum, the first."""
     kept: dict[tuple, frozenset[str]] = {}
     for words in texts:
-        long = [(crc32(word.encode()), word) for word in words if len(word) >= 8]
-        kept.setdefault(min(long) if long else tuple(sorted(words)), words)
+        kept.setdefault(tuple(sorted((crc32(word.encode()), word) for word in words)[:4]), words)
     return list(kept.values())
 
 
