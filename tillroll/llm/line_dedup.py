@@ -4,7 +4,7 @@ A line within ``edits`` edits of another shares one of ``edits + 1`` segments of
 different line is cut into that many segments, which are indexed by the line's length, the segment's
 number and its text; and each line looks up those of its own substrings that such a segment can have
 become, for its own length and the few lengths below.  Candidates found are verified by edit distance,
-computed in a band of bits along the diagonal.
+computed in a band along the diagonal.
 """
 
 from __future__ import annotations
@@ -15,12 +15,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import smallest_reachable
 from tillroll.workspace import shared_dir
 
-BAND_BITS = 32
-# Frequent letters of languages in Latin script.
-LETTERS = "etaoinshrdlucmgbfpvwkyj"
-HASH_BITS = 40
-
-
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``number`` (from 0); the longer segments come last."""
     parts = edits + 1
@@ -29,109 +23,44 @@ def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return short * number + longer, short + F.when(number >= parts - rest, 1).otherwise(0)
 
 
-def index_keys(line: Column, edits: int) -> Column:
-    """Keys of the segments of ``line``."""
-    length, keys = F.length(line), []
+def index_keys(line: Column, length: Column, edits: int) -> Column:
+    """Keys of the segments of ``line``, which has ``length`` characters."""
+    keys = []
     for number in range(edits + 1):
         start, size = _segment(length, number, edits)
         keys.append(F.xxhash64(length, F.lit(number), F.substring(line, start + 1, size)))
     return F.array(*keys)
 
 
-def probe_keys(line: Column, edits: int) -> Column:
+def probe_keys(line: Column, length: Column, edits: int) -> Column:
     """Keys under which lines up to ``edits`` characters shorter, and no longer ones, can be found."""
-    length, keys = F.length(line), []
+    keys = []
     for less in range(edits + 1):
         for number in range(edits + 1):
             start, size = _segment(length - less, number, edits)
             lowest, highest = max(-number, less - (edits - number)), min(number, less + (edits - number))
             for shift in range(lowest, highest + 1):
                 keys.append(F.xxhash64(length - less, F.lit(number), F.substring(line, start + shift + 1, size)))
-    return F.array_distinct(F.array(*keys))
-
-
-def edit_distance(long: Column, short: Column, edits: int) -> Column:
-    """Edit distance of two strings if it is at most ``edits``, else some larger number.
-
-    ``short`` must have at most as many characters as ``long``, at most ``edits`` fewer, and more than
-    ``edits``.  One step of a character of ``short`` handles a column of the distance table: the
-    differences between its cells near the diagonal are the bits of two numbers.
-    """
-    full, top = (1 << BAND_BITS) - 1, BAND_BITS - 1
-    chars = F.split(long, "")
-    turn = F.length(long) - edits  # from here on the band no longer moves down
-
-    def inverted(bits: Column) -> Column:
-        return bits.bitwiseXOR(F.lit(full))
-
-    def step(state: Column, char: Column) -> Column:
-        at, down, up = state["at"], state["down"], state["up"]
-        same = F.lit(0).cast("long")
-        for offset in range(2 * edits + 1):
-            row = at + edits - offset
-            same = same + F.when((row >= 0) & (F.get(chars, row) == char), F.lit(1 << (top - offset))).otherwise(F.lit(0)).cast("long")
-        free = ((same.bitwiseAND(down) + down).bitwiseAND(F.lit(full))).bitwiseXOR(down).bitwiseOR(same).bitwiseOR(up)
-        return F.struct(at.alias("at"), down.alias("down"), up.alias("up"), state["cost"].alias("cost"), free.alias("free"))
-
-    def settle(state: Column) -> Column:
-        at, down, up, free = state["at"], state["down"], state["up"], state["free"]
-        right = up.bitwiseOR(inverted(free.bitwiseOR(down)))
-        left = free.bitwiseAND(down)
-        along = F.when(F.shiftright(free, top).bitwiseAND(F.lit(1)) == 0, 1).otherwise(0)
-        edge = F.greatest(top - 1 - (at - turn), F.lit(0))
-        across = (F.expr("0") + F.call_function("getbit", right, edge).cast("int") - F.call_function("getbit", left, edge).cast("int"))
-        lower = F.shiftright(free, 1)
-        return F.struct(
-            (at + 1).alias("at"),
-            left.bitwiseOR(inverted(lower.bitwiseOR(right))).alias("down"),
-            lower.bitwiseAND(right).alias("up"),
-            (state["cost"] + F.when(at < turn, along).otherwise(across)).alias("cost"),
-        )
-
-    start = F.struct(
-        F.lit(0).alias("at"),
-        F.lit(full ^ ((1 << (BAND_BITS - edits - 1)) - 1)).cast("long").alias("down"),
-        F.lit(0).cast("long").alias("up"),
-        F.lit(edits).alias("cost"),
-    )
-    return F.aggregate(F.split(short, ""), start, lambda s, c: F.element_at(F.transform(F.array(step(s, c)), settle), 1), lambda s: s["cost"])
-
-
-def line_id(line: Column) -> Column:
-    """A 64-bit name for a line: 40 bits of its hash, and above them whether it has each letter an odd number of times.
-
-    An edit changes the count of two letters at most, so names of lines within a few edits differ in few
-    of the upper bits.
-    """
-    length, odd = F.length(line), F.lit(0).cast("long")
-    for bit, letter in enumerate(LETTERS):
-        without = F.length(F.replace(line, F.lit(letter), F.lit("")))
-        odd = odd + ((length - without) % 2).cast("long") * F.lit(1 << (HASH_BITS + bit))
-    return odd + F.xxhash64(line).bitwiseAND(F.lit((1 << HASH_BITS) - 1))
-
-
-def may_be_close(a: Column, b: Column, edits: int) -> Column:
-    """False only if lines with these names are more than ``edits`` edits apart."""
-    return F.bit_count(F.shiftright(a.bitwiseXOR(b), HASH_BITS)) <= 2 * edits
+    return F.array(*keys)
 
 
 def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
     """``(doc_id, line_no, line, line_id)`` of all lines of ``min_chars`` characters or more; numbers start at 0."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.length("line") >= min_chars).withColumn("line_id", line_id(F.col("line")))
+    return lines.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
 
 
 def similar_lines(texts: DataFrame, edits: int) -> DataFrame:
     """Links ``(a, b)`` between all ``texts(line_id, line)`` that are within ``edits`` edits of each other."""
-    index = texts.select(F.col("line_id").alias("b"), F.explode(index_keys(F.col("line"), edits)).alias("key"))
-    probes = texts.select(F.col("line_id").alias("a"), F.explode(probe_keys(F.col("line"), edits)).alias("key"))
-    close = (probes["key"] == index["key"]) & (F.col("a") != F.col("b")) & may_be_close(F.col("a"), F.col("b"), edits)
-    pairs = probes.join(index, close).select("a", "b").distinct()
+    line, length = F.col("line"), F.col("length")
+    sized = texts.withColumn("length", F.length("line"))
+    index = sized.select(F.col("line_id").alias("b"), F.explode(index_keys(line, length, edits)).alias("key"))
+    probes = sized.select(F.col("line_id").alias("a"), F.explode(probe_keys(line, length, edits)).alias("key"))
+    pairs = probes.join(index, (probes["key"] == index["key"]) & (F.col("a") != F.col("b"))).select("a", "b").distinct()
     found = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("long")), "a")
     found = found.join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("short")), "b")
-    equal = F.length("long") == F.length("short")
-    once = found.where(~equal | (F.col("a") < F.col("b")))
-    return once.where(edit_distance(F.col("long"), F.col("short"), edits) <= edits).select("a", "b")
+    once = found.where((F.length("long") != F.length("short")) | (F.col("a") < F.col("b")))
+    return once.where(F.levenshtein("long", "short", edits) >= 0).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
