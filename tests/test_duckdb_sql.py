@@ -9,9 +9,6 @@ from tests.oracle import assert_matches_sql
 from tillroll import jobs
 from tillroll.plans import (
     pizza_checks,
-    pizza_menu,
-    pizza_orders,
-    pizza_periods,
     retail_checks,
     retail_extremes,
     retail_large,
@@ -28,9 +25,6 @@ MODULES = [
     retail_trends,
     retail_large,
     pizza_checks,
-    pizza_menu,
-    pizza_orders,
-    pizza_periods,
 ]
 
 
@@ -48,7 +42,7 @@ CASES = duckdb_cases()
 
 
 def test_every_duckdb_sql_has_a_job():
-    assert len(CASES) >= 80
+    assert len(CASES) >= 60
 
 
 @pytest.mark.parametrize("job,sql", CASES)

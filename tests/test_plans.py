@@ -42,25 +42,19 @@ def test_running_total_has_no_final_shuffle(spark, sf001):
     assert not any("Exchange" in line for line in top)
 
 
-def test_large_estimates_are_checked_by_materialising(spark, odd, monkeypatch):
-    # With every estimate over the limit, small sides are materialised, counted and broadcast.
-    from tests.oracle import assert_matches_sql
-    from tillroll.operators import joins
-    from tillroll.plans import retail_extremes
-    from tillroll.sources.tables import read_sales
-
-    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
-    for name in ["sales_above_branch_average", "sales_top_price_by_city", "sales_top_invoice_by_line"]:
-        df = getattr(retail_extremes, name)(read_sales(spark, odd))
-        assert "BroadcastHashJoin" in plan(df)
-        assert_matches_sql(df, getattr(retail_extremes, name.upper() + "_SQL"), odd)
-
-
-def test_large_sides_are_not_broadcast(spark, sf001, monkeypatch):
-    from tillroll.operators import joins
-    from tillroll.sources.tables import read_sales
-
-    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 10)
-    side = joins.broadcast_if_small(read_sales(spark, sf001).select("invoice_id", "branch"))
-    assert "ResolvedHint" not in side._jdf.queryExecution().analyzed().toString()
+def test_rows_with_negative_values_are_filtered_in_the_scan(spark, sf001):
+    assert "LessThan(quantity,0)" in plan(jobs.sales_negative_measures(spark, sf001))
+
+
+def test_best_rows_of_groups_read_the_invoices_once(spark, sf001):
+    for name in ["sales_top_payment_by_branch", "sales_top_price_by_city", "sales_lowest_invoice_by_branch"]:
+        text = plan(getattr(jobs, name)(spark, sf001)).split("Initial Plan")[-1]
+        assert text.count("FileScan parquet") == 1 and "WindowGroupLimit" in text
+
+
+def test_building_a_query_starts_no_job(spark, sf001):
+    spark.sparkContext.setJobGroup("building", "building")
+    for name in ["sales_above_branch_average", "sales_top_invoice_by_line", "sales_branch_scorecard"]:
+        getattr(jobs, name)(spark, sf001)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("", "")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import col
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_dimension
 
 
 def summarize(df: DataFrame, by: Sequence[str | Column], measures: dict[str, Column]) -> DataFrame:
@@ -97,16 +97,15 @@ def rows_at_group_extreme(
 ) -> DataFrame:
     """All rows whose ``measure`` equals the maximum (or minimum) of their group; ties kept.
 
-    Rows with a null group key or a null measure never qualify.  The per-group extreme is a
-    partial aggregation; joining it back on ``(by..., measure)`` is an equi-join against a
-    group-sized table, broadcast when its size allows.
+    Rows with a null group key or a null measure never qualify.  Each task keeps only its own best rows of a
+    group before they are shuffled, so the table is read once and a large group stays spread out.
     """
-    agg = F.min if lowest else F.max
     keep = df
     for c in [*by, measure]:
         keep = keep.where(F.col(c).isNotNull())
-    best = keep.groupBy(*by).agg(agg(measure).alias(measure))
-    return keep.join(broadcast_if_small(best), on=[*by, measure], how="left_semi").select(*df.columns)
+    order = F.col(measure).asc() if lowest else F.col(measure).desc()
+    place = F.rank().over(Window.partitionBy(*by).orderBy(order))
+    return keep.withColumn("__place", place).where(F.col("__place") == 1).select(*df.columns)
 
 
 def above_group_mean(df: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
@@ -121,13 +120,23 @@ def above_group_mean(df: DataFrame, measure: str, by: Sequence[str]) -> DataFram
     base = keep.groupBy(*by).agg(
         F.sum(measure).alias("__total"), F.count(measure).alias("__n")
     )
-    joined = keep.join(broadcast_if_small(base), on=list(by), how="inner")
+    joined = keep.join(broadcast_dimension(base), on=list(by), how="inner")
     return joined.where(F.col(measure) * F.col("__n") > F.col("__total")).drop("__total", "__n")
 
 
 def share_of_total(part: Column, total: Column, places: int) -> Column:
-    """``part / total * 100`` rounded half away from zero; null for a zero or null total."""
-    return F.round(F.try_divide(part.cast("decimal(38,2)") * 100, total), places)
+    """``part / total * 100`` rounded half away from zero; null for a zero or null total.
+
+    Amounts are taken in hundredths.  The remainder is subtracted before dividing, so the quotient is a
+    whole number and nothing is rounded twice.
+    """
+    whole = "decimal(38,0)"
+    above = (part.cast("decimal(36,2)") * 100).cast(whole) * (100 * 10**places)
+    below = F.nullif((total.cast("decimal(36,2)") * 100).cast(whole), F.lit(0).cast(whole))
+    doubled = (F.abs(below) * 2).cast(whole)
+    shifted = (F.abs(above.cast(whole)) * 2 + F.abs(below)).cast(whole)
+    units = ((shifted - shifted % doubled).cast(whole) / doubled).cast("decimal(30,0)")
+    return units * F.signum(above.cast(whole)).cast("int") * F.signum(below).cast("int") / F.lit(10**places)
 
 
 def first_last_change(df: DataFrame, period: str, value: str) -> DataFrame:

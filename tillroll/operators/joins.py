@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and left joins rooted at a small table.
+"""Join helpers: broadcasts of dimensions and left joins rooted at a small table.
 
 Spark cannot broadcast the preserved side of a left outer join, so ``small LEFT JOIN big`` would
 shuffle the big table on the join key -- and a key that holds a large share of the rows (a best
@@ -13,42 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size, in bytes, for which a side is broadcast without looking at the data.
-BROADCAST_MAX_BYTES = 10 * 1024 * 1024
-# Largest row count for which a materialised side is broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
 
+def broadcast_dimension(df: DataFrame) -> DataFrame:
+    """Broadcast a side with one row per menu item, recipe, store, city, line or calendar period.
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``.
-
-    Without column statistics the estimate is an upper bound: a scan counts the bytes of its
-    files, filters and aggregates never grow it, and a join counts the product of its sides.
-    """
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int | None = None, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is known to be small.
-
-    When the optimizer's estimate is at most ``max_bytes`` no data is read.  Otherwise -- typically
-    a per-store or per-line aggregate over a very large table, whose estimate scales with the
-    table -- ``df`` is computed once and written as a reliable checkpoint into the shared folder,
-    its rows are counted, and the checkpointed copy is returned: marked for broadcast when it has
-    at most ``max_rows`` rows, unmarked (a shuffle join) otherwise.  Either way it is not computed
-    a second time.  The limits default to ``BROADCAST_MAX_BYTES`` and ``BROADCAST_MAX_ROWS``.
+    The number of these does not grow with the sales, so the plan is the same at every data size.  Sides
+    with a row per order, invoice or customer must be joined without it.
     """
-    max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
-    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    if estimated_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    from tillroll.workspace import shared_dir
-
-    shared_dir(df.sparkSession)
-    materialised = df.checkpoint(eager=True)
-    if materialised.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
+    return F.broadcast(df)
 
 
 def keys_present_in(df: DataFrame, key: str, as_name: str | None = None) -> DataFrame:
@@ -63,7 +35,7 @@ def left_join_from_small(small: DataFrame, big: DataFrame, key: str) -> DataFram
     exactly as in the outer join; small rows with a null or unmatched key appear once with nulls
     in the big side's columns.
     """
-    matched = big.join(broadcast_if_small(small), on=key, how="inner")
+    matched = big.join(broadcast_dimension(small), on=key, how="inner")
     present = keys_present_in(big, key)
     unmatched = small.join(present, on=key, how="left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

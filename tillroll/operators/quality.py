@@ -18,8 +18,8 @@ from tillroll.operators.joins import keys_present_in
 
 
 def any_of(predicates: Sequence[Column]) -> Column:
-    """OR of several predicates; a null predicate counts as false."""
-    return reduce(lambda a, b: a | b, [F.coalesce(p, F.lit(False)) for p in predicates])
+    """OR of several predicates; null, which neither passes a filter nor is counted, if none holds for sure."""
+    return reduce(lambda a, b: a | b, predicates)
 
 
 def null_flag(cols: Sequence[str]) -> Column:

@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small, left_join_from_small
+from tillroll.operators.joins import broadcast_dimension, left_join_from_small
 from tillroll.sources.tables import PizzaTables
 
 
 def menu_items(t: PizzaTables) -> DataFrame:
     """Every menu item with its recipe's name and category (``pizzas LEFT JOIN pizza_types``)."""
     recipes = t.recipes.select("pizza_type_id", "name", "category")
-    return t.menu.join(broadcast_if_small(recipes), on="pizza_type_id", how="left")
+    return t.menu.join(broadcast_dimension(recipes), on="pizza_type_id", how="left")
 
 
 def sold_lines(t: PizzaTables) -> DataFrame:
@@ -51,13 +51,13 @@ def orders_with_lines(t: PizzaTables) -> DataFrame:
 
 def with_items(fact: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Attach menu items to line-level rows by ``pizza_id``; ``how`` is ``inner`` or ``left``."""
-    return fact.join(broadcast_if_small(items), on="pizza_id", how=how)
+    return fact.join(broadcast_dimension(items), on="pizza_id", how=how)
 
 
 def line_fact(t: PizzaTables) -> DataFrame:
     """Inner pairing of each line with its order, menu item and recipe, with line revenue."""
     recipes = t.recipes.select("pizza_type_id", "name", "category")
-    items = t.menu.join(broadcast_if_small(recipes), on="pizza_type_id", how="inner")
+    items = t.menu.join(broadcast_dimension(recipes), on="pizza_type_id", how="inner")
     fact = with_items(sold_lines(t), items, "inner")
     return fact.withColumn("revenue", F.col("quantity") * F.col("price"))
 

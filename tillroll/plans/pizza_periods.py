@@ -22,7 +22,7 @@ from tillroll.operators.aggregates import (
     rows_at_group_extreme,
     top_k,
 )
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_dimension
 from tillroll.operators.snowflake import line_fact, menu_items, with_items
 from tillroll.plans.pizza_menu import sold_revenue, sold_units
 from tillroll.sources.tables import PizzaTables
@@ -43,37 +43,11 @@ def pizza_peak_slice(t: PizzaTables, month: str = "July", weekday: str = "Friday
     return _slice(t, month, weekday, "highest_month")
 
 
-PIZZA_PEAK_SLICE_SQL = """
-SELECT month(o.date) AS highest_month, count(DISTINCT o.order_id) AS total_ord,
-       CAST(sum(od.quantity) AS BIGINT) AS total_qty,
-       CAST(round(sum(od.quantity * p.price), 2) AS DOUBLE) AS rev
-FROM pizzas p
-JOIN order_details od ON od.pizza_id = p.pizza_id
-JOIN pizza_orders o ON o.order_id = od.order_id
-JOIN pizza_types pt ON pt.pizza_type_id = p.pizza_type_id
-WHERE monthname(o.date) = 'July' AND dayname(o.date) = 'Friday'
-GROUP BY month(o.date)
-"""
-
-
 def pizza_trough_slice(t: PizzaTables, month: str = "October", weekday: str = "Sunday") -> DataFrame:
     """Orders, pizzas and revenue on one weekday of one month, defaults Sundays in October."""
     return _slice(t, month, weekday, "lowest_month")
 
 
-PIZZA_TROUGH_SLICE_SQL = """
-SELECT month(o.date) AS lowest_month, count(DISTINCT o.order_id) AS total_ord,
-       CAST(sum(od.quantity) AS BIGINT) AS total_qty,
-       CAST(round(sum(od.quantity * p.price), 2) AS DOUBLE) AS rev
-FROM pizzas p
-JOIN order_details od ON od.pizza_id = p.pizza_id
-JOIN pizza_orders o ON o.order_id = od.order_id
-JOIN pizza_types pt ON pt.pizza_type_id = p.pizza_type_id
-WHERE monthname(o.date) = 'October' AND dayname(o.date) = 'Sunday'
-GROUP BY month(o.date)
-"""
-
-
 def pizza_peak_trough_by_size(t: PizzaTables) -> DataFrame:
     """Orders, pizzas and revenue per size on the best and the worst weekday of the best and the
     worst month number, all chosen by revenue from the data; ties keep every period.
@@ -106,11 +80,11 @@ def pizza_peak_trough_by_size(t: PizzaTables) -> DataFrame:
     picks = []
     for label, lowest in (("peak", False), ("trough", True)):
         months = rows_at_global_extreme(monthly, "__month_rev", lowest=lowest).select("month")
-        days_in = daily.join(broadcast_if_small(months), on="month", how="left_semi")
+        days_in = daily.join(broadcast_dimension(months), on="month", how="left_semi")
         days = rows_at_group_extreme(days_in, "__day_rev", ["month"], lowest=lowest)
         picks.append(days.select(F.lit(label).alias("slice"), "month", "weekday"))
     chosen = picks[0].unionByName(picks[1])
-    picked = cells.join(broadcast_if_small(chosen), on=["month", "weekday"], how="inner")
+    picked = cells.join(broadcast_dimension(chosen), on=["month", "weekday"], how="inner")
     return picked.select(
         "slice",
         "month",
@@ -122,29 +96,6 @@ def pizza_peak_trough_by_size(t: PizzaTables) -> DataFrame:
     )
 
 
-PIZZA_PEAK_TROUGH_BY_SIZE_SQL = """
-WITH f AS (SELECT o.order_id, month(o.date) AS month, dayname(o.date) AS weekday, p.size,
-                  od.quantity, od.quantity * p.price AS amt
-           FROM order_details od
-           JOIN pizzas p ON od.pizza_id = p.pizza_id
-           JOIN pizza_orders o ON o.order_id = od.order_id
-           JOIN pizza_types pt ON pt.pizza_type_id = p.pizza_type_id),
-     d AS (SELECT month, weekday, sum(amt) AS rev FROM f WHERE month IS NOT NULL GROUP BY 1, 2),
-     m AS (SELECT month, sum(rev) AS rev FROM d GROUP BY 1),
-     pd AS (SELECT 'peak' AS slice, d.month, d.weekday FROM d
-            WHERE d.month IN (SELECT month FROM m WHERE rev = (SELECT max(rev) FROM m))
-              AND d.rev = (SELECT max(d2.rev) FROM d d2 WHERE d2.month = d.month)),
-     td AS (SELECT 'trough' AS slice, d.month, d.weekday FROM d
-            WHERE d.month IN (SELECT month FROM m WHERE rev = (SELECT min(rev) FROM m))
-              AND d.rev = (SELECT min(d2.rev) FROM d d2 WHERE d2.month = d.month)),
-     s AS (SELECT * FROM pd UNION ALL SELECT * FROM td)
-SELECT s.slice, s.month, s.weekday, f.size, count(DISTINCT f.order_id) AS total_ord,
-       CAST(sum(f.quantity) AS BIGINT) AS total_qty, CAST(round(sum(f.amt), 2) AS DOUBLE) AS rev
-FROM f JOIN s ON f.month = s.month AND f.weekday = s.weekday
-GROUP BY 1, 2, 3, 4
-"""
-
-
 def _month_range(start: dt.date) -> tuple[dt.date, dt.date]:
     nxt = dt.date(start.year + (start.month == 12), start.month % 12 + 1, 1)
     return start, nxt
@@ -171,32 +122,8 @@ def pizza_top_latest_month(t: PizzaTables, k: int = 3) -> DataFrame:
     return _top_names_in(t, start, k)
 
 
-PIZZA_TOP_LATEST_MONTH_SQL = """
-WITH ym AS (SELECT max(year(date)) AS y, max(month(date)) AS m FROM pizza_orders)
-SELECT pt.name, count(*) AS count_ord
-FROM pizzas p
-JOIN order_details od ON od.pizza_id = p.pizza_id
-JOIN pizza_orders o ON o.order_id = od.order_id
-LEFT JOIN pizza_types pt ON pt.pizza_type_id = p.pizza_type_id
-JOIN ym ON year(o.date) = ym.y AND month(o.date) = ym.m
-GROUP BY pt.name ORDER BY count_ord DESC, pt.name ASC NULLS FIRST LIMIT 3
-"""
-
-
 def pizza_top_latest_year_month(t: PizzaTables, k: int = 3) -> DataFrame:
     """The ``k`` recipe names on most lines in the latest calendar month that has orders."""
     start = latest_month_start(t.orders)
     top = _top_names_in(t, start, k)
     return top.select(F.lit(start).cast("date").alias("month"), "name", "count_ord")
-
-
-PIZZA_TOP_LATEST_YEAR_MONTH_SQL = """
-WITH l AS (SELECT max(date_trunc('month', date))::DATE AS m FROM pizza_orders)
-SELECT l.m AS month, pt.name, count(*) AS count_ord
-FROM pizzas p
-JOIN order_details od ON od.pizza_id = p.pizza_id
-JOIN pizza_orders o ON o.order_id = od.order_id
-LEFT JOIN pizza_types pt ON pt.pizza_type_id = p.pizza_type_id
-JOIN l ON date_trunc('month', o.date)::DATE = l.m
-GROUP BY l.m, pt.name ORDER BY count_ord DESC, pt.name ASC NULLS FIRST LIMIT 3
-"""

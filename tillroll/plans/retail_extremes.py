@@ -29,7 +29,7 @@ from tillroll.operators.aggregates import (
     tier_by_mean,
     top_k,
 )
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_dimension
 from tillroll.plans.retail_ratios import sales_avg_orders_per_hour
 from tillroll.plans.sqltext import AMOUNT, hugeint, round_div
 from tillroll.plans.sqltext import money as sql_money
@@ -55,7 +55,7 @@ def sales_busiest_branch_payment_mix(sales: DataFrame) -> DataFrame:
     named = sales.where(F.col("branch").isNotNull())
     busiest = rows_at_global_extreme(_invoice_counts(named, "branch", "__n"), "__n").select("branch")
     return (
-        sales.join(broadcast_if_small(busiest), on="branch", how="left_semi")
+        sales.join(broadcast_dimension(busiest), on="branch", how="left_semi")
         .groupBy("payment")
         .agg(F.count("invoice_id").alias("count_invoice"))
     )
@@ -210,7 +210,7 @@ def sales_top_invoice_by_line(sales: DataFrame) -> DataFrame:
     """
     rows = _cent_amounts(sales)
     maxima = rows.groupBy(F.col("product_line").alias("__line")).agg(F.max("a").alias("__m"))
-    matched = rows.join(broadcast_if_small(maxima), rows["a"] == F.col("__m"), "inner").select(
+    matched = rows.join(broadcast_dimension(maxima), rows["a"] == F.col("__m"), "inner").select(
         "invoice_id", "product_line", F.col("__m").cast("double").alias("max_sale")
     )
     no_max = maxima.where(F.col("__m").isNull()).select(
@@ -322,7 +322,7 @@ def sales_line_share_by_branch(sales: DataFrame, line: str = "Home and lifestyle
         .agg(F.round(F.sum(line_amount()), 0).alias("hl_sale"))
     )
     store = sales.groupBy("branch").agg(F.round(F.sum(line_amount()), 0).alias("total_sale"))
-    joined = part.join(broadcast_if_small(store), on="branch", how="left")
+    joined = part.join(broadcast_dimension(store), on="branch", how="left")
     return joined.select(
         "branch",
         "product_line",

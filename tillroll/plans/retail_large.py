@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import line_amount, money, month_start, ratio
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_dimension
 from tillroll.plans.sqltext import AMOUNT, money_ratio
 from tillroll.plans.sqltext import money as sql_money
 
@@ -41,7 +41,7 @@ def sales_branch_scorecard(sales: DataFrame) -> DataFrame:
         .groupBy(F.col("branch").alias("__b"))
         .agg(F.min_by("payment", F.struct(-F.col("__n"), F.col("payment"))).alias("top_payment"))
     )
-    joined = main.join(broadcast_if_small(pay), main["branch"].eqNullSafe(F.col("__b")), "left")
+    joined = main.join(broadcast_dimension(pay), main["branch"].eqNullSafe(F.col("__b")), "left")
     return joined.select(
         "branch",
         money("__s", 2).alias("total_sale"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import line_amount, money
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_dimension
 from tillroll.sources.tables import read_table
 from tillroll.streaming.ingest import run_to_end
 from tillroll.streaming.sources import read_table_stream
@@ -76,7 +76,7 @@ def daily_pizza_revenue(
         .dropDuplicates(["order_id"])
         .select(F.col("order_id").alias("o_order_id"), "date")
     )
-    prices = broadcast_if_small(menu_prices(read_table(spark, source_dir, "pizzas")))
+    prices = broadcast_dimension(menu_prices(read_table(spark, source_dir, "pizzas")))
     priced = (
         lines.join(orders, lines["order_id"] == orders["o_order_id"], "inner")
         .join(prices, on="pizza_id", how="inner")
