@@ -13,6 +13,7 @@ Design rules that hold for every operator here:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -183,7 +184,7 @@ def _running_sums_in_partition(by: Sequence[str]):
                 yield pdf.assign(__within=pd.Series([], dtype="int64"), __within_n=pd.Series([], dtype="int64"))
                 continue
             keys = pdf[list(by)].astype(object).where(pdf[list(by)].notna(), _NULL_KEY)
-            key = keys.astype(str).agg("\u0001".join, axis=1)
+            key = reduce(lambda a, b: a + "\u0001" + b, [keys[c].astype(str) for c in by])
             group = (key != key.shift()).cumsum()
             present = pdf["__cents"].notna()
             cents = pdf["__cents"].fillna(0).astype("int64")
