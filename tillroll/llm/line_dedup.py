@@ -15,33 +15,50 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import smallest_reachable
 from tillroll.workspace import shared_dir
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``number`` (from 0); the longer segments come last."""
-    parts = edits + 1
-    short, rest = F.floor(length / parts).cast("int"), (length % parts).cast("int")
-    longer = F.greatest(F.lit(0), number - (parts - rest))
-    return short * number + longer, short + F.when(number >= parts - rest, 1).otherwise(0)
-
-
-def index_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the segments of ``line``, which has ``length`` characters."""
-    keys = []
-    for number in range(edits + 1):
-        start, size = _segment(length, number, edits)
-        keys.append(F.xxhash64(length, F.lit(number), F.substring(line, start + 1, size)))
-    return F.array(*keys)
-
-
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys under which lines up to ``edits`` characters shorter, and no longer ones, can be found."""
-    keys = []
-    for less in range(edits + 1):
-        for number in range(edits + 1):
-            start, size = _segment(length - less, number, edits)
-            lowest, highest = max(-number, less - (edits - number)), min(number, less + (edits - number))
-            for shift in range(lowest, highest + 1):
-                keys.append(F.xxhash64(length - less, F.lit(number), F.substring(line, start + shift + 1, size)))
-    return F.array(*keys)
+# Characters that are counted in each line: an edit changes two of their counts by one at most.
+COUNTED = "eaionrst"
+
+
+def probe_cuts(edits: int) -> list[tuple[int, int, int]]:
+    """``(less, number, shift)`` of every substring that a line looks up.
+
+    Segment ``number`` of a line that is ``less`` characters shorter can stand ``shift`` characters further
+    on in this line, if the edits before it and after it are not more than ``edits`` together.
+    """
+    return [
+        (less, number, shift)
+        for less in range(edits + 1)
+        for number in range(edits + 1)
+        for shift in range(max(-number, less - (edits - number)), min(number, less + (edits - number)) + 1)
+    ]
+
+
+def segment_keys(texts: DataFrame, cuts: list[tuple[int, int, int]], edits: int) -> DataFrame:
+    """``(key, line_id, counts)`` for each of ``cuts`` in each of ``texts(line_id, line)``; longer segments come last."""
+    cut = F.explode(F.array(*[F.struct(*map(F.lit, c)).cast("struct<less:int,number:int,shift:int>") for c in cuts])).alias("cut")
+    sized = texts.select("line_id", "line", F.length("line").alias("length"), character_counts(F.col("line")).alias("counts"))
+    placed = sized.select("line_id", "line", "counts", "length", cut).withColumn("length", F.col("length") - F.col("cut.less"))
+    parts, number = edits + 1, F.col("cut.number")
+    longer = F.greatest(F.lit(0), number - parts + F.col("length") % parts)
+    start = F.floor(F.col("length") / parts).cast("int") * number + longer
+    size = F.floor((F.col("length") + number) / parts).cast("int")
+    key = F.xxhash64("length", number, F.substring("line", start + F.col("cut.shift") + 1, size))
+    return placed.select(key.alias("key"), "line_id", "counts")
+
+
+def character_counts(line: Column) -> Column:
+    """How often each of ``COUNTED`` occurs in ``line``, up to 127, in one byte each of a long."""
+    counts = F.lit(0).cast("long")
+    for char in COUNTED:
+        count = F.length(line) - F.length(F.replace(line, F.lit(char), F.lit("")))
+        counts = F.shiftleft(counts, 8) + F.least(count, F.lit(127))
+    return counts
+
+
+def may_be_similar(a: Column, b: Column, edits: int) -> Column:
+    """Whether lines with these character counts can be within ``edits`` edits of each other."""
+    bytes_of = [(F.shiftright(a, at).bitwiseAND(255), F.shiftright(b, at).bitwiseAND(255)) for at in range(0, 8 * len(COUNTED), 8)]
+    return sum((F.abs(x - y) for x, y in bytes_of), F.lit(0)) <= 2 * edits
 
 
 def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -52,11 +69,10 @@ def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
 
 def similar_lines(texts: DataFrame, edits: int) -> DataFrame:
     """Links ``(a, b)`` between all ``texts(line_id, line)`` that are within ``edits`` edits of each other."""
-    line, length = F.col("line"), F.col("length")
-    sized = texts.withColumn("length", F.length("line"))
-    index = sized.select(F.col("line_id").alias("b"), F.explode(index_keys(line, length, edits)).alias("key"))
-    probes = sized.select(F.col("line_id").alias("a"), F.explode(probe_keys(line, length, edits)).alias("key"))
-    pairs = probes.join(index, (probes["key"] == index["key"]) & (F.col("a") != F.col("b"))).select("a", "b").distinct()
+    index = segment_keys(texts, [(0, number, 0) for number in range(edits + 1)], edits).withColumnsRenamed({"line_id": "b", "counts": "b_counts"})
+    probes = segment_keys(texts, probe_cuts(edits), edits).withColumnRenamed("line_id", "a")
+    near = (F.col("a") != F.col("b")) & may_be_similar(F.col("counts"), F.col("b_counts"), edits)
+    pairs = probes.join(index, (probes["key"] == index["key"]) & near).select("a", "b").distinct()
     found = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("long")), "a")
     found = found.join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("short")), "b")
     once = found.where((F.length("long") != F.length("short")) | (F.col("a") < F.col("b")))
