@@ -3,8 +3,10 @@
 A line within ``edits`` edits of another shares one of ``edits + 1`` segments of it unchanged.  So each
 different line is cut into that many segments, which are indexed by the line's length, the segment's
 number and its text; and each line looks up those of its own substrings that such a segment can have
-become, for its own length and the few lengths below.  Candidates found are verified by edit distance,
-computed in a band along the diagonal.
+become, for its own length and the few lengths below.  Candidates whose character counts differ by more
+than the edits allow are skipped; the others are verified by edit distance, computed in a band along the
+diagonal.  Many different lines made from one template share segments, so the candidates among them
+grow with the square of their number.
 """
 
 from __future__ import annotations
