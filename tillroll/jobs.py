@@ -98,6 +98,7 @@ sales_avg_daily_by_branch = on_sales(retail_ratios.sales_avg_daily_by_branch)
 sales_avg_daily_inclusive = on_sales(retail_ratios.sales_avg_daily_inclusive)
 sales_avg_order_by_city = on_sales(retail_ratios.sales_avg_order_by_city)
 sales_avg_quantity_by_type = on_sales(retail_ratios.sales_avg_quantity_by_type)
+sales_customer_type_basket_by_branch = on_sales(retail_ratios.sales_customer_type_basket_by_branch)
 
 # Invoice comparisons with an extreme or a baseline.
 sales_busiest_branch = on_sales(retail_extremes.sales_busiest_branch)

@@ -150,3 +150,27 @@ SALES_AVG_QUANTITY_BY_TYPE_SQL = """
 SELECT customer_type, CAST(sum(quantity) AS BIGINT) // NULLIF(count(quantity), 0) AS avg_quant
 FROM supermarket_sales GROUP BY customer_type
 """
+
+
+def sales_customer_type_basket_by_branch(sales: DataFrame) -> DataFrame:
+    """Units and revenue per invoice for each customer type in each store, to size loyalty offers."""
+    totals = sales.groupBy("branch", "customer_type").agg(
+        F.count("invoice_id").alias("invoice_count"),
+        F.sum("quantity").alias("__u"),
+        F.sum(line_amount()).alias("__s"),
+    )
+    return totals.select(
+        "branch",
+        "customer_type",
+        "invoice_count",
+        ratio("__u", "invoice_count", 2).alias("units_per_invoice"),
+        ratio("__s", "invoice_count", 2).alias("revenue_per_invoice"),
+    )
+
+
+SALES_CUSTOMER_TYPE_BASKET_BY_BRANCH_SQL = f"""
+SELECT branch, customer_type, count(invoice_id) AS invoice_count,
+       {money_ratio("sum(quantity)", "count(invoice_id)", 2)} AS units_per_invoice,
+       {money_ratio(f"sum({AMOUNT})", "count(invoice_id)", 2)} AS revenue_per_invoice
+FROM supermarket_sales GROUP BY branch, customer_type
+"""
