@@ -125,6 +125,7 @@ sales_most_used_payment = on_sales(retail_extremes.sales_most_used_payment)
 sales_first_last_month_change = on_sales(retail_trends.sales_first_last_month_change)
 sales_first_last_year_month_change = on_sales(retail_trends.sales_first_last_year_month_change)
 sales_cumulative_by_branch = on_sales(retail_trends.sales_cumulative_by_branch)
+sales_branch_year_over_year = on_sales(retail_trends.sales_branch_year_over_year)
 
 # Store reports and approximate measures for large data.
 sales_branch_scorecard = on_sales(retail_large.sales_branch_scorecard)

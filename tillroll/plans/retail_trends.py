@@ -72,3 +72,32 @@ SELECT branch, date,
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS DOUBLE) AS cumulative_sales
 FROM supermarket_sales ORDER BY branch NULLS FIRST, date NULLS FIRST
 """
+
+
+def sales_branch_year_over_year(sales: DataFrame) -> DataFrame:
+    """Each store's monthly revenue beside that of the same month a year earlier, in per cent.
+
+    A store that stopped selling keeps its rows for a year, without current revenue.
+    """
+    month, total = F.col("month"), F.col("total")
+    monthly = sales.where("date is not null").groupBy("branch", month_start("date").alias("month")).agg(F.round(F.sum(line_amount()), 2).alias("total"))
+    now = F.struct(month.alias("month"), total.alias("total"), F.lit(None).cast("decimal(38,2)").alias("prior"))
+    next_year = F.struct(F.add_months(month, 12).alias("month"), F.lit(None).cast("decimal(38,2)").alias("total"), total.alias("prior"))
+    both = monthly.select("branch", F.explode(F.array(now, next_year)).alias("r")).select("branch", "r.*")
+    latest = sales.select(F.trunc(F.max("date"), "month")).scalar()
+    pairs = both.where(month <= latest).groupBy("branch", "month").agg(F.max("total").cast("double").alias("total_sale"), F.max("prior").cast("double").alias("prior_sale"))
+    change = F.try_divide(F.col("total_sale") - F.col("prior_sale"), F.col("prior_sale")) * 100
+    return pairs.withColumn("change_pct", change)
+
+
+SALES_BRANCH_YEAR_OVER_YEAR_SQL = f"""
+WITH m AS (
+  SELECT branch, date_trunc('month', date)::DATE AS month, sum({AMOUNT})::DOUBLE AS total
+  FROM supermarket_sales WHERE date IS NOT NULL GROUP BY ALL
+), k AS (SELECT branch, month FROM m UNION SELECT branch, (month + INTERVAL 1 YEAR)::DATE FROM m)
+SELECT k.branch, k.month, a.total AS total_sale, b.total AS prior_sale,
+       (a.total - b.total) / NULLIF(b.total, 0) * 100 AS change_pct
+FROM k LEFT JOIN m a ON a.branch IS NOT DISTINCT FROM k.branch AND a.month = k.month
+LEFT JOIN m b ON b.branch IS NOT DISTINCT FROM k.branch AND (b.month + INTERVAL 1 YEAR)::DATE = k.month
+WHERE k.month <= (SELECT max(month) FROM m)
+"""
