@@ -6,7 +6,7 @@ number and its text; and each line looks up those of its own substrings that suc
 become, for its own length and the few lengths below.  Candidates whose character counts differ by more
 than the edits allow are skipped; the others are verified by edit distance, computed in a band along the
 diagonal.  Many different lines made from one template share segments, so the candidates among them
-grow with the square of their number.
+still grow with the square of their number.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tillroll.llm.components import smallest_reachable
 from tillroll.workspace import shared_dir
 
 # Characters that are counted in each line: an edit changes two of their counts by one at most.
-COUNTED = "eaionrst"
+COUNTED = "etaoinshrdlcumgb"
 
 
 def probe_cuts(edits: int) -> list[tuple[int, int, int]]:
@@ -49,18 +49,24 @@ def segment_keys(texts: DataFrame, cuts: list[tuple[int, int, int]], edits: int)
 
 
 def character_counts(line: Column) -> Column:
-    """How often each of ``COUNTED`` occurs in ``line``, up to 127, in one byte each of a long."""
+    """How often each of ``COUNTED`` occurs in ``line``, modulo 16, in four bits each of a long."""
     counts = F.lit(0).cast("long")
     for char in COUNTED:
-        count = F.length(line) - F.length(F.replace(line, F.lit(char), F.lit("")))
-        counts = F.shiftleft(counts, 8) + F.least(count, F.lit(127))
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(char), F.lit("")))
+        counts = F.shiftleft(counts, 4).bitwiseOR(count.bitwiseAND(15))
     return counts
 
 
 def may_be_similar(a: Column, b: Column, edits: int) -> Column:
-    """Whether lines with these character counts can be within ``edits`` edits of each other."""
-    bytes_of = [(F.shiftright(a, at).bitwiseAND(255), F.shiftright(b, at).bitwiseAND(255)) for at in range(0, 8 * len(COUNTED), 8)]
-    return sum((F.abs(x - y) for x, y in bytes_of), F.lit(0)) <= 2 * edits
+    """Whether lines with these character counts can be within ``edits`` edits of each other.
+
+    Counts are compared around a circle of 16, where they are never further apart than they really are.
+    """
+    apart = F.lit(0)
+    for at in range(0, 4 * len(COUNTED), 4):
+        ahead = (F.shiftright(a, at).bitwiseAND(15) - F.shiftright(b, at).bitwiseAND(15)).bitwiseAND(15)
+        apart = apart + F.least(ahead, 16 - ahead)
+    return apart <= 2 * edits
 
 
 def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
