@@ -3,7 +3,8 @@
 Text is attributed to the path of block elements from the root down to it.  Paths that carry an article
 have much text and punctuation for the number of blocks on them; menus and notices have little.  Both
 ratios are taken per path, smoothed over neighbouring blocks, multiplied, and compared with a share of the
-page's mean.  Elements that never hold article text are left out before.
+page's mean.  Elements that never hold article text are left out before; so are those whose name says that
+they lie beside the article, unless they turn out to be wrapped around it.
 """
 
 from __future__ import annotations
@@ -45,25 +46,29 @@ PUNCTUATION = re.compile(r"[^\w\s]")
 
 
 class Blocks(HTMLParser):
-    """Collects ``(path, text, characters in links)`` of each block of text, in page order."""
+    """Collects the blocks of text of a page, in page order.
+
+    Elements named as lying beside the article are numbered as they start.  Whether they are left out is
+    known at the end of the page only: names such as ``content-sidebar-wrap`` are given to the whole page too.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it or an element around it is no article text
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        self.parts: list[str] = []
-        self.linked = 0
+        self.open: list[tuple[str, bool, int]] = []  # tag, whether it or an element around it is no article text, innermost numbered element
+        self.found: list[tuple[tuple[str, ...], list[tuple[str, bool, int]]]] = []
+        self.parts: list[tuple[str, bool, int]] = []  # text, whether it is in a link, innermost numbered element
+        # Of each numbered element: the one around it, the characters in it, and whether an article starts in it.  0 is the page.
+        self.around, self.chars, self.wraps = [0], [0], [True]
+        self.articles, self.within = 0, [0]  # article and main elements so far, and how many are around each numbered element
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            path = tuple(tag for tag, _ in self.open if tag not in INLINE)
-            self.blocks.append((path, text, self.linked))
-        self.parts, self.linked = [], 0
+        if self.parts:
+            self.found.append((tuple(tag for tag, _, _ in self.open if tag not in INLINE), self.parts))
+            self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", False, self.open[-1][2] if self.open else 0))
             return
         if tag not in INLINE:
             self.end_block()
@@ -76,9 +81,22 @@ class Blocks(HTMLParser):
                     break
         if tag in VOID:
             return
-        within = bool(self.open) and self.open[-1][1]
-        beside = tag not in ("html", "body", "main", "article") and any(BESIDE.search(v) for k, v in attrs if v and k in ("class", "id", "role"))
-        self.open.append((tag, within or tag in APART or beside))
+        _, apart, inside = self.open[-1] if self.open else ("", False, 0)
+        apart = apart or tag in APART
+        beside = not apart and any(BESIDE.search(v) for k, v in attrs if v and k in ("class", "id", "role"))
+        if not apart and (tag in ("main", "h1") or tag == "article" and not beside):
+            self.articles += tag != "h1"
+            at = inside
+            while not self.wraps[at]:
+                self.wraps[at] = True
+                at = self.around[at]
+        if beside and tag not in ("html", "body", "main", "article"):
+            self.around.append(inside)
+            self.chars.append(0)
+            self.wraps.append(tag == "h1")
+            self.within.append(sum(name in ("main", "article") for name, _, _ in self.open))
+            inside = len(self.around) - 1
+        self.open.append((tag, apart, inside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -86,16 +104,37 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                if any(name not in INLINE for name, _ in self.open[at:]):
+                if any(name not in INLINE for name, _, _ in self.open[at:]):
                     self.end_block()
                 del self.open[at:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.parts.append(data)
-            if any(tag == "a" for tag, _ in self.open):
-                self.linked += len(data)
+        _, apart, inside = self.open[-1] if self.open else ("", False, 0)
+        if not apart:
+            self.parts.append((data, any(tag == "a" for tag, _, _ in self.open), inside))
+            self.chars[inside] += len(data.strip())
+
+    def blocks(self) -> list[tuple[tuple[str, ...], str, int]]:
+        """``(path, text, characters in links)`` of each block, without what lies beside the article.
+
+        An element named so is kept if an article, the main part or the main heading starts in it.  It is also
+        kept if it has most of the page's text, unless the page has an article or main part elsewhere.
+        """
+        self.end_block()
+        chars = list(self.chars)
+        for number in range(len(chars) - 1, 0, -1):
+            chars[self.around[number]] += chars[number]
+        kept = [True]
+        for number in range(1, len(chars)):
+            most = 2 * chars[number] > chars[0] and self.articles <= self.within[number]
+            kept.append(kept[self.around[number]] and (self.wraps[number] or most))
+        out = []
+        for path, parts in self.found:
+            text = " ".join("".join(data for data, _, inside in parts if kept[inside]).split())
+            if text:
+                out.append((path, text, sum(len(data) for data, linked, inside in parts if linked and kept[inside])))
+        return out
 
 
 def content_blocks(blocks: list[tuple[tuple[str, ...], str, int]], share: float = 0.1) -> list[str]:
@@ -119,8 +158,7 @@ def main_text(html: str | None) -> str:
     page = Blocks()
     page.feed(html or "")
     page.close()
-    page.end_block()
-    return " ".join(content_blocks(page.blocks))
+    return " ".join(content_blocks(page.blocks()))
 
 
 def extract(pages: DataFrame) -> DataFrame:
