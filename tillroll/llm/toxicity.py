@@ -35,7 +35,7 @@ LETTER = "[^\\W\\d_]"
 SET_APART = re.compile(rf"(?<!\w){LETTER}(?:[ .*_-]{LETTER}){{3,}}(?!\w)").finditer
 # 1d1ot and idiooot, within a run without white space
 DISGUISED = re.compile(rf"{LETTER}[0134578@$!|+]+{LETTER}|(?<!\w)[0134578@$!|+]{LETTER}{{2}}|({LETTER})\1\1").search
-CORE = re.compile(r"[\w@$!|+]*\w").search
+STRETCHES = re.compile(r"[\w@$!|+]+").findall
 WORDS = re.compile(f"{LETTER}+").findall
 # Lengths of word beginnings that are looked at; whole words are too, marked by a blank at their end.
 BEGINNINGS = range(4, 11)
@@ -92,23 +92,29 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 def restore(written: str, model: np.ndarray) -> str:
     """The most likely letters behind one disguised word (accents dropped)."""
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # Cost and letters, last first, of the best way to each pair of last letters.
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     shown = ""
     for char in written.lower():
         plain = letter_code(char)
         options = [(plain, char if plain == 27 else chr(96 + plain), 0.0)] if plain else [(ord(x) - 96, x, SIGN_COST) for x in LOOKALIKES.get(char, "")]
         if not options:
             continue  # a separator
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (cost, text) in best.items():
-            if char == shown:
-                after[a, b] = min(after.get((a, b), (math.inf, "")), (cost + REPEAT_COST, text))
+            if char == shown and ((a, b) not in after or cost + REPEAT_COST < after[a, b][0]):
+                after[a, b] = cost + REPEAT_COST, text
             for code, letter, price in options:
-                price += KEPT_REPEAT_COST if char == shown else 0.0
-                found = (cost + price - model[a, b, code], text + letter)
-                after[b, code] = min(after.get((b, code), (math.inf, "")), found)
+                total = cost + price + (KEPT_REPEAT_COST if char == shown else 0.0) - model[a, b, code]
+                if (b, code) not in after or total < after[b, code][0]:
+                    after[b, code] = total, (letter, text)
         best, shown = after, char
-    return min((cost - model[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
+    _, text = min(((cost - model[a, b, 0], text) for (a, b), (cost, text) in best.items()), key=lambda found: found[0])
+    letters = []
+    while text:
+        letter, text = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Reader:
@@ -122,8 +128,8 @@ class Reader:
     def words(self, run: str) -> tuple[str, ...]:
         """Words of a lower-cased run without white space."""
         words = WORDS(run)
-        if DISGUISED(run) and len(core := CORE(run)[0]) <= 40:
-            words.append(restore(core, self.model))
+        if DISGUISED(run):
+            words += [restore(stretch.rstrip("@$!|+"), self.model) for stretch in STRETCHES(run) if DISGUISED(stretch)]
         return tuple(words)
 
     def lookup(self, text: str) -> set[str]:
