@@ -31,11 +31,11 @@ SIGN_COST, REPEAT_COST, KEPT_REPEAT_COST = 1.0, 0.5, 2.0
 LETTERS = 28  # 0 is any gap between words, 1 to 26 are a to z, 27 is any other letter
 
 LETTER = "[^\\W\\d_]"
-# i d i o t
-SET_APART = re.compile(rf"(?<!\w){LETTER}(?:[ .*_-]{LETTER}){{3,}}(?!\w)").finditer
+# i d i o t and 1  d  1  0  t
+SET_APART = re.compile(r"(?<![^\W_])(?:[^\W26_]|[@$!|+])(?:[\s.*_-]++(?:[^\W26_]|[@$!|+])){3,}(?![^\W_])").finditer
 # 1d1ot and idiooot, within a run without white space
 DISGUISED = re.compile(rf"{LETTER}[0134578@$!|+]+{LETTER}|(?<!\w)[0134578@$!|+]{LETTER}{{2}}|({LETTER})\1\1").search
-STRETCHES = re.compile(r"[\w@$!|+]+").findall
+STRETCHES = re.compile(r"(?:[^\W_]|[@$!|+])+").findall
 WORDS = re.compile(f"{LETTER}+").findall
 # Lengths of word beginnings that are looked at; whole words are too, marked by a blank at their end.
 BEGINNINGS = range(4, 11)
@@ -145,7 +145,11 @@ class Reader:
             if words:
                 out.update(words)
         for found in SET_APART(text):
-            out.update(self.words(restore(found[0], self.model)))
+            if WORDS(found[0]):
+                # One-letter words before it look like part of the word, so it may start at any letter.
+                letters = restore(found[0], self.model)
+                for at in range(len(letters) - 3):
+                    out.update(self.words(letters[at : at + BEGINNINGS.stop]))
         return out
 
 
