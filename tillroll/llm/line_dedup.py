@@ -69,10 +69,10 @@ def may_be_similar(a: Column, b: Column, edits: int) -> Column:
     return apart <= 2 * edits
 
 
-def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(doc_id, line_no, line, line_id)`` of all lines of ``min_chars`` characters or more; numbers start at 0."""
+def lines_of(docs: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, line, line_id)`` of all lines that are not blank; numbers start at 0."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
 
 
 def similar_lines(texts: DataFrame, edits: int) -> DataFrame:
@@ -88,21 +88,22 @@ def similar_lines(texts: DataFrame, edits: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """Class of every line of ``docs(doc_id, text)`` that has ``min_chars`` characters or more.
+    """Class of every line of ``docs(doc_id, text)`` that is not blank.
 
-    Lines within ``edits`` edits of each other are linked, and lines that links connect form a class.
+    Equal lines are of one class.  Lines of ``min_chars`` characters or more that are within ``edits`` edits
+    of each other are linked, and lines that links connect form a class; in shorter ones an edit changes the
+    meaning.
     Returns ``doc_id``, ``line_no`` (from 0), ``first_doc_id`` and ``first_line_no`` (where the class occurs
-    first), and ``links``, the number of different lines that this one is linked to.  Shorter lines, where an
-    edit changes the meaning, take no part, nor do null texts.  Other columns are ignored.  Rows with the
-    same ``doc_id`` count as the same document.
+    first), and ``links``, the number of different lines that this one is linked to.  Null texts have no
+    lines.  Other columns are ignored.  Rows with the same ``doc_id`` count as the same document.
     """
     if min_chars <= 2 * edits:
         raise ValueError("min_chars must be more than twice the edits")
     shared_dir(docs.sparkSession)
-    lines = lines_of(docs, min_chars)
+    lines = lines_of(docs)
     first = F.min(F.struct("doc_id", "line_no"))
     texts = lines.groupBy("line_id").agg(F.min("line").alias("line"))
-    links = similar_lines(texts, edits).checkpoint()
+    links = similar_lines(texts.where(F.length("line") >= min_chars), edits).checkpoint()
     ends = links.select(F.col("a").alias("line_id")).unionAll(links.select(F.col("b").alias("line_id")))
     linked = ends.groupBy("line_id").agg(F.count("*").alias("links"))
     roots = smallest_reachable(links).withColumnsRenamed({"node": "line_id", "root": "class_id"})
