@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontamination, line_dedup, quality, simhash
+from tillroll.llm import bpe, decontamination, line_dedup, quality, rows, simhash
 from tillroll.llm.jobs import MULTILINGUAL_RANKS
 from tillroll.sources.tables import table_path
 from tillroll.workspace import new_run_dir
@@ -26,9 +26,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id = component_id")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, or one without if none has any."""
+    numbered = rows.numbered(docs)
+    found = simhash.near_duplicates(rows.texts_of(numbered), shingle_words=3, max_bits=2).where("doc_id = component_id")
+    return numbered.join(found.select("doc_id.number"), "number", "left_semi").select("doc.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

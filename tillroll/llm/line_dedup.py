@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm import rows
 from tillroll.llm.components import smallest_reachable
 from tillroll.workspace import shared_dir
 
@@ -119,12 +120,13 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) ->
     """``docs`` with each class of repeated lines kept only where it occurs first.
 
     A document that consisted of repeated lines only is left out; all others keep their columns, with
-    ``text`` shortened.
+    ``text`` shortened.  Each row counts as a document of its own, also if its ``doc_id`` is null or repeated.
     """
-    found = repeated_lines(docs, edits, min_chars).where("not (doc_id <=> first_doc_id and line_no = first_line_no)")
-    extra = found.groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_set("line_no").alias("extra"))
-    joined = docs.select(F.struct("*").alias("doc")).join(extra, F.col("doc.doc_id").eqNullSafe(F.col("own_id")), "left")
+    numbered = rows.numbered(docs)
+    found = repeated_lines(rows.texts_of(numbered), edits, min_chars).where("doc_id <> first_doc_id or line_no <> first_line_no")
+    extra = found.groupBy("doc_id.number").agg(F.collect_set("line_no").alias("extra"))
+    joined = numbered.join(extra, "number", "left")
     kept = F.filter(F.split("doc.text", "\n"), lambda _, at: ~F.array_contains("extra", at))
     text = F.when(F.col("extra").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
-    short = joined.select(text.alias("text"), "doc", F.col("extra").isNotNull().alias("cut")).where("not cut or trim(text) <> ''")
+    short = joined.select(text.alias("text"), "doc", F.col("extra").isNotNull().alias("cut")).where(r"not cut or text rlike r'\S'")
     return short.select(*[F.col("text") if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns])
