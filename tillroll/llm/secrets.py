@@ -51,19 +51,22 @@ def _spans(text: Column, pattern: str, kind: int, passes) -> Column:
     return F.when(F.size(matches) > 0, found).otherwise(none)
 
 
-def labelled_strings(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
-    """``(string, secret)`` samples from at most ``max_docs`` texts: values of known forms, and long identifiers."""
-    chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+def _has_length(least: int):
+    """Condition for ``F.filter``, which would pass an element's position as a second argument."""
+    return lambda string: F.length(string) >= least
+
+
+def labelled_strings(docs: DataFrame) -> DataFrame:
+    """``(string, secret)``: each different value of a known form, and each long identifier, in all texts."""
     secrets = [
-        F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)), lambda s, least=least: F.length(s) >= least)
+        F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)), _has_length(least))
         for pattern, group, least in KNOWN_FORMS.values()
     ]
     named = F.array(
         F.struct(F.concat(*secrets).alias("strings"), F.lit(True).alias("secret")),
         F.struct(F.regexp_extract_all("text", F.lit(IDENTIFIERS), F.lit(0)).alias("strings"), F.lit(False).alias("secret")),
     )
-    return texts.select(F.explode(named).alias("s")).select(F.explode("s.strings").alias("string"), "s.secret").distinct()
+    return docs.select(F.explode(named).alias("s")).select(F.explode("s.strings").alias("string"), "s.secret").distinct()
 
 
 def train(samples: DataFrame) -> list[float]:
