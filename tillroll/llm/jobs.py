@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, decontamination, html_text, line_dedup, neighbours, quality, secrets, simhash, toxicity
+from tillroll.llm import bpe, chat, collocations, decontamination, html_text, language, line_dedup, neighbours, quality, secrets, simhash, toxicity
 from tillroll.sources.tables import table_path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -80,7 +80,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of secrets in every document: of known forms, and strings that look random."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(docs)))
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, name in enumerate(secrets.KNOWN_FORMS)]
+    counts = [F.size(F.filter("known", secrets.is_kind(name))).cast("long").alias(f"n_{name}") for name in secrets.KNOWN_FORMS]
     return found.select(
         "doc_id",
         *counts,
@@ -108,3 +108,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each line of every document occurs first, exactly or with up to two edits."""
     return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the ids, by checksum, is held out of training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language.identify(docs.select("doc_id", "text"), language.train(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.share").alias("score"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language whose words hold together most closely."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))

@@ -131,6 +131,12 @@ def _apart_from_known(span: Column) -> Column:
     return ~F.exists("known", lambda known: (known["start"] < span["stop"]) & (span["start"] < known["stop"]))
 
 
+def is_kind(name: str):
+    """Condition for ``F.filter`` on spans: whether one is of this kind."""
+    kind = (*KNOWN_FORMS, RANDOM).index(name)
+    return lambda span: span["kind"] == kind
+
+
 def kind_name(kind: Column) -> Column:
     return F.array(*[F.lit(name) for name in (*KNOWN_FORMS, RANDOM)])[kind]
 
