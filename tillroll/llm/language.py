@@ -84,24 +84,28 @@ def advance(chances: np.ndarray, fresh: np.ndarray, moves: np.ndarray) -> np.nda
     steps, states = chances.shape
     blocks = max(1, int(np.sqrt(steps)))
     width = -(-steps // blocks)
-    padded = np.ones((blocks * width, states))
-    padded[:steps] = chances
-    anew = np.ones(blocks * width, dtype=bool)
-    anew[:steps] = fresh
-    padded, anew = padded.reshape(blocks, width, states), anew.reshape(blocks, width)
-    through = np.broadcast_to(np.eye(states), (blocks, states, states))
+    padded, anew = np.ones((blocks * width, states)), np.ones(blocks * width, dtype=bool)
+    padded[:steps], anew[:steps] = chances, fresh
+    padded = np.ascontiguousarray(padded.reshape(blocks, width, states).transpose(1, 2, 0))  # step, state, block
+    anew = [np.flatnonzero(row) for row in anew.reshape(blocks, width).T]
+    through = np.repeat(np.eye(states)[:, :, None], blocks, axis=2)  # state, state before the block, block
     for i in range(width):
-        moved = np.where(anew[:, i, None, None], through.sum(axis=2, keepdims=True), through @ moves) * padded[:, i, None]
-        through = moved / moved.max(axis=(1, 2), keepdims=True)
-    before = np.ones((blocks, states))
+        moved = (moves.T @ through.reshape(states, -1)).reshape(through.shape)
+        moved[:, :, anew[i]] = through[:, :, anew[i]].sum(axis=0)
+        through = moved * padded[i][:, None]
+        if i % 4 == 3:
+            through /= through.max(axis=(0, 1))
+    before = np.ones((states, blocks))
     for block in range(1, blocks):
-        state = before[block - 1] @ through[block - 1]
-        before[block] = state / state.sum()
+        state = through[:, :, block - 1] @ before[:, block - 1]
+        before[:, block] = state / state.sum()
     out = np.empty_like(padded)
     for i in range(width):
-        state = np.where(anew[:, i, None], 1.0, before @ moves) * padded[:, i]
-        before = out[:, i] = state / state.sum(axis=1, keepdims=True)
-    return out.reshape(-1, states)[:steps]
+        state = moves.T @ before
+        state[:, anew[i]] = 1.0
+        state *= padded[i]
+        before = out[i] = state / state.sum(axis=0)
+    return out.transpose(2, 0, 1).reshape(-1, states)[:steps]
 
 
 def forward_backward(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +145,7 @@ def sample_words(docs: DataFrame, usable: Column, per_lang: int, stretches: int,
     return chosen.select("lang", (F.col("place") % 2).alias("half"), "text").mapInArrow(cut, "lang string, half int, words array<string>")
 
 
-def train(docs: DataFrame, usable: Column, per_lang: int = 1000, stretches: int = 16, stretch_words: int = 16, rounds: int = 150, seed: int = 1) -> Model:
+def train(docs: DataFrame, usable: Column, per_lang: int = 1000, stretches: int = 16, stretch_words: int = 16, rounds: int = 100, seed: int = 1) -> Model:
     """Fit the model on ``docs(doc_id, text, lang)`` for which ``usable`` holds and that have a ``lang``.
 
     At most ``per_lang`` documents of each language are sampled, with up to ``stretches`` times ``stretch_words``
