@@ -1,18 +1,17 @@
 """Byte-level BPE encoding and decoding by a rank file.
 
-A piece of text is merged with a queue of its adjacent pairs.  The queue has a bucket of positions
-for each merge rank and a two-level bitmap of the ranks whose buckets are filled; the lowest set bit
-is the next merge.  Pairs that an earlier merge has broken up stay in their bucket and are skipped
-when met, so a piece of n bytes takes about n log n steps, however long it is.
+Pieces of text are merged with a queue of their adjacent pairs.  The queue has a bucket of positions for
+each merge rank and a two-level bitmap of the ranks whose buckets are filled; the lowest set bit is the
+next merge.  Pairs that an earlier merge has broken up stay in their bucket and are skipped when met.  As
+merges in one piece never touch another, all new pieces of many texts share one queue, and each bucket is
+merged at once.  A single piece may be of any length.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-import struct
 from collections.abc import Callable, Iterator
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm import text_bytes
+
 # How the public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A run of other characters with the blank before it, or white space as the pattern divides it.
@@ -33,99 +34,134 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encodes and decodes text with the token ``ranks`` of a vocabulary."""
+    """Encodes and decodes text with the token ``ranks`` of a vocabulary, as byte-pair training gives them.
+
+    Of each kind, the ids of about ``remembered`` to twice as many short stretches of text are kept, those met lately.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 300_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
         self.remembered = remembered
-        self.known_runs: dict[str, bytes] = {}
-        self.known_pieces: dict[str, bytes] = {}
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one piece."""
-        ranks, tokens, n = self.ranks, self.tokens, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        ends = list(range(1, n + 1))  # ends[i]: where the symbol that starts at i stops; 0 if none does
-        before = list(range(-1, n))
-        buckets: dict[int, list[int]] = {}
-        words: dict[int, int] = {}  # by rank // 256: the ranks among these 256 that have positions
-        filled = 0  # the keys of words that have any
-        fresh = [(rank, i) for i in range(n - 1) if (rank := ranks.get(piece[i : i + 2])) is not None]
-        while fresh or filled:
-            for rank, i in fresh:
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
-                    filled |= 1 << (rank >> 8)
-            word = (filled & -filled).bit_length() - 1
-            bits = words[word]
-            rank = word << 8 | (bits & -bits).bit_length() - 1
-            positions = buckets[rank]
-            i = heappop(positions)
-            if not positions:
-                del buckets[rank]
-                words[word] = bits = bits & (bits - 1)
-                if not bits:
-                    filled &= filled - 1
-            fresh = []
-            middle = ends[i]
-            if not middle or middle == n or ends[middle] - i != len(tokens[rank]):
-                continue  # an earlier merge has changed this pair
-            stop = ends[i] = ends[middle]
-            ends[middle] = 0
-            before[stop] = i
-            if stop < n and (found := ranks.get(piece[i : ends[stop]])) is not None:
-                fresh.append((found, i))
-            if i and (found := ranks.get(piece[before[i] : stop])) is not None:
-                fresh.append((found, before[i]))
-        ids, at = [], 0
-        while at < n:
-            ids.append(ranks[piece[at : ends[at]]])
-            at = ends[at]
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers.
-
-        Text is looked up in runs without white space first: a piece never goes on past the end of one,
+        self.runs: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}  # met lately, and before
+        self.words: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.none = max(self.tokens) + 1  # stands between pieces
+        self.single = np.array([ranks.get(bytes([b]), self.none) for b in range(256)])
+        halves = [(ranks[a] * (self.none + 1) + ranks[b], rank) for token, rank in ranks.items() for i in range(1, len(token)) if (a := token[:i]) in ranks and (b := token[i:]) in ranks]
+        self.pairs, self.merged = np.array(sorted(halves), dtype=np.int64).reshape(-1, 2).T.copy()
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank at which tokens merge with those to their right, or -1."""
+        keys = left * (self.none + 1) + right
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.merged[at], -1)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as little-endian unsigned 32-bit integers."""
+        if not pieces:
+            return []
+        gaps = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+        ids = np.append(self.single[np.frombuffer(b"\0" + b"\0".join(pieces) + b"\0", np.uint8)], self.none)
+        ids[gaps] = self.none
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        rank_at = np.append(self.rank_of(ids[:-1], ids[1:]), -1)
+        queue = RankQueue()
+        queue.add(np.flatnonzero(rank_at >= 0), rank_at[rank_at >= 0])
+        while queue.filled:
+            rank, at = queue.take()
+            at = at[rank_at[at] == rank]  # others were broken up by an earlier merge
+            right = after[at]
+            if (at[1:] == right[:-1]).any():  # of pairs that overlap, every second one from the left is merged
+                starts = np.flatnonzero(np.append(True, at[1:] != right[:-1]))
+                place = np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at))))
+                at, right = at[place % 2 == 0], right[place % 2 == 0]
+            ids[at], ids[right], rank_at[right] = rank, -1, -1
+            after[at] = after[right]
+            before[after[at]] = at
+            changed = np.unique(np.concatenate((before[at], at)))
+            rank_at[changed] = found = self.rank_of(ids[changed], ids[after[changed]])
+            queue.add(changed[found >= 0], found[found >= 0])
+        ids[gaps] = -1
+        ids = ids[:-1]
+        stops = np.cumsum(ids >= 0)[gaps] * 4
+        packed = ids[ids >= 0].astype("<u4").tobytes()
+        return [packed[a:b] for a, b in zip(stops.tolist(), stops[1:].tolist())]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers.
+
+        Texts are looked up in runs without white space first: a piece never goes on past the end of one,
         so a run has the same ids wherever it stands.
         """
-        if any(separator in text for separator in "\x1c\x1d\x1e\x1f"):  # white space to RUNS, but not to the pattern
-            return self._encode_pieces(text)
-        known, out = self.known_runs, []
-        for run in RUNS(text):
-            ids = known.get(run)
-            if ids is None:
-                ids = self._remember(known, run, self._encode_pieces(run))
-            out.append(ids)
-        return b"".join(out)
-
-    def _encode_pieces(self, run: str) -> bytes:
-        known, out = self.known_pieces, []
-        for piece in self.pieces(run):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self._remember(known, piece, struct.pack(f"<{len(merged := self.merge(piece.encode()))}I", *merged))
-            out.append(ids)
-        return b"".join(out)
-
-    def _remember(self, known: dict[str, bytes], text: str, ids: bytes) -> bytes:
-        if len(text) <= 40:
-            if len(known) >= self.remembered:
-                known.clear()
-            known[text] = ids
-        return ids
+        # These are white space to RUNS, but not to the pattern.
+        runs = [[text] if any(separator in text for separator in "\x1c\x1d\x1e\x1f") else RUNS(text) for text in texts]
+        return self._looked_up("runs", runs, lambda new: self._looked_up("words", [self.pieces(run) for run in new], lambda words: self.merge([word.encode() for word in words])))
+
+    def _looked_up(self, kind: str, parts: list[list[str]], work_out: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """The ids of each list of parts, put together; those not remembered are worked out together."""
+        lately, before = getattr(self, kind)
+        if len(lately) >= self.remembered:
+            lately, before = {}, lately
+            setattr(self, kind, (lately, before))
+        missing = {part for own in parts for part in own if part not in lately}
+        lately.update((part, before[part]) for part in missing if part in before)
+        new = [part for part in missing if part not in before]
+        lately.update(zip(new, work_out(new) if new else []))
+        found = [b"".join(map(lately.__getitem__, own)) for own in parts]
+        for part in new:
+            if len(part) > 40:
+                del lately[part]
+        return found
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ``ids``, as :meth:`encode` returns them, stand for."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+class RankQueue:
+    """Positions in buckets by rank, lowest rank first."""
+
+    def __init__(self) -> None:
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.words: dict[int, int] = {}  # by rank // 256: the ranks among these 256 that have positions
+        self.filled = 0  # the keys of words that have any
+
+    def add(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        positions, ranks = positions[order], ranks[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
+            if rank in self.buckets:
+                self.buckets[rank].append(positions[start:stop])
+            else:
+                self.buckets[rank] = [positions[start:stop]]
+                self.words[rank >> 8] = self.words.get(rank >> 8, 0) | 1 << (rank & 255)
+                self.filled |= 1 << (rank >> 8)
+
+    def take(self) -> tuple[int, np.ndarray]:
+        """The lowest rank that has positions, and these in order."""
+        word = (self.filled & -self.filled).bit_length() - 1
+        bits = self.words[word]
+        rank = word << 8 | (bits & -bits).bit_length() - 1
+        self.words[word] = bits & (bits - 1)
+        if not self.words[word]:
+            self.filled &= self.filled - 1
+        found = self.buckets.pop(rank)
+        return rank, found[0] if len(found) == 1 else np.sort(np.concatenate(found))
+
+
+_latest: Codec | None = None
+
+
+def _codec(ranks: dict[bytes, int]) -> Codec:
+    """The codec for ``ranks``; a Python worker keeps it, and what it remembers, from one task to the next."""
+    global _latest
+    if _latest is None or _latest.ranks is not ranks:
+        _latest = Codec(ranks)
+    return _latest
+
+
 def coders(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions ``(encode, decode)`` for the rank file at ``path``.
 
@@ -138,13 +174,14 @@ def coders(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(ranks.value)
+        codec = _codec(ranks.value)
         for texts in batches:
-            yield pa.array([codec.encode(text.as_py() or "") for text in texts], pa.binary())
+            portions = text_bytes.portions(texts.fill_null(""), 1 << 23)
+            yield pa.array([ids for portion in portions for ids in codec.encode(portion.to_pylist())], pa.binary())
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(ranks.value)
+        codec = _codec(ranks.value)
         for texts in batches:
             yield pa.array([codec.decode(ids.as_py() or b"") for ids in texts], pa.binary())
 

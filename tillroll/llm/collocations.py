@@ -54,18 +54,18 @@ def shards(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[Shard
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
         for number, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch.column("text").filter(pc.equal(langs.indices, number))
-            words, pieces = words_of(texts)
-            held.setdefault(lang, []).append((words.dictionary_encode(), pieces, pc.sum(pc.binary_length(texts)).as_py()))
-        if sum(len(words) for parts in held.values() for words, _, _ in parts) >= most_words:
-            yield from map(_shard, held, held.values())
-            held = {}
+            for texts in text_bytes.portions(batch.column("text").filter(pc.equal(langs.indices, number)), 2 * most_words):
+                words, pieces = words_of(texts)
+                held.setdefault(lang, []).append((words.dictionary_encode(), pieces, pc.sum(pc.binary_length(texts)).as_py()))
+                if sum(len(words) for parts in held.values() for words, _, _ in parts) >= most_words:
+                    yield from map(_shard, held, held.values())
+                    held = {}
     yield from map(_shard, held, held.values())
 
 
 def _shard(lang: str, parts: list[tuple[pa.Array, np.ndarray, int]]) -> Shard:
     chunks = pa.chunked_array([words for words, _, _ in parts]).unify_dictionaries().chunks
-    codes = [np.insert(chunk.indices.to_numpy().astype(np.int64), pieces, -1) for chunk, (_, pieces, _) in zip(chunks, parts)]
+    codes = [np.insert(chunk.indices.to_numpy(), pieces, -1) for chunk, (_, pieces, _) in zip(chunks, parts)]
     return Shard(lang, sum(size for _, _, size in parts), chunks[-1].dictionary, np.concatenate(codes))
 
 
@@ -95,11 +95,11 @@ def frequent_phrases(shard: Shard, least: int, longest: int, filters: dict[int,
             kept &= in_bitmap(filters[length], hashes)
         yield first[kept], counts[kept], hashes[kept]
         renumbered = np.where(kept, np.cumsum(kept) - 1, -1)
-        numbers = np.full(len(numbers), -1)
+        numbers = np.full(len(numbers), -1, dtype=np.int32)
         numbers[at] = renumbered[ids]
         hashes = hashes[kept]
         at = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0))
-        ids, pairs = pd.factorize(numbers[at] * len(hashes) + numbers[at + 1])
+        ids, pairs = pd.factorize(numbers[at].astype(np.int64) * len(hashes) + numbers[at + 1])
         hashes = joined_hash(hashes[pairs // max(1, len(hashes))], hashes[pairs % max(1, len(hashes))])
 
 
@@ -117,12 +117,13 @@ def bitmap(counted: DataFrame, least: int, blocks: int, size: int) -> np.ndarray
     width = size // blocks
 
     def fill(rows: pa.Table) -> pa.Table:
-        hashes, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in (("hashes", np.uint64), ("counts", np.uint32)))
+        hashes, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), np.uint32) for name in ("hashes", "counts"))
         order = np.argsort(hashes)
-        starts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[0]]))
-        often = hashes[order[starts]][np.add.reduceat(counts[order], starts, dtype=np.uint64) >= least]
+        hashes, counts = hashes[order], counts[order]
+        starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+        often = hashes[starts][np.add.reduceat(counts, starts, dtype=np.uint64) >= least]
         bits = np.zeros(8 * width, dtype=bool)
-        bits[(often >> np.uint64(64 - (8 * size).bit_length() + 1)) % np.uint64(8 * width)] = True
+        bits[often >> np.uint32(32 - (8 * width).bit_length() + 1)] = True
         return pa.table({"block": rows.column("block")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     filled = np.zeros(size, dtype=np.uint8)
@@ -132,14 +133,16 @@ def bitmap(counted: DataFrame, least: int, blocks: int, size: int) -> np.ndarray
 
 
 def _in_blocks(hashes: np.ndarray, counts: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Hashes and counts by block.  Of a hash, the 32 bits after those of its block are kept."""
+    bits = blocks.bit_length() - 1
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order].astype(np.uint32)
-    block = hashes >> np.uint64(64 - blocks.bit_length() + 1) if blocks > 1 else np.zeros(len(hashes), dtype=np.uint64)
-    filled, starts = np.unique(block, return_index=True)
+    block, starts = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
+    hashes = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
     parts = list(zip(starts, [*starts[1:], len(hashes)]))
     return pa.record_batch(
         {
-            "block": pa.array(filled.astype(np.int32)),
+            "block": pa.array(block.astype(np.int32)),
             "hashes": pa.array([hashes[a:b].tobytes() for a, b in parts], pa.binary()),
             "counts": pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary()),
         }

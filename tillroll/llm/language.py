@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import text_bytes
@@ -119,14 +119,14 @@ def forward_backward(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray)
 
 
 def sample_words(docs: DataFrame, usable: Column, per_lang: int, stretches: int, stretch_words: int) -> DataFrame:
-    """``(lang, half, words)``: stretches from all over the texts of up to ``per_lang`` documents of each language.
+    """``(lang, half, words)``: stretches from all over the texts of about ``per_lang`` documents of each language.
 
-    Documents are drawn by a hash of their id.  ``half`` deals them into two halves.
+    Documents are drawn by a hash of their id, which also deals them into two halves.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    named = docs.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    ids = named.where("text is not null").select("doc_id", "lang").withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= per_lang)
-    chosen = named.select("doc_id", "text").join(F.broadcast(ids.select("doc_id", "lang", "place").dropDuplicates(["doc_id"])), "doc_id")
+    named = docs.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    sizes = named.groupBy("lang").agg(F.count("*").alias("size"))  # one row for each language
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = named.select("lang", "text", place.alias("place")).join(F.broadcast(sizes), "lang").where(F.col("place") < F.lit(per_lang << 30) / F.col("size"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,13 +142,13 @@ def sample_words(docs: DataFrame, usable: Column, per_lang: int, stretches: int,
             own = {name: batch.column(name).take(chosen_rows) for name in ("lang", "half")}
             yield pa.record_batch(own | {"words": pa.array(taken, pa.list_(pa.string()))})
 
-    return chosen.select("lang", (F.col("place") % 2).alias("half"), "text").mapInArrow(cut, "lang string, half int, words array<string>")
+    return chosen.select("lang", (F.col("place") % 2).cast("int").alias("half"), "text").mapInArrow(cut, "lang string, half int, words array<string>")
 
 
 def train(docs: DataFrame, usable: Column, per_lang: int = 1000, stretches: int = 16, stretch_words: int = 16, rounds: int = 100, seed: int = 1) -> Model:
     """Fit the model on ``docs(doc_id, text, lang)`` for which ``usable`` holds and that have a ``lang``.
 
-    At most ``per_lang`` documents of each language are sampled, with up to ``stretches`` times ``stretch_words``
+    About ``per_lang`` documents of each language are sampled, with up to ``stretches`` times ``stretch_words``
     words of each.  One half of them gives the lexicons, the other half the weights.  As labelled texts keep to
     one language, sequences that switch are put together from words of several.  Without usable
     documents, the model knows no language.
@@ -231,9 +231,7 @@ def identify(docs: DataFrame, model: Model, most_words: int = 1 << 19) -> DataFr
     @F.arrow_udf(RESULT)
     def labelled(texts: pa.Array) -> pa.Array:
         texts, model = texts.fill_null(""), known.value
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // (6 * most_words)
-        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(texts)]
-        return pa.concat_arrays([_label(model, texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+        return pa.concat_arrays([_label(model, portion) for portion in text_bytes.portions(texts, 6 * most_words)])
 
     told = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     return docs.withColumn("language", labelled(told))

@@ -22,3 +22,10 @@ def words_in(data: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray
     offsets = np.zeros(len(starts) + 1, dtype=np.int32)
     np.cumsum(stops - starts, out=offsets[1:])
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside])), starts
+
+
+def portions(texts: pa.Array, most_bytes: int) -> list[pa.Array]:
+    """``texts`` in order, in arrays of about ``most_bytes`` bytes; a longer text is on its own."""
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // most_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(texts)]
+    return [texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:])]
