@@ -4,8 +4,7 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.utils import CapturedException
+from py4j.protocol import Py4JJavaError
 
 from tillroll.sources.delimited import load_menu_csv, load_recipes_csv, read_menu_csv, write_csv
 from tillroll.sources.tables import PIZZA_TYPES, PIZZAS
@@ -56,5 +55,5 @@ def test_malformed_line_fails_the_load(spark, tmp_path, body):
     folder = tmp_path / "csv"
     folder.mkdir()
     (folder / "menu.csv").write_bytes(body.encode())
-    with pytest.raises((PySparkException, CapturedException, Exception)):
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         read_menu_csv(spark, os.fspath(folder)).collect()

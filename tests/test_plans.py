@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot path, the menu is broadcast, filters reach the scan."""
 
+import re
+
 from tillroll import jobs
 
 
@@ -46,10 +48,34 @@ def test_rows_with_negative_values_are_filtered_in_the_scan(spark, sf001):
     assert "LessThan(quantity,0)" in plan(jobs.sales_negative_measures(spark, sf001))
 
 
-def test_best_rows_of_groups_read_the_invoices_once(spark, sf001):
-    for name in ["sales_top_payment_by_branch", "sales_top_price_by_city", "sales_lowest_invoice_by_branch"]:
-        text = plan(getattr(jobs, name)(spark, sf001)).split("Initial Plan")[-1]
-        assert text.count("FileScan parquet") == 1 and "WindowGroupLimit" in text
+def executed(df):
+    df.collect()
+    return plan(df).split("== Initial Plan")[0]
+
+
+def exchanges(text):
+    return [line for line in text.splitlines() if re.search(r"(?<!Broadcast)(?<!Reused)Exchange ", line)]
+
+
+def test_best_rows_of_groups_are_not_shuffled(spark, sf001):
+    for name in ["sales_top_price_by_city", "sales_lowest_invoice_by_branch", "sales_top_invoice_within_line"]:
+        text = executed(getattr(jobs, name)(spark, sf001))
+        assert len(exchanges(text)) == 1 and "BroadcastHashJoin" in text and "Window" not in text
+
+
+def test_counts_of_groups_are_shuffled_once_for_their_best(spark, sf001):
+    assert "ReusedExchange" in executed(jobs.sales_top_payment_by_branch(spark, sf001))
+
+
+def test_high_tier_share_deals_the_invoices_once(spark, sf001):
+    text = executed(jobs.sales_high_tier_line_share(spark, sf001))
+    assert sum("hashpartitioning(invoice_id" in line for line in exchanges(text)) == 1
+
+
+def test_coverage_sorts_no_invoices(spark, sf001):
+    text = plan(jobs.sales_branch_coverage(spark, sf001))
+    below = text[text.rindex("SortAggregate") :]  # from the last sort to the scan
+    assert below.count("HashAggregate") == 2 and "Exchange" in below
 
 
 def test_building_a_query_starts_no_job(spark, sf001):

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.aggregates import share_of_total
+from tillroll.operators.aggregates import percentage
 from tillroll.plans import pizza_menu, pizza_orders, pizza_periods
 from tillroll.sources import tables
 
@@ -74,5 +74,5 @@ def test_analysis(restaurant, analysis):
     [("29000000", "200000001", 0, 14), ("29010000", "200000001", 2, 14.5), ("1", "8", 0, 13), ("-1", "8", 0, -13), ("1", "0", 0, None), (None, "5", 0, None)],
 )
 def test_shares_are_rounded_once(spark, part, total, places, share):
-    row = spark.range(1).select(share_of_total(F.lit(part).cast("decimal(22,2)"), F.lit(total).cast("decimal(22,2)"), places).cast("double"))
+    row = spark.range(1).select(percentage(F.lit(part).cast("decimal(22,2)"), F.lit(total).cast("decimal(22,2)"), places).cast("double"))
     assert row.first()[0] == share

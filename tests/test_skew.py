@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
+from tillroll.operators.aggregates import extreme_rows, running_total
 from tillroll.plans import retail_extremes, retail_summaries, retail_trends
 from tillroll.sources.tables import read_sales
 
@@ -34,6 +35,20 @@ def test_hot_store_is_split_across_running_total_partitions(spark, sf001, tmp_pa
     assert_matches_sql(result, retail_trends.SALES_CUMULATIVE_BY_BRANCH_SQL, folder)
 
 
+def test_partitions_of_running_totals_follow_the_rows(spark, sf001):
+    sales = read_sales(spark, sf001).select("branch", "date", "quantity")
+    rows = sales.count()
+    running = running_total(sales, "quantity", ["branch"], ["date"], rows_per_partition=rows // 40)
+    assert running.rdd.getNumPartitions() >= 40
+
+
+def test_tied_rows_stay_spread_over_tasks(spark):
+    sales = spark.range(9000, numPartitions=6).select(F.lit("Ghent").alias("city"), F.when(F.col("id") % 3 == 0, 99).otherwise(5).alias("price"))
+    best = extreme_rows(sales, ["price"], ["city"])
+    sizes = [r["count"] for r in best.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 600
+
+
 def test_hot_store_aggregates_stay_exact(spark, sf001, tmp_path):
     folder = _skewed_folder(spark, sf001, tmp_path)
     sales = read_sales(spark, folder)

@@ -69,25 +69,12 @@ def weekday_name(c: str | Column = "date") -> Column:
     return F.date_format(col(c), "EEEE")
 
 
-def month_name(c: str | Column = "date") -> Column:
-    """Full English month name, e.g. ``July``."""
-    return F.date_format(col(c), "MMMM")
-
 
 def hour_of(c: str | Column = "time") -> Column:
     """Hour 0-23 of a zero-padded ``HH:mm:ss`` string; null when it is not a number."""
     return F.substring(col(c), 1, 2).try_cast("long")
 
 
-def seconds_of_day(c: str | Column = "time") -> Column:
-    """Seconds since midnight of an ``HH:mm:ss`` string, so time ranges aggregate as numbers."""
-    parts = F.split(col(c), ":")
-    return (
-        parts.getItem(0).try_cast("long") * 3600
-        + parts.getItem(1).try_cast("long") * 60
-        + parts.getItem(2).try_cast("long")
-    )
-
 
 def matches_text(c: str | Column, value: str) -> Column:
     """Equality ignoring case and trailing spaces; null never matches."""
@@ -97,8 +84,3 @@ def matches_text(c: str | Column, value: str) -> Column:
 def contains_text(c: str | Column, value: str) -> Column:
     """Substring test ignoring case; null never matches."""
     return F.coalesce(F.lower(col(c)).contains(value.lower()), F.lit(False))
-
-
-def count_nonnull(c: str | Column) -> Column:
-    """Number of non-null values, as a bigint."""
-    return F.count(col(c))

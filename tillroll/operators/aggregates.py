@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.columns import col
+from tillroll.functions.columns import int_div, ratio
 from tillroll.operators.joins import broadcast_dimension
 
 
@@ -87,45 +87,89 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def rows_at_global_extreme(df: DataFrame, measure: str, lowest: bool = False) -> DataFrame:
-    """All rows whose ``measure`` equals its overall maximum (or minimum); ties kept."""
-    agg = F.min if lowest else F.max
-    return df.where(F.col(measure) == df.agg(agg(measure)).scalar())
+def extreme_rows(df: DataFrame, measures: Sequence[str], by: Sequence[str] = (), lowest: bool = False) -> DataFrame:
+    """All rows at the maximum (or minimum) of every one of ``measures``, overall or within their ``by`` group.
+
+    Ties are kept; rows with a null group key or measure never qualify.  The extremes are aggregated first and
+    meet the rows where they lie -- as a scalar subquery, or as a broadcast of one row per group -- so tied rows
+    stay spread over the tasks, however many there are.
+    """
+    extreme = F.min if lowest else F.max
+    best = [extreme(m).alias(f"__best_{m}") for m in measures]
+    at_best = reduce(lambda a, b: a & b, [F.col(m) == F.col(f"__best_{m}") for m in measures])
+    if not by:
+        found = df.agg(F.struct(*best)).scalar()
+        return df.where(reduce(lambda a, b: a & b, [F.col(m) == found.getField(f"__best_{m}") for m in measures]))
+    return df.join(broadcast_dimension(df.groupBy(*by).agg(*best)), on=list(by)).where(at_best).select(*df.columns)
 
 
-def rows_at_group_extreme(
-    df: DataFrame, measure: str, by: Sequence[str], lowest: bool = False
+def above_baseline(
+    df: DataFrame, measure: str, baseline: Column, by: Sequence[str] = (), times: Column | None = None, of: DataFrame | None = None
 ) -> DataFrame:
-    """All rows whose ``measure`` equals the maximum (or minimum) of their group; ties kept.
+    """Rows whose ``measure`` is strictly above ``baseline``, overall or within their ``by`` group.
 
-    Rows with a null group key or a null measure never qualify.  Each task keeps only its own best rows of a
-    group before they are shuffled, so the table is read once and a large group stays spread out.
+    ``baseline`` is an aggregate over ``df``, or over ``of`` if given.  ``times``, another one, multiplies the
+    measure first: ``baseline=F.sum(x), times=F.count(x)`` compares with the exact mean, without dividing.  Rows
+    with a null group key or measure never qualify, and a null baseline has none above it.
     """
-    keep = df
-    for c in [*by, measure]:
-        keep = keep.where(F.col(c).isNotNull())
-    order = F.col(measure).asc() if lowest else F.col(measure).desc()
-    place = F.rank().over(Window.partitionBy(*by).orderBy(order))
-    return keep.withColumn("__place", place).where(F.col("__place") == 1).select(*df.columns)
+    aggregates = [baseline.alias("__baseline"), (F.lit(1) if times is None else times).alias("__times")]
+    source = df if of is None else of
+    if not by:
+        base = source.agg(F.struct(*aggregates)).scalar()
+        return df.where(F.col(measure) * base.getField("__times") > base.getField("__baseline"))
+    joined = df.join(broadcast_dimension(source.groupBy(*by).agg(*aggregates)), on=list(by))
+    return joined.where(F.col(measure) * F.col("__times") > F.col("__baseline")).select(*df.columns)
 
 
-def above_group_mean(df: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
-    """Rows whose ``measure`` is strictly above the exact mean of the non-null values of its group.
+def ratios(df: DataFrame, by: Sequence[str | Column], specs: dict[str, tuple[Column, Column, int | None]], keep: dict[str, Column] | None = None) -> DataFrame:
+    """Ratios of aggregates per group, all from one aggregation.
 
-    Rows with a null group key or measure never qualify.  The test ``measure * n > total`` avoids
-    dividing, so the comparison is exact for decimals.
+    Each of ``specs`` names a ``(numerator, denominator, places)``: rounded half away from zero to ``places``
+    and reported as a double, or truncated to a whole number if ``places`` is None.  A zero or null denominator
+    gives null.  Aggregates in ``keep`` come out as they are, before the ratios.
     """
-    keep = df
-    for c in [*by, measure]:
-        keep = keep.where(F.col(c).isNotNull())
-    base = keep.groupBy(*by).agg(
-        F.sum(measure).alias("__total"), F.count(measure).alias("__n")
-    )
-    joined = keep.join(broadcast_dimension(base), on=list(by), how="inner")
-    return joined.where(F.col(measure) * F.col("__n") > F.col("__total")).drop("__total", "__n")
+    keep = keep or {}
+    sides = {f"__{side}_{name}": spec[i] for name, spec in specs.items() for i, side in enumerate(("num", "den"))}
+    totals = summarize(df, by, keep | sides)
+    keys = totals.columns[: len(by)]
+
+    def divided(name: str, places: int | None) -> Column:
+        num, den = f"__num_{name}", f"__den_{name}"
+        return int_div(num, den) if places is None else ratio(num, den, places)
+
+    return totals.select(*keys, *keep, *[divided(name, spec[2]).alias(name) for name, spec in specs.items()])
+
+
+def rate_over_span(
+    df: DataFrame, measure: Column, over: str, unit: str, out: str, by: Sequence[str] = (), places: int | None = None, inclusive: bool = False
+) -> DataFrame:
+    """``measure`` per ``unit`` (``'day'`` or ``'hour'``) that column ``over`` spans, overall or per group.
+
+    The span is counted as :func:`span_between` does, and divided by as :func:`ratios` does; no span gives null.
+    """
+    span = span_between(F.min(over), F.max(over), unit, inclusive)
+    return ratios(df, by, {out: (measure, span, places)})
+
 
+def share_of_total(
+    df: DataFrame, measure: Column, part: Sequence[str | Column], by: Sequence[str | Column] = (), places: int = 2, unit: int | None = None,
+    names: tuple[str, str, str] = ("part", "total", "share"),
+) -> DataFrame:
+    """``measure`` of each ``part`` of a ``by`` group, of the whole group, and the first as a percentage of the second.
+
+    ``measure`` is a sum.  Both sides are rounded to ``unit`` decimals, if given, before they are divided; the
+    percentage has ``places``.  Rows are aggregated once, and totals are taken over one row per part.
+    """
+    own, total, share = names
+    cells = summarize(df, [*by, *part], {own: measure})
+    keys = cells.columns[:-1]
+    cells = cells.withColumn(total, F.sum(own).over(Window.partitionBy(*keys[: len(by)])))
+    if unit is not None:
+        cells = cells.withColumns({name: F.round(name, unit) for name in (own, total)})
+    return cells.withColumn(share, percentage(F.col(own), F.col(total), places))
 
-def share_of_total(part: Column, total: Column, places: int) -> Column:
+
+def percentage(part: Column, total: Column, places: int) -> Column:
     """``part / total * 100`` rounded half away from zero; null for a zero or null total.
 
     Amounts are taken in hundredths.  The remainder is subtracted before dividing, so the quotient is a
@@ -161,11 +205,6 @@ def first_last_change(df: DataFrame, period: str, value: str) -> DataFrame:
     return ends.select("first_period", "last_period", change.cast("double").alias("percentage_change"))
 
 
-def null_safe_add(a: Column, b: Column) -> Column:
-    """``a + b`` treating a single null as zero; null only when both are null."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
 _NULL_KEY = "\u0000null"
 
 
@@ -207,6 +246,7 @@ def running_total(
     by: Sequence[str],
     order: Sequence[str],
     out: str = "running_total",
+    rows_per_partition: int = 2_000_000,
 ) -> DataFrame:
     """Row-level cumulative sum of the 2-decimal ``value`` per ``by`` group, in ``order``.
 
@@ -220,13 +260,16 @@ def running_total(
     computes running sums over its own rows in Arrow batches, and a small table of per-partition
     group totals -- at most (partitions + groups) rows -- gives every partition the sum of the
     rows before it.  Amounts are summed as whole cents in 64-bit integers, exactly.
+
+    The number of partitions follows the number of rows, so that each holds about ``rows_per_partition`` at
+    most; small tables get as many as the session shuffles into.
     """
     spark = df.sparkSession
     from tillroll.workspace import shared_dir
 
     shared_dir(spark)
     keys = [*by, *order]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows_per_partition))
     rows = df.select(*by, *order, (F.col(value) * 100).cast("long").alias("__cents"))
     ranged = (
         rows.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys])
@@ -269,16 +312,3 @@ def latest_year_and_month(df: DataFrame, date_col: str = "date") -> tuple[int |
 def latest_month_start(df: DataFrame, date_col: str = "date"):
     """First day of the latest calendar month (year and month together) among non-null dates."""
     return df.agg(F.max(F.trunc(date_col, "month"))).first()[0]
-
-
-def strict_count_above(values: Column, threshold: Column) -> Column:
-    """Count of rows where ``values > threshold``."""
-    return F.count_if(values > threshold)
-
-
-def any_null(*cols: str | Column) -> Column:
-    out = None
-    for c in cols:
-        t = col(c).isNull()
-        out = t if out is None else (out | t)
-    return out

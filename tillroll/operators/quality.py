@@ -62,8 +62,14 @@ def orphans(df: DataFrame, other: DataFrame, key: str, other_key: str | None = N
 
 
 def coverage(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Smallest and largest non-null value of each of ``cols`` per group, found independently."""
-    aggs = []
-    for c in cols:
-        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    return df.groupBy(*by).agg(*aggs)
+    """Smallest and largest non-null value of each of ``cols`` per group, found independently.
+
+    Spark sorts rows to find the extremes of texts.  So rows are grouped by their texts first, in hash tables, and
+    only one row per group and text is left to sort; texts should have few values, as times of day do.
+    """
+    texts = [c for c, kind in df.dtypes if c in cols and kind == "string"]
+    others = [c for c in cols if c not in texts]
+    extremes = [(side, f"{name}_{c}", c) for c in others for name, side in (("min", F.min), ("max", F.max))]
+    narrowed = df.groupBy(*by, *texts).agg(F.count(F.lit(1)).alias("__rows"), *[side(c).alias(name) for side, name, c in extremes])
+    found = {f"{name}_{c}": side(f"{name}_{c}" if c in others else c) for c in cols for name, side in (("min", F.min), ("max", F.max))}
+    return narrowed.groupBy(*by).agg(*[extreme.alias(name) for name, extreme in found.items()])

@@ -3,8 +3,8 @@
 Which table a chain of joins starts from decides which unmatched rows survive, so each analysis
 names its root.  The physical plan is the same for every root:
 
-* the menu (``pizzas`` with its recipe) is a small dimension: it is broadcast after a size check
-  and joined to the lines without shuffling them, so the best-selling item (a tenth of all lines)
+* the menu (``pizzas`` with its recipe) is a small dimension: it is broadcast and
+  joined to the lines without shuffling them, so the best-selling item (a tenth of all lines)
   costs nothing extra;
 * lines meet orders in one shuffle join on ``order_id`` (orders hold at most a few lines each);
 * a chain rooted at the menu or the recipes is computed as matched lines plus the menu rows that

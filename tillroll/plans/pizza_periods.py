@@ -18,8 +18,7 @@ from tillroll.operators.aggregates import (
     calendar_slice,
     latest_month_start,
     latest_year_and_month,
-    rows_at_global_extreme,
-    rows_at_group_extreme,
+    extreme_rows,
     top_k,
 )
 from tillroll.operators.joins import broadcast_dimension
@@ -79,9 +78,9 @@ def pizza_peak_trough_by_size(t: PizzaTables) -> DataFrame:
     monthly = daily.groupBy("month").agg(F.sum("__day_rev").alias("__month_rev"))
     picks = []
     for label, lowest in (("peak", False), ("trough", True)):
-        months = rows_at_global_extreme(monthly, "__month_rev", lowest=lowest).select("month")
+        months = extreme_rows(monthly, ["__month_rev"], lowest=lowest).select("month")
         days_in = daily.join(broadcast_dimension(months), on="month", how="left_semi")
-        days = rows_at_group_extreme(days_in, "__day_rev", ["month"], lowest=lowest)
+        days = extreme_rows(days_in, ["__day_rev"], ["month"], lowest=lowest)
         picks.append(days.select(F.lit(label).alias("slice"), "month", "weekday"))
     chosen = picks[0].unionByName(picks[1])
     picked = cells.join(broadcast_dimension(chosen), on=["month", "weekday"], how="inner")

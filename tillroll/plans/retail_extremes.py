@@ -2,7 +2,7 @@
 
 Every comparison is aggregate-first: the maximum, minimum, mean or total is computed with partial
 aggregation, and only that small result meets the rows again -- as a scalar subquery for a global
-baseline, or as a size-checked broadcast for a per-group one.  No window is partitioned by a
+baseline, or as a broadcast of one row per store, city or line.  No window is partitioned by a
 store or a line, so a store that holds a third of all invoices never lands in one task; the only
 windows run over already aggregated rows (a few rows per invoice id, or one row per line).
 """
@@ -22,15 +22,14 @@ from tillroll.functions.columns import (
     weekday_name,
 )
 from tillroll.operators.aggregates import (
-    above_group_mean,
-    rows_at_global_extreme,
-    rows_at_group_extreme,
+    above_baseline,
+    extreme_rows,
     share_of_total,
+    span_between,
     tier_by_mean,
     top_k,
 )
 from tillroll.operators.joins import broadcast_dimension
-from tillroll.plans.retail_ratios import sales_avg_orders_per_hour
 from tillroll.plans.sqltext import AMOUNT, hugeint, round_div
 from tillroll.plans.sqltext import money as sql_money
 
@@ -41,7 +40,7 @@ def _invoice_counts(sales: DataFrame, key: str, out: str) -> DataFrame:
 
 def sales_busiest_branch(sales: DataFrame) -> DataFrame:
     """Stores with the most invoice rows; ties kept, and the null store can win."""
-    return rows_at_global_extreme(_invoice_counts(sales, "branch", "count_invoice"), "count_invoice")
+    return extreme_rows(_invoice_counts(sales, "branch", "count_invoice"), ["count_invoice"])
 
 
 SALES_BUSIEST_BRANCH_SQL = """
@@ -53,7 +52,7 @@ SELECT branch, count_invoice FROM c WHERE count_invoice = (SELECT max(count_invo
 def sales_busiest_branch_payment_mix(sales: DataFrame) -> DataFrame:
     """Invoice count per payment method in the busiest store(s), found from the data."""
     named = sales.where(F.col("branch").isNotNull())
-    busiest = rows_at_global_extreme(_invoice_counts(named, "branch", "__n"), "__n").select("branch")
+    busiest = extreme_rows(_invoice_counts(named, "branch", "__n"), ["__n"]).select("branch")
     return (
         sales.join(broadcast_dimension(busiest), on="branch", how="left_semi")
         .groupBy("payment")
@@ -77,7 +76,7 @@ def sales_top_payment_by_branch(sales: DataFrame) -> DataFrame:
         .groupBy("branch", "payment")
         .agg(F.count(F.lit(1)).alias("count_payment"))
     )
-    return rows_at_group_extreme(counts, "count_payment", ["branch"]).orderBy("branch")
+    return extreme_rows(counts, ["count_payment"], ["branch"]).orderBy("branch")
 
 
 SALES_TOP_PAYMENT_BY_BRANCH_SQL = """
@@ -95,7 +94,7 @@ def sales_best_month(sales: DataFrame) -> DataFrame:
     per_month = sales.groupBy(month_number("date").alias("month")).agg(
         F.round(F.sum(line_amount()), 2).alias("total_sale")
     )
-    best = rows_at_global_extreme(per_month, "total_sale")
+    best = extreme_rows(per_month, ["total_sale"])
     return best.select("month", F.col("total_sale").cast("double"))
 
 
@@ -109,9 +108,9 @@ WHERE total_sale = (SELECT max(total_sale) FROM m)
 
 def sales_peak_hours(sales: DataFrame) -> DataFrame:
     """Hours whose invoice count is strictly above the average invoices per hour."""
-    baseline = sales_avg_orders_per_hour(sales).scalar()
     per_hour = sales.groupBy(hour_of("time").alias("hour")).agg(F.count("invoice_id").alias("count_order"))
-    return per_hour.where(F.col("count_order") > baseline).orderBy(F.desc("count_order"))
+    mean = int_div(F.count("invoice_id"), span_between(F.min("time"), F.max("time"), "hour"))
+    return above_baseline(per_hour, "count_order", mean, of=sales).orderBy(F.desc("count_order"))
 
 
 SALES_PEAK_HOURS_SQL = """
@@ -155,9 +154,10 @@ def sales_high_tier_line_share(sales: DataFrame) -> DataFrame:
     """Each product line's truncated percentage of the 'High' rows, matched back by invoice id.
 
     Every 'High' row pairs with every row of the same non-null invoice id.  Rather than
-    materialising those pairs (k rows of one id give k*k), rows are counted per (id, line) with
-    map-side combining, and the 'High' rows of each id are summed over that id's few (id, line)
-    rows: pairs per line = sum over ids of (High rows of the id) x (rows of the id in the line).
+    materialising those pairs (k rows of one id give k*k), rows are counted per (id, line),
+    and the 'High' rows of each id are summed over that id's few (id, line) rows:
+    pairs per line = sum over ids of (High rows of the id) x (rows of the id in the line).
+    Rows are dealt by invoice id once, which serves both the counts and the sums.
     A 'High' row without an id pairs with nothing and lands in the null group, which shows 0.
     """
     rated = rate_invoices(sales.select("invoice_id", "product_line", "unit_price", "quantity"))
@@ -165,6 +165,8 @@ def sales_high_tier_line_share(sales: DataFrame) -> DataFrame:
     with_id = F.col("invoice_id").isNotNull()
     per_id_line = (
         rated.where(with_id)
+        .select("invoice_id", "product_line", "rating")
+        .repartition("invoice_id")
         .groupBy("invoice_id", "product_line")
         .agg(F.count(F.lit(1)).alias("__c"), F.count_if(high).alias("__h"))
     )
@@ -230,7 +232,7 @@ SELECT r.invoice_id, r.product_line, CAST(m.m AS DOUBLE) AS max_sale FROM m LEFT
 
 def sales_top_invoice_within_line(sales: DataFrame) -> DataFrame:
     """The invoice rows at the highest amount within their own product line; ties kept."""
-    best = rows_at_group_extreme(_cent_amounts(sales), "a", ["product_line"])
+    best = extreme_rows(_cent_amounts(sales), ["a"], ["product_line"])
     return best.select("invoice_id", "product_line", F.col("a").cast("double").alias("max_sale"))
 
 
@@ -248,7 +250,7 @@ def sales_above_branch_average(sales: DataFrame) -> DataFrame:
     per_invoice = sales.groupBy("branch", "invoice_id").agg(
         F.round(F.sum(line_amount()), 2).alias("sale_amount")
     )
-    above = above_group_mean(per_invoice, "sale_amount", ["branch"])
+    above = above_baseline(per_invoice, "sale_amount", F.sum("sale_amount"), ["branch"], times=F.count("sale_amount"))
     return above.select("invoice_id", "branch", F.col("sale_amount").cast("double"))
 
 
@@ -265,7 +267,7 @@ WHERE {hugeint("g.sale_amount * 100")} * b.n > {hugeint("b.s * 100")}
 
 def sales_top_price_by_city(sales: DataFrame) -> DataFrame:
     """Every sale made at its city's highest unit price; ties and repeats kept."""
-    best = rows_at_group_extreme(sales.select("city", "unit_price"), "unit_price", ["city"])
+    best = extreme_rows(sales.select("city", "unit_price"), ["unit_price"], ["city"])
     return best.select("city", F.col("unit_price").cast("double").alias("highest_price"))
 
 
@@ -285,11 +287,8 @@ def _weekday_totals(sales: DataFrame) -> DataFrame:
 
 def sales_best_weekday_both(sales: DataFrame) -> DataFrame:
     """Weekdays that lead in both revenue and invoice count; empty when the leaders differ."""
-    per_day = _weekday_totals(sales)
-    best = per_day.agg(F.struct(F.max("total_sale").alias("t"), F.max("no_of_ord").alias("n"))).scalar()
-    return per_day.where(
-        (F.col("total_sale") == best.getField("t")) & (F.col("no_of_ord") == best.getField("n"))
-    ).select("weekday", F.col("total_sale").cast("double"), "no_of_ord")
+    best = extreme_rows(_weekday_totals(sales), ["total_sale", "no_of_ord"])
+    return best.select("weekday", F.col("total_sale").cast("double"), "no_of_ord")
 
 
 SALES_BEST_WEEKDAY_BOTH_SQL = f"""
@@ -316,20 +315,12 @@ ORDER BY total_sales DESC NULLS LAST, weekday ASC NULLS FIRST LIMIT 1
 
 def sales_line_share_by_branch(sales: DataFrame, line: str = "Home and lifestyle") -> DataFrame:
     """One product line's whole-unit revenue as a percentage of each store's whole-unit revenue."""
-    part = (
-        sales.where(matches_text("product_line", line))
-        .groupBy("branch", "product_line")
-        .agg(F.round(F.sum(line_amount()), 0).alias("hl_sale"))
-    )
-    store = sales.groupBy("branch").agg(F.round(F.sum(line_amount()), 0).alias("total_sale"))
-    joined = part.join(broadcast_dimension(store), on="branch", how="left")
-    return joined.select(
-        "branch",
-        "product_line",
-        F.col("hl_sale").cast("double"),
-        F.col("total_sale").cast("double"),
-        share_of_total(F.col("hl_sale"), F.col("total_sale"), 0).cast("double").alias("proportion"),
+    shares = share_of_total(
+        sales, F.sum(line_amount()), part=["product_line"], by=["branch"], places=0, unit=0, names=("hl_sale", "total_sale", "proportion")
     )
+    # Rows without a store have no store to take a share of.
+    of_store = [F.when(F.col("branch").isNotNull(), F.col(name)).cast("double").alias(name) for name in ("total_sale", "proportion")]
+    return shares.where(matches_text("product_line", line)).select("branch", "product_line", F.col("hl_sale").cast("double"), *of_store)
 
 
 SALES_LINE_SHARE_BY_BRANCH_SQL = f"""
@@ -343,9 +334,9 @@ FROM p LEFT JOIN t ON p.branch = t.branch
 """
 
 
-def mean_quantity(sales: DataFrame):
-    """Truncated mean of the non-null quantities over all rows, as a scalar subquery."""
-    return sales.agg(int_div(F.sum("quantity"), F.count("quantity"))).scalar()
+def _mean_quantity():
+    """Truncated mean of the non-null quantities, as an aggregate."""
+    return int_div(F.sum("quantity"), F.count("quantity"))
 
 
 def _line_orders_and_revenue(rows: DataFrame) -> DataFrame:
@@ -356,13 +347,12 @@ def _line_orders_and_revenue(rows: DataFrame) -> DataFrame:
 
 def sales_lines_above_avg_quantity(sales: DataFrame) -> DataFrame:
     """Invoices and revenue of lines whose total units exceed the mean units per row."""
-    q = mean_quantity(sales)
     per_line = sales.groupBy("product_line").agg(
         F.sum("quantity").alias("__u"),
         F.count("invoice_id").alias("no_of_ord"),
         money(F.sum(line_amount()), 0).alias("total_sale"),
     )
-    return per_line.where(F.col("__u") > q).drop("__u")
+    return above_baseline(per_line, "__u", _mean_quantity(), of=sales).drop("__u")
 
 
 _MEAN_QTY_SQL = "(SELECT CAST(sum(quantity) AS BIGINT) // NULLIF(count(quantity), 0) FROM supermarket_sales)"
@@ -375,7 +365,7 @@ FROM supermarket_sales GROUP BY product_line HAVING sum(quantity) > {_MEAN_QTY_S
 
 def sales_above_avg_quantity_rows(sales: DataFrame) -> DataFrame:
     """Per line, invoices and revenue of the rows whose quantity exceeds the mean quantity."""
-    return _line_orders_and_revenue(sales.where(F.col("quantity") > mean_quantity(sales)))
+    return _line_orders_and_revenue(above_baseline(sales, "quantity", _mean_quantity()))
 
 
 SALES_ABOVE_AVG_QUANTITY_ROWS_SQL = f"""
@@ -390,7 +380,7 @@ def _whole_amounts(sales: DataFrame) -> DataFrame:
 
 def sales_lowest_invoices(sales: DataFrame) -> DataFrame:
     """All rows at the lowest whole-unit amount of the whole chain (refunds count)."""
-    low = rows_at_global_extreme(_whole_amounts(sales), "sale", lowest=True)
+    low = extreme_rows(_whole_amounts(sales), ["sale"], lowest=True)
     return low.select("invoice_id", "branch", "product_line", F.col("sale").cast("double"))
 
 
@@ -403,7 +393,7 @@ WHERE sale = (SELECT min(sale) FROM r)
 
 def sales_lowest_invoice_by_branch(sales: DataFrame) -> DataFrame:
     """The rows at each store's lowest whole-unit amount; ties and repeats kept."""
-    low = rows_at_group_extreme(_whole_amounts(sales), "sale", ["branch"], lowest=True)
+    low = extreme_rows(_whole_amounts(sales), ["sale"], ["branch"], lowest=True)
     return low.select("invoice_id", "branch", "product_line", F.col("sale").cast("double"))
 
 
@@ -418,7 +408,7 @@ JOIN (SELECT branch, min(sale) AS m FROM r GROUP BY branch) x ON r.branch = x.br
 def sales_most_used_payment(sales: DataFrame) -> DataFrame:
     """Payment methods on the most invoice rows; ties kept."""
     counts = _invoice_counts(sales.where(F.col("payment").isNotNull()), "payment", "count_invoice")
-    return rows_at_global_extreme(counts, "count_invoice")
+    return extreme_rows(counts, ["count_invoice"])
 
 
 SALES_MOST_USED_PAYMENT_SQL = """

@@ -11,31 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import int_div, line_amount, month_number, ratio
-from tillroll.operators.aggregates import span_between
+from tillroll.functions.columns import line_amount, month_number
+from tillroll.operators.aggregates import rate_over_span, ratios
 from tillroll.plans.sqltext import AMOUNT, money_ratio
 
 
 def _money_per_invoice(sales: DataFrame, key: str, out: str) -> DataFrame:
-    totals = sales.groupBy(key).agg(
-        F.sum(line_amount()).alias("__s"), F.count("invoice_id").alias("__n")
-    )
-    return totals.select(key, ratio("__s", "__n", 2).alias(out))
+    return ratios(sales, [key], {out: (F.sum(line_amount()), F.count("invoice_id"), 2)})
 
 
 def sales_monthly_kpis(sales: DataFrame) -> DataFrame:
     """Per month number: revenue per unit (aup), revenue per invoice (apt), units per invoice (upt)."""
-    totals = sales.groupBy(month_number("date").alias("month")).agg(
-        F.sum(line_amount()).alias("__s"),
-        F.sum("quantity").alias("__u"),
-        F.count("invoice_id").alias("__n"),
-    )
-    return totals.select(
-        "month",
-        ratio("__s", "__u", 2).alias("aup"),
-        ratio("__s", "__n", 2).alias("apt"),
-        int_div("__u", "__n").alias("upt"),
-    ).orderBy("month")
+    revenue, units, invoices = F.sum(line_amount()), F.sum("quantity"), F.count("invoice_id")
+    specs = {"aup": (revenue, units, 2), "apt": (revenue, invoices, 2), "upt": (units, invoices, None)}
+    return ratios(sales, [month_number("date").alias("month")], specs).orderBy("month")
 
 
 SALES_MONTHLY_KPIS_SQL = f"""
@@ -51,13 +40,7 @@ FROM t ORDER BY month NULLS FIRST
 
 def sales_avg_orders_per_hour(sales: DataFrame) -> DataFrame:
     """Invoices per hour over the hours the data spans (hour boundaries crossed), all days pooled."""
-    ends = sales.agg(
-        F.count("invoice_id").alias("__n"),
-        F.min("time").alias("__first"),
-        F.max("time").alias("__last"),
-    )
-    span = span_between(F.col("__first"), F.col("__last"), "hour")
-    return ends.select(int_div("__n", span).alias("avg_orders_per_hour"))
+    return rate_over_span(sales, F.count("invoice_id"), "time", "hour", out="avg_orders_per_hour")
 
 
 SALES_AVG_ORDERS_PER_HOUR_SQL = """
@@ -93,12 +76,7 @@ FROM supermarket_sales GROUP BY city
 def sales_avg_by_branch_line(sales: DataFrame) -> DataFrame:
     """Mean of the cent-rounded invoice amounts per store and line, to whole units."""
     a = F.round(line_amount(), 2)
-    totals = sales.groupBy("branch", "product_line").agg(
-        F.sum(a).alias("__s"), F.count(a).alias("__n")
-    )
-    return totals.select("branch", "product_line", ratio("__s", "__n", 0).alias("avg_sale")).orderBy(
-        "branch"
-    )
+    return ratios(sales, ["branch", "product_line"], {"avg_sale": (F.sum(a), F.count(a), 0)}).orderBy("branch")
 
 
 SALES_AVG_BY_BRANCH_LINE_SQL = f"""
@@ -109,11 +87,7 @@ FROM supermarket_sales GROUP BY branch, product_line ORDER BY branch NULLS FIRST
 
 
 def _daily_average(sales: DataFrame, inclusive: bool) -> DataFrame:
-    totals = sales.groupBy("branch").agg(
-        F.sum(line_amount()).alias("__s"), F.min("date").alias("__first"), F.max("date").alias("__last")
-    )
-    span = span_between(F.col("__first"), F.col("__last"), "day", inclusive=inclusive)
-    return totals.select("branch", ratio("__s", span, 0).alias("avg_day_sale"))
+    return rate_over_span(sales, F.sum(line_amount()), "date", "day", out="avg_day_sale", by=["branch"], places=0, inclusive=inclusive)
 
 
 def sales_avg_daily_by_branch(sales: DataFrame) -> DataFrame:
@@ -140,10 +114,7 @@ FROM supermarket_sales GROUP BY branch
 
 def sales_avg_quantity_by_type(sales: DataFrame) -> DataFrame:
     """Whole-number mean quantity per customer type, truncated toward zero."""
-    totals = sales.groupBy("customer_type").agg(
-        F.sum("quantity").alias("__u"), F.count("quantity").alias("__n")
-    )
-    return totals.select("customer_type", int_div("__u", "__n").alias("avg_quant"))
+    return ratios(sales, ["customer_type"], {"avg_quant": (F.sum("quantity"), F.count("quantity"), None)})
 
 
 SALES_AVG_QUANTITY_BY_TYPE_SQL = """
@@ -154,18 +125,9 @@ FROM supermarket_sales GROUP BY customer_type
 
 def sales_customer_type_basket_by_branch(sales: DataFrame) -> DataFrame:
     """Units and revenue per invoice for each customer type in each store, to size loyalty offers."""
-    totals = sales.groupBy("branch", "customer_type").agg(
-        F.count("invoice_id").alias("invoice_count"),
-        F.sum("quantity").alias("__u"),
-        F.sum(line_amount()).alias("__s"),
-    )
-    return totals.select(
-        "branch",
-        "customer_type",
-        "invoice_count",
-        ratio("__u", "invoice_count", 2).alias("units_per_invoice"),
-        ratio("__s", "invoice_count", 2).alias("revenue_per_invoice"),
-    )
+    invoices = F.count("invoice_id")
+    specs = {"units_per_invoice": (F.sum("quantity"), invoices, 2), "revenue_per_invoice": (F.sum(line_amount()), invoices, 2)}
+    return ratios(sales, ["branch", "customer_type"], specs, keep={"invoice_count": invoices})
 
 
 SALES_CUSTOMER_TYPE_BASKET_BY_BRANCH_SQL = f"""
