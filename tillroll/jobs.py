@@ -18,6 +18,7 @@ from tillroll.plans import (
     pizza_menu,
     pizza_orders,
     pizza_periods,
+    pizza_planning,
     retail_checks,
     retail_extremes,
     retail_large,
@@ -26,9 +27,11 @@ from tillroll.plans import (
     retail_trends,
 )
 from tillroll.plans.audits import audit_invoices, audit_pizza_tables
+from tillroll.plans.clean_tables import clean_invoices, clean_order_lines
 from tillroll.plans.pizza_fact import write_line_fact
 from tillroll.plans.reports import pizza_report as write_pizza_report
 from tillroll.plans.reports import supermarket_report as write_supermarket_report
+from tillroll.plans.retail_cube import write_sales_cube
 from tillroll.sources.tables import read_pizza_tables, read_sales
 from tillroll.streaming.ingest import ingest_invoices, ingest_pizza_orders
 from tillroll.streaming.running_totals import branch_day_totals, daily_pizza_revenue
@@ -170,6 +173,11 @@ pizza_peak_trough_by_size = on_pizza(pizza_periods.pizza_peak_trough_by_size)
 pizza_top_latest_month = on_pizza(pizza_periods.pizza_top_latest_month)
 pizza_top_latest_year_month = on_pizza(pizza_periods.pizza_top_latest_year_month)
 
+# Restaurant planning.
+pizza_bought_together = on_pizza(pizza_planning.pizza_bought_together)
+pizza_ingredient_usage = on_pizza(pizza_planning.pizza_ingredient_usage)
+pizza_demand_forecast = on_pizza(pizza_planning.pizza_demand_forecast)
+
 
 # Jobs that write their results under a new folder of the session's shared work folder.
 
@@ -200,6 +208,21 @@ def pizza_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_line_fact(read_pizza_tables(spark, data_dir), f"{run}/line_fact")
 
 
+def supermarket_clean_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean invoices, and apart from them those that fail a check; return the clean ones."""
+    return clean_invoices(read_sales(spark, data_dir), new_run_dir(spark, "clean_invoices"))
+
+
+def pizza_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean order lines, and apart from them those without order or menu item; return the clean ones."""
+    return clean_order_lines(read_pizza_tables(spark, data_dir), new_run_dir(spark, "clean_order_lines"))
+
+
+def supermarket_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales cube with all its subtotals and return it."""
+    return write_sales_cube(read_sales(spark, data_dir), new_run_dir(spark, "sales_cube"))
+
+
 def invoice_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice files into a table, each distinct row once."""
     run = new_run_dir(spark, "invoice_ingest")
