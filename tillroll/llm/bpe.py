@@ -10,11 +10,11 @@ merged at once.  A single piece may be of any length.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,9 @@ from tillroll.llm import text_bytes
 
 # How the public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A run of other characters with the blank before it, or white space as the pattern divides it.
-RUNS = re.compile(r" ?\S+|\s+(?!\S)|\s+").findall
+ASCII_SPACE = np.array([chr(b) in " \t\n\v\f\r" for b in range(256)])
+# White space of both kinds side by side: further kinds that the pattern knows, next to those in ASCII.
+MIXED_SPACE = "[{0}][\\t-\\r ]|[\\t-\\r ][{0}]".format("\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,20 +34,45 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def runs_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``texts`` cut into runs, and the number of the first run of each text, with that of all runs last.
+
+    A run is a stretch without ASCII white space, with the blank before it, or white space as the pattern divides
+    it.  No piece goes on past the end of one, so a run has the same token ids wherever it stands.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    space, first = ASCII_SPACE[data], np.zeros(len(data) + 1, dtype=bool)
+    first[offsets] = True
+    after_space, before_word = np.append(True, space[:-1])[: len(data)], ~np.append(space[1:], True)[: len(data)] & ~first[1:]
+    after_blank = np.append(False, data[:-1] == 32)[: len(data)]
+    begins = first[:-1] | np.where(space, ~after_space | before_word, after_space & ~after_blank)
+    for text in np.flatnonzero(pc.match_substring_regex(texts, MIXED_SPACE).to_numpy(zero_copy_only=False)):
+        begins[offsets[text] + 1 : offsets[text + 1]] = False  # such white space is divided as a whole
+    starts = np.append(np.flatnonzero(begins), len(data)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)), np.searchsorted(starts, offsets)
+
+
+def put_together(parts: pa.Array, firsts: np.ndarray) -> pa.Array:
+    """Binary values made of the ``parts`` from each of ``firsts`` up to the next."""
+    offsets = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset : parts.offset + len(parts) + 1]
+    return pa.Array.from_buffers(pa.binary(), len(firsts) - 1, [None, pa.py_buffer(offsets[firsts]), parts.buffers()[2] or pa.py_buffer(b"")])
+
+
 class Codec:
-    """Encodes and decodes text with the token ``ranks`` of a vocabulary, as byte-pair training gives them.
+    """Encodes text with the token ``ranks`` of a vocabulary, as byte-pair training gives them.
 
-    Of each kind, the ids of about ``remembered`` to twice as many short stretches of text are kept, those met lately.
+    The ids of ``remembered`` to twice as many short pieces are kept, those met lately.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 150_000):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
         self.remembered = remembered
-        self.runs: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}  # met lately, and before
-        self.words: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
-        self.none = max(self.tokens) + 1  # stands between pieces
+        self.lately: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        self.none = max(ranks.values()) + 1  # stands between pieces
         self.single = np.array([ranks.get(bytes([b]), self.none) for b in range(256)])
         halves = [(ranks[a] * (self.none + 1) + ranks[b], rank) for token, rank in ranks.items() for i in range(1, len(token)) if (a := token[:i]) in ranks and (b := token[i:]) in ranks]
         self.pairs, self.merged = np.array(sorted(halves), dtype=np.int64).reshape(-1, 2).T.copy()
@@ -79,7 +105,8 @@ class Codec:
             ids[at], ids[right], rank_at[right] = rank, -1, -1
             after[at] = after[right]
             before[after[at]] = at
-            changed = np.unique(np.concatenate((before[at], at)))
+            left = before[at]
+            changed = np.concatenate((left[left != np.append(-1, at[:-1])], at))  # a neighbour may have been merged too
             rank_at[changed] = found = self.rank_of(ids[changed], ids[after[changed]])
             queue.add(changed[found >= 0], found[found >= 0])
         ids[gaps] = -1
@@ -88,35 +115,23 @@ class Codec:
         packed = ids[ids >= 0].astype("<u4").tobytes()
         return [packed[a:b] for a, b in zip(stops.tolist(), stops[1:].tolist())]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers.
-
-        Texts are looked up in runs without white space first: a piece never goes on past the end of one,
-        so a run has the same ids wherever it stands.
-        """
-        # These are white space to RUNS, but not to the pattern.
-        runs = [[text] if any(separator in text for separator in "\x1c\x1d\x1e\x1f") else RUNS(text) for text in texts]
-        return self._looked_up("runs", runs, lambda new: self._looked_up("words", [self.pieces(run) for run in new], lambda words: self.merge([word.encode() for word in words])))
-
-    def _looked_up(self, kind: str, parts: list[list[str]], work_out: Callable[[list[str]], list[bytes]]) -> list[bytes]:
-        """The ids of each list of parts, put together; those not remembered are worked out together."""
-        lately, before = getattr(self, kind)
-        if len(lately) >= self.remembered:
-            lately, before = {}, lately
-            setattr(self, kind, (lately, before))
-        missing = {part for own in parts for part in own if part not in lately}
-        lately.update((part, before[part]) for part in missing if part in before)
-        new = [part for part in missing if part not in before]
-        lately.update(zip(new, work_out(new) if new else []))
-        found = [b"".join(map(lately.__getitem__, own)) for own in parts]
-        for part in new:
-            if len(part) > 40:
-                del lately[part]
-        return found
-
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that ``ids``, as :meth:`encode` returns them, stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text as little-endian unsigned 32-bit integers.  Each different run is looked at once."""
+        runs, firsts = runs_of(texts)
+        encoded = runs.dictionary_encode()
+        pieces = [self.pieces(run) for run in encoded.dictionary.to_pylist()]
+        if len(self.lately) >= self.remembered:
+            self.lately, self.before = {}, self.lately
+        known, before = self.lately, self.before
+        missing = {piece for own in pieces for piece in own if piece not in known}
+        known.update((piece, before[piece]) for piece in missing if piece in before)
+        new = [piece for piece in missing if piece not in before]
+        known.update(zip(new, self.merge([piece.encode() for piece in new])))
+        ids = pa.array([b"".join(map(known.__getitem__, own)) for own in pieces], pa.binary())
+        for piece in new:
+            if len(piece) > 40:
+                del known[piece]
+        return put_together(ids.take(encoded.indices), firsts)
 
 
 class RankQueue:
@@ -148,7 +163,7 @@ class RankQueue:
         if not self.words[word]:
             self.filled &= self.filled - 1
         found = self.buckets.pop(rank)
-        return rank, found[0] if len(found) == 1 else np.sort(np.concatenate(found))
+        return rank, np.sort(np.concatenate(found))
 
 
 _latest: Codec | None = None
@@ -176,13 +191,15 @@ def coders(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks.value)
         for texts in batches:
-            portions = text_bytes.portions(texts.fill_null(""), 1 << 23)
-            yield pa.array([ids for portion in portions for ids in codec.encode(portion.to_pylist())], pa.binary())
+            yield pa.concat_arrays([codec.encode(portion) for portion in text_bytes.portions(texts.fill_null(""), 1 << 23)])
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks.value)
+        by_rank = {rank: token for token, rank in ranks.value.items()}
+        tokens = pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pa.binary())
         for texts in batches:
-            yield pa.array([codec.decode(ids.as_py() or b"") for ids in texts], pa.binary())
+            ends = np.cumsum(pc.binary_length(texts.fill_null(b"")).to_numpy(zero_copy_only=False)) // 4
+            ids = np.frombuffer(b"".join(texts.fill_null(b"").to_pylist()), "<u4")
+            yield put_together(tokens.take(pa.array(ids)), np.append(0, ends))
 
     return encode, decode

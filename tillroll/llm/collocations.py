@@ -2,8 +2,9 @@
 
 A phrase that occurs ``support`` times in a language occurs, in at least one of any shards that make up
 the language, as often as that shard's share of the text asks for.  So each task cuts its texts into
-shards that fit in memory and mines each completely at its own lowered support; what is frequent in some
-shard is a candidate, and a second pass counts all candidates over all texts exactly.
+shards that fit in memory and mines each completely at its own lowered support.  What is frequent in some
+shard, and can reach ``support`` with all that the other shards may have missed, is a candidate; a second pass
+counts all candidates over all texts exactly.
 
 With very many shards the lowered support reaches one, and every phrase would be a candidate.  A first
 pass therefore counts pairs of words, by hash, and phrases holding a pair that is too rare in all texts
@@ -109,21 +110,26 @@ def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def bitmap(counted: DataFrame, least: int, blocks: int, size: int) -> np.ndarray:
-    """Bitmap of ``size`` bytes of the hashes that ``counted(block, hashes, counts)`` counts ``least`` times.
+    """Bitmap of ``size`` bytes of the hashes that may occur ``least`` times, by ``counted(block, lang, missed, hashes, counts)``.
 
+    Each shard gives a row for each block.  ``missed`` is how often a phrase can occur in it without being listed,
+    and ``counts`` say how much more often than that the listed ones do.
     The leading bits of a hash are its block and its place in the bitmap, so each block of hashes fills a
     stretch of its own, and no more than the bitmap itself reaches the driver.
     """
     width = size // blocks
 
     def fill(rows: pa.Table) -> pa.Table:
-        hashes, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), np.uint32) for name in ("hashes", "counts"))
-        order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order]
-        starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-        often = hashes[starts][np.add.reduceat(counts, starts, dtype=np.uint64) >= least]
         bits = np.zeros(8 * width, dtype=bool)
-        bits[often >> np.uint32(32 - (8 * width).bit_length() + 1)] = True
+        for lang in pc.unique(rows.column("lang")):
+            own = rows.filter(pc.equal(rows.column("lang"), lang))
+            hashes, counts = (np.frombuffer(b"".join(own.column(name).to_pylist()), np.uint32) for name in ("hashes", "counts"))
+            order = np.argsort(hashes)
+            hashes, counts = hashes[order], counts[order]
+            starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+            if len(starts):
+                often = hashes[starts][np.add.reduceat(counts, starts, dtype=np.int64) >= least - pc.sum(own.column("missed")).as_py()]
+                bits[often >> np.uint32(32 - (8 * width).bit_length() + 1)] = True
         return pa.table({"block": rows.column("block")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     filled = np.zeros(size, dtype=np.uint8)
@@ -132,19 +138,20 @@ def bitmap(counted: DataFrame, least: int, blocks: int, size: int) -> np.ndarray
     return filled
 
 
-def _in_blocks(hashes: np.ndarray, counts: np.ndarray, blocks: int) -> pa.RecordBatch:
-    """Hashes and counts by block.  Of a hash, the 32 bits after those of its block are kept."""
+def _in_blocks(lang: str, missed: int, hashes: np.ndarray, counts: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Hashes and counts of a shard by block.  Of a hash, the 32 bits after those of its block are kept."""
     bits = blocks.bit_length() - 1
     order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order].astype(np.uint32)
-    block, starts = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
+    hashes, counts = hashes[order], (counts[order] - missed).astype(np.uint32)
+    cuts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(blocks + 1, dtype=np.uint64))
     hashes = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
-    parts = list(zip(starts, [*starts[1:], len(hashes)]))
     return pa.record_batch(
         {
-            "block": pa.array(block.astype(np.int32)),
-            "hashes": pa.array([hashes[a:b].tobytes() for a, b in parts], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary()),
+            "block": pa.array(np.arange(blocks, dtype=np.int32)),
+            "lang": pa.array([lang] * blocks),
+            "missed": pa.array([missed] * blocks, pa.int64()),
+            "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
         }
     )
 
@@ -158,30 +165,35 @@ def phrase_counts(docs: DataFrame, support: int = 30, shard_words: int = 1 << 21
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     sizes = {lang: size for lang, size in texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()}  # one row for each language
     blocks = 1 << min(max((sum(sizes.values()) >> 22).bit_length(), 4), 16)
-    hashed = "block int, hashes binary, counts binary"
+    hashed = "block int, lang string, missed long, hashes binary, counts binary"
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
             _, (_, counts, hashes) = frequent_phrases(shard, 1, 2, {})
-            yield _in_blocks(hashes, counts, blocks)
+            yield _in_blocks(shard.lang, 0, hashes, counts, blocks)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
             least = max(1, -(-support * shard.size // max(1, sizes[shard.lang])))
-            found = list(frequent_phrases(shard, least, LONGEST, {2: pairs.value}))[1:]
-            yield _in_blocks(np.concatenate([hashes for _, _, hashes in found]), np.concatenate([counts for _, counts, _ in found]), blocks)
+            _, counts, hashes = zip(*frequent_phrases(shard, least, LONGEST, {2: pairs.value}))
+            yield _in_blocks(shard.lang, least - 1, np.concatenate(hashes), np.concatenate(counts), blocks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {length: candidates.value for length in range(2, LONGEST + 1)}
+        filters = {length: candidates.value for length in range(1, LONGEST + 1)}
+        held: list[pa.RecordBatch] = []
         for shard in shards(batches, shard_words):
-            yield _counted(shard.lang, pa.array([""]), 0, np.array([np.count_nonzero(shard.codes >= 0)]))
+            held.append(_counted(shard.lang, pa.array([""]), 0, np.array([np.count_nonzero(shard.codes >= 0)])))
             for length, (first, counts, _) in enumerate(frequent_phrases(shard, 1, LONGEST, filters), 1):
                 words = [shard.words.take(pa.array(shard.codes[first + i])) for i in range(length)]
-                yield _counted(shard.lang, pc.binary_join_element_wise(*words, " "), length, counts)
+                held.append(_counted(shard.lang, pc.binary_join_element_wise(*words, " "), length, counts))
+            if sum(map(len, held)) >= shard_words:
+                yield from _summed(held)
+                held = []
+        yield from _summed(held)
 
     context = docs.sparkSession.sparkContext
     pairs = context.broadcast(bitmap(texts.mapInArrow(count_pairs, hashed), support, blocks, bitmap_bytes))
-    candidates = context.broadcast(bitmap(texts.mapInArrow(mine, hashed), 1, blocks, bitmap_bytes))
+    candidates = context.broadcast(bitmap(texts.mapInArrow(mine, hashed), support, blocks, bitmap_bytes))
     counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | (F.col("size") == 0))
 
@@ -193,6 +205,12 @@ def _counted(lang: str, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.
     )
 
 
+def _summed(counted: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if counted:
+        total = pa.Table.from_batches(counted).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")])
+        yield from total.rename_columns(["lang", "phrase", "size", "n"]).to_batches()
+
+
 def collocations(docs: DataFrame, support: int = 30, top: int = 2000, contained: int = 80, **mining: int) -> DataFrame:
     """The ``top`` phrases of two to four words of each language of ``docs(text, lang)`` by how closely they hold together.
 
