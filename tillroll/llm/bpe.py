@@ -60,13 +60,16 @@ def put_together(parts: pa.Array, firsts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(firsts) - 1, [None, pa.py_buffer(offsets[firsts]), parts.buffers()[2] or pa.py_buffer(b"")])
 
 
+PORTION_BYTES = 1 << 21  # of text, or of ids, that a task works on at a time
+
+
 class Codec:
     """Encodes text with the token ``ranks`` of a vocabulary, as byte-pair training gives them.
 
     The ids of ``remembered`` to twice as many short pieces are kept, those met lately.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 60_000):
         self.ranks = ranks
         self.pieces = regex.compile(pattern).findall
         self.remembered = remembered
@@ -173,6 +176,7 @@ def _codec(ranks: dict[bytes, int]) -> Codec:
     """The codec for ``ranks``; a Python worker keeps it, and what it remembers, from one task to the next."""
     global _latest
     if _latest is None or _latest.ranks is not ranks:
+        _latest = None  # its memory is free before that of the next is taken
         _latest = Codec(ranks)
     return _latest
 
@@ -191,15 +195,19 @@ def coders(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks.value)
         for texts in batches:
-            yield pa.concat_arrays([codec.encode(portion) for portion in text_bytes.portions(texts.fill_null(""), 1 << 23)])
+            yield pa.concat_arrays([codec.encode(portion) for portion in text_bytes.portions(texts.fill_null(""), PORTION_BYTES)])
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         by_rank = {rank: token for token, rank in ranks.value.items()}
         tokens = pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pa.binary())
-        for texts in batches:
-            ends = np.cumsum(pc.binary_length(texts.fill_null(b"")).to_numpy(zero_copy_only=False)) // 4
-            ids = np.frombuffer(b"".join(texts.fill_null(b"").to_pylist()), "<u4")
-            yield put_together(tokens.take(pa.array(ids)), np.append(0, ends))
+
+        def decoded(coded: pa.Array) -> pa.Array:
+            ends = np.cumsum(pc.binary_length(coded).to_numpy(zero_copy_only=False)) // 4
+            ids = np.frombuffer(b"".join(coded.to_pylist()), "<u4")
+            return put_together(tokens.take(pa.array(ids)), np.append(0, ends))
+
+        for coded in batches:
+            yield pa.concat_arrays([decoded(portion) for portion in text_bytes.portions(coded.fill_null(b""), PORTION_BYTES)])
 
     return encode, decode
