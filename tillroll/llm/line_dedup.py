@@ -71,21 +71,35 @@ def may_be_similar(a: Column, b: Column, edits: int) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line, line_id)`` of all lines that are not blank; numbers start at 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
+    """``(doc_id, line_no, line, line_id, line_check)`` of all lines that are not blank; numbers start at 0.
+
+    Lines are the same if both hashes, of 64 bits each, are equal.
+    """
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
+    return lines.select("*", F.xxhash64("line").alias("line_id"), F.xxhash64(F.lit("check"), "line").alias("line_check"))
 
 
 def similar_lines(texts: DataFrame, edits: int) -> DataFrame:
-    """Links ``(a, b)`` between all ``texts(line_id, line)`` that are within ``edits`` edits of each other."""
+    """Links ``(a, b)`` between all ``texts(line_id, line_check, line)`` that are within ``edits`` edits of each other.
+
+    Both ends are structs of ``line_id`` and ``line_check``.
+    """
     index = segment_keys(texts, [(0, number, 0) for number in range(edits + 1)], edits).withColumnsRenamed({"line_id": "b", "counts": "b_counts"})
     probes = segment_keys(texts, probe_cuts(edits), edits).withColumnRenamed("line_id", "a")
     near = (F.col("a") != F.col("b")) & may_be_similar(F.col("counts"), F.col("b_counts"), edits)
     pairs = probes.join(index, (probes["key"] == index["key"]) & near).select("a", "b").distinct()
-    found = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("long")), "a")
-    found = found.join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("short")), "b")
+    found = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line_check").alias("a_check"), F.col("line").alias("long")), "a")
+    found = found.join(texts.select(F.col("line_id").alias("b"), F.col("line_check").alias("b_check"), F.col("line").alias("short")), "b")
     once = found.where((F.length("long") != F.length("short")) | (F.col("a") < F.col("b")))
-    return once.where(F.levenshtein("long", "short", edits) >= 0).select("a", "b")
+    ends = [F.struct(F.col(end).alias("line_id"), F.col(f"{end}_check").alias("line_check")).alias(end) for end in ("a", "b")]
+    return once.where(F.levenshtein("long", "short", edits) >= 0).select(*ends)
+
+
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], how: str, parts: int = 8) -> DataFrame:
+    """Join ``rows`` with ``table``, which has one row a key, and deal the rows of a frequent key over ``parts`` tasks."""
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(*[c for c in rows.columns if c not in keys]), F.lit(parts)).cast("int"))
+    copies = table.withColumn("part", F.explode(F.array(*map(F.lit, range(parts)))))
+    return dealt.join(copies, [*keys, "part"], how).drop("part")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -96,23 +110,27 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     meaning.
     Returns ``doc_id``, ``line_no`` (from 0), ``first_doc_id`` and ``first_line_no`` (where the class occurs
     first), and ``links``, the number of different lines that this one is linked to.  Null texts have no
-    lines.  Other columns are ignored.  Rows with the same ``doc_id`` count as the same document.
+    lines, and an empty table gives no rows.  Other columns are ignored.  Rows with the same ``doc_id`` count
+    as the same document.
     """
     if min_chars <= 2 * edits:
         raise ValueError("min_chars must be more than twice the edits")
     shared_dir(docs.sparkSession)
-    lines = lines_of(docs)
-    first = F.min(F.struct("doc_id", "line_no"))
-    texts = lines.groupBy("line_id").agg(F.min("line").alias("line"))
+    lines, line = lines_of(docs), ["line_id", "line_check"]
+    texts = lines.groupBy(line).agg(F.min("line").alias("line"))
     links = similar_lines(texts.where(F.length("line") >= min_chars), edits).checkpoint()
-    ends = links.select(F.col("a").alias("line_id")).unionAll(links.select(F.col("b").alias("line_id")))
-    linked = ends.groupBy("line_id").agg(F.count("*").alias("links"))
-    roots = smallest_reachable(links).withColumnsRenamed({"node": "line_id", "root": "class_id"})
-    places = lines.select("doc_id", "line_no", "line_id")
-    named = places.join(linked, "line_id", "left").join(roots, "line_id", "left").withColumn("class_id", F.coalesce("class_id", "line_id"))
-    firsts = named.groupBy("class_id").agg(first.alias("first"))
-    return named.join(firsts, "class_id").select(
-        "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"), F.coalesce("links", F.lit(0)).alias("links")
+    linked = links.select("a.*").unionAll(links.select("b.*")).groupBy(line).agg(F.count("*").alias("links"))
+    roots = smallest_reachable(links).select("node.*", "root")
+
+    places = lines.select("doc_id", "line_no", *line)
+    firsts = places.groupBy(line).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("times"))
+    firsts = firsts.join(linked, line, "left")
+    classes = firsts.where("links > 0").join(roots, line, "left").select(*line, "links", "first", F.coalesce("root", F.struct(*line)).alias("class"))
+    shared = join_spread(classes.drop("first"), classes.groupBy("class").agg(F.min("first").alias("first")), ["class"], "inner")
+    repeated = firsts.where("links is null and times > 1").select(*line, "links", "first").unionByName(shared.select(*line, "links", "first"))
+    first = F.coalesce("first", F.struct("doc_id", "line_no"))
+    return join_spread(places, repeated, line, "left").select(
+        "doc_id", "line_no", first["doc_id"].alias("first_doc_id"), first["line_no"].alias("first_line_no"), F.coalesce("links", F.lit(0)).alias("links")
     )
 
 
