@@ -12,6 +12,7 @@ at its edges, and repairs its turns once it knows the costs before and the role
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ ROLES = ("start", "system", "user", "assistant")
 START, SYSTEM, USER, ASSISTANT = range(4)
 FOLLOWS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 MERGE, RELABEL, GUESS, INSERT = 2, 3, 1, 4  # a missing or unknown role is guessed, not relabelled
+MARK = re.compile(r"<(\\*)\|")
+BATCH_ROWS = 10_000
 REPAIRED = "conv_id {id}, turn {turn}, position long, role string, text string, new_turn boolean, inserted boolean, rendered string"
 
 
@@ -88,6 +91,27 @@ def _stretches(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield rows.iloc[start:stop]
 
 
+def _conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, bool]]:
+    """All rows that a task has of each conversation, one at a time, and whether it is the task's last."""
+    held: list[pd.DataFrame] = []
+    for rows in batches:
+        for stretch in _stretches(rows) if len(rows) else ():
+            if held and not _same(held[-1]["conv_id"].iloc[0], stretch["conv_id"].iloc[0]):
+                yield pd.concat(held), False
+                held = []
+            held.append(stretch)
+    if held:
+        yield pd.concat(held), True
+
+
+def escaped(text: str) -> str:
+    """``text`` without anything that reads as a turn's opening: ``<|`` gets a backslash in between.
+
+    Backslashes that are there already get one more, so taking one away again restores the text.
+    """
+    return MARK.sub(r"<\1\\|", text)
+
+
 def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Number of turns and cost matrix of the first and the last conversation of a task."""
     first: list | None = None
@@ -128,7 +152,7 @@ def repair(turns: DataFrame) -> DataFrame:
     (orders the rows of a conversation), the repaired ``role``, ``text``, ``new_turn`` (false if merged into
     the turn before), ``inserted``, and ``rendered``.  The ``rendered`` pieces of a conversation, put together
     by position, are its text in the chat format: each turn opens with ``<|role|>`` and its parts are on
-    lines of their own.
+    lines of their own, ``escaped`` so that no text can open a turn.
 
     Rows equal in all four columns count once.  Turns with the same number are ordered by role and text;
     a null number comes first.  A null text is empty, a missing or unknown role is guessed, and rows
@@ -142,23 +166,25 @@ def repair(turns: DataFrame) -> DataFrame:
     edges = ordered.select("part", "conv_id", "role").mapInPandas(_edges, f"part int, edge int, edges int, conv_id {types['conv_id']}, costs array<double>")
     joints = _joints(edges.toPandas())  # two rows for each task at most
 
+    columns = ["conv_id", "turn", "position", "role", "text", "new_turn", "inserted", "rendered"]
+
     def repair_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [rows for rows in batches if len(rows)]
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        part, stretches = int(rows["part"].iloc[0]), list(_stretches(rows))
-        for i, stretch in enumerate(stretches):
-            edge = 0 if i == 0 else 1 if i == len(stretches) - 1 else None
+        out: list[tuple] = []
+        for i, (stretch, is_last) in enumerate(_conversations(batches)):
+            part, edge = int(stretch["part"].iloc[0]), 0 if i == 0 else 1 if is_last else None
             before, last = joints[part, edge] if edge is not None else (np.array([0, np.inf, np.inf, np.inf]), None)
             path = best_roles([role_number(r) for r in stretch["role"]], before, last)
-            out = []
             for at, (own, turn, _, text, _) in enumerate(stretch.itertuples(index=False)):
                 was, now = path[at], path[at + 1]
                 position, text = (part << 40) + 2 * at + 1, "" if text is None or pd.isna(text) else text
                 if now == ASSISTANT and was in (START, SYSTEM):
                     out.append((own, turn, position - 1, ROLES[USER], "", True, True, f"<|{ROLES[USER]}|>\n\n"))
-                out.append((own, turn, position, ROLES[now], text, was != now, False, (f"<|{ROLES[now]}|>\n" if was != now else "") + text + "\n"))
-            yield pd.DataFrame(out, columns=["conv_id", "turn", "position", "role", "text", "new_turn", "inserted", "rendered"])
+                opening = f"<|{ROLES[now]}|>\n" if was != now else ""
+                out.append((own, turn, position, ROLES[now], text, was != now, False, f"{opening}{escaped(text)}\n"))
+                if len(out) >= BATCH_ROWS:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return ordered.select("conv_id", "turn", "role", "text", "part").mapInPandas(repair_part, REPAIRED.format(id=types["conv_id"], turn=types["turn"]))
