@@ -20,6 +20,7 @@ from tillroll.workspace import shared_dir
 
 # Characters that are counted in each line: an edit changes two of their counts by one at most.
 COUNTED = "etaoinshrdlcumgb"
+MOST_FREQUENT = 1000
 
 
 def probe_cuts(edits: int) -> list[tuple[int, int, int]]:
@@ -95,10 +96,18 @@ def similar_lines(texts: DataFrame, edits: int) -> DataFrame:
     return once.where(F.levenshtein("long", "short", edits) >= 0).select(*ends)
 
 
-def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], how: str, parts: int = 8) -> DataFrame:
-    """Join ``rows`` with ``table``, which has one row a key, and deal the rows of a frequent key over ``parts`` tasks."""
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64(*[c for c in rows.columns if c not in keys]), F.lit(parts)).cast("int"))
-    copies = table.withColumn("part", F.explode(F.array(*map(F.lit, range(parts)))))
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], how: str, sizes: DataFrame, parts: int = 32) -> DataFrame:
+    """Join ``rows`` with ``table``, which has one row a key, and deal the rows of frequent keys over ``parts`` tasks.
+
+    Frequent are the first ``MOST_FREQUENT`` keys of ``sizes``, by its column ``times``; every other key has a smaller
+    share of the rows than one in that many.
+    """
+    ties = [name for name in sizes.columns if name != "times"]
+    frequent = F.broadcast(sizes.orderBy(F.desc("times"), *ties).limit(MOST_FREQUENT).select(*keys, F.lit(True).alias("frequent")))
+    place = F.pmod(F.xxhash64(*[name for name in rows.columns if name not in keys]), F.lit(parts)).cast("int")
+    dealt = rows.join(frequent, keys, "left").withColumn("part", F.when(F.col("frequent"), place).otherwise(0)).drop("frequent")
+    places = F.when(F.col("frequent"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    copies = table.join(frequent, keys, "left").withColumn("part", F.explode(places)).drop("frequent")
     return dealt.join(copies, [*keys, "part"], how).drop("part")
 
 
@@ -124,12 +133,13 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
 
     places = lines.select("doc_id", "line_no", *line)
     firsts = places.groupBy(line).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("times"))
-    firsts = firsts.join(linked, line, "left")
-    classes = firsts.where("links > 0").join(roots, line, "left").select(*line, "links", "first", F.coalesce("root", F.struct(*line)).alias("class"))
-    shared = join_spread(classes.drop("first"), classes.groupBy("class").agg(F.min("first").alias("first")), ["class"], "inner")
-    repeated = firsts.where("links is null and times > 1").select(*line, "links", "first").unionByName(shared.select(*line, "links", "first"))
+    known = firsts.join(linked, line, "left")
+    classes = known.where("links > 0").join(roots, line, "left").select(*line, "links", "first", F.coalesce("root", F.struct(*line)).alias("class"))
+    class_firsts = classes.groupBy("class").agg(F.min("first").alias("first"), F.count("*").alias("times"))
+    shared = join_spread(classes.drop("first"), class_firsts.drop("times"), ["class"], "inner", class_firsts)
+    repeated = known.where("links is null and times > 1").select(*line, "links", "first").unionByName(shared.select(*line, "links", "first"))
     first = F.coalesce("first", F.struct("doc_id", "line_no"))
-    return join_spread(places, repeated, line, "left").select(
+    return join_spread(places, repeated, line, "left", firsts).select(
         "doc_id", "line_no", first["doc_id"].alias("first_doc_id"), first["line_no"].alias("first_line_no"), F.coalesce("links", F.lit(0)).alias("links")
     )
 
