@@ -120,11 +120,12 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) ->
     """``docs`` with each class of repeated lines kept only where it occurs first.
 
     A document that consisted of repeated lines only is left out; all others keep their columns, with
-    ``text`` shortened.  Each row counts as a document of its own, also if its ``doc_id`` is null or repeated.
+    ``text`` shortened.  Each row counts as a document of its own, also if its ``doc_id`` is null or repeated,
+    and rows come in the order of the table.  An empty table stays empty.
     """
     numbered = rows.numbered(docs)
-    found = repeated_lines(rows.texts_of(numbered), edits, min_chars).where("doc_id <> first_doc_id or line_no <> first_line_no")
-    extra = found.groupBy("doc_id.number").agg(F.collect_set("line_no").alias("extra"))
+    found = repeated_lines(numbered.select(F.col("number").alias("doc_id"), "doc.text"), edits, min_chars).where("doc_id <> first_doc_id or line_no <> first_line_no")
+    extra = found.groupBy(F.col("doc_id").alias("number")).agg(F.collect_set("line_no").alias("extra"))
     joined = numbered.join(extra, "number", "left")
     kept = F.filter(F.split("doc.text", "\n"), lambda _, at: ~F.array_contains("extra", at))
     text = F.when(F.col("extra").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
