@@ -18,6 +18,9 @@ from tillroll.llm import rows
 from tillroll.llm.components import smallest_reachable
 from tillroll.workspace import shared_dir
 
+# The most frequent classes of lines, whose few facts are sent to every task instead of their many lines to one.
+FREQUENT_CLASSES = 1000
+
 # Characters that are counted in each line: an edit changes two of their counts by one at most.
 COUNTED = "etaoinshrdlcumgb"
 
@@ -76,8 +79,13 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
 
 
+def full_id(line_id: str, line: str) -> Column:
+    """128 bits that tell ``line`` apart from every other line: ``line_id`` and a second hash."""
+    return F.struct(F.col(line_id).alias("low"), F.xxhash64(F.lit(1), line).alias("high"))
+
+
 def similar_lines(texts: DataFrame, edits: int) -> DataFrame:
-    """Links ``(a, b)`` between all ``texts(line_id, line)`` that are within ``edits`` edits of each other."""
+    """Links ``(a, b)`` between the full ids of all ``texts(line_id, line)`` within ``edits`` edits of each other."""
     index = segment_keys(texts, [(0, number, 0) for number in range(edits + 1)], edits).withColumnsRenamed({"line_id": "b", "counts": "b_counts"})
     probes = segment_keys(texts, probe_cuts(edits), edits).withColumnRenamed("line_id", "a")
     near = (F.col("a") != F.col("b")) & may_be_similar(F.col("counts"), F.col("b_counts"), edits)
@@ -85,7 +93,26 @@ def similar_lines(texts: DataFrame, edits: int) -> DataFrame:
     found = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("long")), "a")
     found = found.join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("short")), "b")
     once = found.where((F.length("long") != F.length("short")) | (F.col("a") < F.col("b")))
-    return once.where(F.levenshtein("long", "short", edits) >= 0).select("a", "b")
+    return once.where(F.levenshtein("long", "short", edits) >= 0).select(full_id("a", "long").alias("a"), full_id("b", "short").alias("b"))
+
+
+def with_class_facts(lines: DataFrame) -> DataFrame:
+    """``lines(doc_id, line_no, class_id, links)`` with ``first`` and ``copies`` of each line's class.
+
+    The lines of a frequent class meet its facts where they are, and are then dealt by their own place.
+    """
+    by_class = [F.col("class_id.low").alias("low"), F.col("class_id.high").alias("high")]
+    facts = lines.groupBy(*by_class).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
+    frequent = facts.orderBy(F.desc("copies")).limit(FREQUENT_CLASSES).select(F.struct("low", "high").alias("class_id"), F.struct("first", "copies").alias("known"))
+    dealt = lines.join(F.broadcast(frequent), "class_id", "left")
+    dealt = dealt.select(
+        "doc_id", "line_no", "links", "known",
+        F.when(F.col("known").isNull(), F.col("class_id.low")).otherwise(F.xxhash64("doc_id", "line_no")).alias("low"),
+        F.when(F.col("known").isNull(), F.col("class_id.high")).alias("high"),
+    )
+    return dealt.join(facts, ["low", "high"], "left").select(
+        "doc_id", "line_no", "links", F.coalesce("known.first", "first").alias("first"), F.coalesce("known.copies", "copies").alias("copies")
+    )
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -95,24 +122,23 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     of each other are linked, and lines that links connect form a class; in shorter ones an edit changes the
     meaning.
     Returns ``doc_id``, ``line_no`` (from 0), ``first_doc_id`` and ``first_line_no`` (where the class occurs
-    first), and ``links``, the number of different lines that this one is linked to.  Null texts have no
-    lines.  Other columns are ignored.  Rows with the same ``doc_id`` count as the same document.
+    first), ``links``, the number of different lines that this one is linked to, and ``copies``, the number
+    of lines in the class.  Null texts have no lines, and an empty table gives an empty one.  Other columns
+    are ignored.  Rows with the same ``doc_id`` count as the same document.
     """
     if min_chars <= 2 * edits:
         raise ValueError("min_chars must be more than twice the edits")
     shared_dir(docs.sparkSession)
     lines = lines_of(docs)
-    first = F.min(F.struct("doc_id", "line_no"))
     texts = lines.groupBy("line_id").agg(F.min("line").alias("line"))
     links = similar_lines(texts.where(F.length("line") >= min_chars), edits).checkpoint()
-    ends = links.select(F.col("a").alias("line_id")).unionAll(links.select(F.col("b").alias("line_id")))
-    linked = ends.groupBy("line_id").agg(F.count("*").alias("links"))
-    roots = smallest_reachable(links).withColumnsRenamed({"node": "line_id", "root": "class_id"})
-    places = lines.select("doc_id", "line_no", "line_id")
-    named = places.join(linked, "line_id", "left").join(roots, "line_id", "left").withColumn("class_id", F.coalesce("class_id", "line_id"))
-    firsts = named.groupBy("class_id").agg(first.alias("first"))
-    return named.join(firsts, "class_id").select(
-        "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"), F.coalesce("links", F.lit(0)).alias("links")
+    ends = links.select(F.col("a").alias("full_id")).unionAll(links.select(F.col("b").alias("full_id")))
+    linked = ends.groupBy("full_id").agg(F.count("*").alias("links"))
+    classes = linked.join(smallest_reachable(links).withColumnRenamed("node", "full_id"), "full_id", "left").checkpoint()
+    places = lines.select("doc_id", "line_no", full_id("line_id", "line").alias("full_id")).join(classes, "full_id", "left")
+    named = with_class_facts(places.select("doc_id", "line_no", F.coalesce("root", "full_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")))
+    return named.select(
+        "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"), "links", "copies"
     )
 
 
@@ -124,7 +150,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) ->
     and rows come in the order of the table.  An empty table stays empty.
     """
     numbered = rows.numbered(docs)
-    found = repeated_lines(numbered.select(F.col("number").alias("doc_id"), "doc.text"), edits, min_chars).where("doc_id <> first_doc_id or line_no <> first_line_no")
+    found = repeated_lines(numbered.select(F.col("number").alias("doc_id"), "doc.text"), edits, min_chars).where("copies > 1 and (doc_id <> first_doc_id or line_no <> first_line_no)")
     extra = found.groupBy(F.col("doc_id").alias("number")).agg(F.collect_set("line_no").alias("extra"))
     joined = numbered.join(extra, "number", "left")
     kept = F.filter(F.split("doc.text", "\n"), lambda _, at: ~F.array_contains("extra", at))
