@@ -1,8 +1,7 @@
 """Data-check runs: every check's flagged rows or keys in its own folder, plus a count summary.
 
-The invoice summary is computed in one pass over the invoices: rows are flagged, then grouped
-by invoice id (map-side combined, so the null id or any hot id costs one partial row per task),
-and a final aggregate adds up the flags and counts the repeated ids.
+Each check is computed once: the summary counts the rows of the written folders, which Parquet keeps
+in the footers of its files.
 """
 
 from __future__ import annotations
@@ -10,35 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.quality import negative_flag, null_flag
 from tillroll.plans import pizza_checks, retail_checks
+from tillroll.plans.reports import write_results
 from tillroll.sources.tables import PizzaTables
 
 INVOICE_CHECKS = ["null_measures", "missing_invoice_id", "duplicate_invoices", "negative_measures"]
-PIZZA_CHECKS = ["orphan_lines", "empty_orders", "missing_prices", "multi_line_orders", "duplicate_menu_ids"]
-
-
-def invoice_check_counts(sales: DataFrame) -> DataFrame:
-    """Four rows (check, flagged), also on empty input, from one pass over the invoices."""
-    flags = sales.select(
-        "invoice_id",
-        null_flag(retail_checks.MEASURES).alias("nm"),
-        F.col("invoice_id").isNull().alias("mi"),
-        negative_flag(retail_checks.MEASURES).alias("ng"),
-    )
-    per_id = flags.groupBy("invoice_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("nm").alias("nm"),
-        F.count_if("mi").alias("mi"),
-        F.count_if("ng").alias("ng"),
-    )
-    totals = per_id.agg(
-        F.coalesce(F.sum("nm"), F.lit(0)).cast("long").alias("null_measures"),
-        F.coalesce(F.sum("mi"), F.lit(0)).cast("long").alias("missing_invoice_id"),
-        F.count_if(F.col("n") > 1).cast("long").alias("duplicate_invoices"),
-        F.coalesce(F.sum("ng"), F.lit(0)).cast("long").alias("negative_measures"),
-    )
-    return totals.unpivot([], INVOICE_CHECKS, "check", "flagged")
+
+
+def write_checks(checks: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the flagged rows of each check to ``out_dir/<check>`` and their numbers to ``out_dir/summary``.
+
+    Returns the summary ``(check, flagged)`` as read back from storage.
+    """
+    spark = next(iter(checks.values())).sparkSession
+    written = write_results(spark, {name: (lambda flagged=flagged: flagged) for name, flagged in checks.items()}, out_dir)
+    summary = written.select(F.col("analysis").alias("check"), F.col("rows").alias("flagged"))
+    summary.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/summary")
+    return spark.read.parquet(f"{out_dir}/summary")
 
 
 SUPERMARKET_AUDIT_SUMMARY_SQL = """
@@ -65,10 +52,7 @@ def invoice_check_results(sales: DataFrame) -> dict[str, DataFrame]:
 def audit_invoices(sales: DataFrame, out_dir: str) -> DataFrame:
     """Write each invoice check's flagged rows to ``out_dir/<check>`` and the counts to
     ``out_dir/summary``; return the summary as read back from storage."""
-    for name, flagged in invoice_check_results(sales).items():
-        flagged.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    invoice_check_counts(sales).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/summary")
-    return sales.sparkSession.read.parquet(f"{out_dir}/summary")
+    return write_checks(invoice_check_results(sales), out_dir)
 
 
 def pizza_check_results(t: PizzaTables) -> dict[str, DataFrame]:
@@ -82,17 +66,6 @@ def pizza_check_results(t: PizzaTables) -> dict[str, DataFrame]:
     }
 
 
-def pizza_check_counts(t: PizzaTables) -> DataFrame:
-    """Five rows (check, flagged): one count per restaurant check."""
-    counts = None
-    for name, flagged in pizza_check_results(t).items():
-        one = flagged.agg(F.count(F.lit(1)).alias("flagged")).select(
-            F.lit(name).alias("check"), "flagged"
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
-
-
 PIZZA_AUDIT_SUMMARY_SQL = """
 SELECT * FROM (VALUES
   ('orphan_lines', (SELECT count(*) FROM order_details od
@@ -111,7 +84,4 @@ SELECT * FROM (VALUES
 def audit_pizza_tables(t: PizzaTables, out_dir: str) -> DataFrame:
     """Write each restaurant check's flagged rows to ``out_dir/<check>`` and the counts to
     ``out_dir/summary``; return the summary as read back from storage."""
-    for name, flagged in pizza_check_results(t).items():
-        flagged.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    pizza_check_counts(t).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/summary")
-    return t.orders.sparkSession.read.parquet(f"{out_dir}/summary")
+    return write_checks(pizza_check_results(t), out_dir)
