@@ -10,7 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import SUPERMARKET_SALES, read_table
 from tillroll.streaming import ingest, running_totals
 
 
@@ -30,6 +30,27 @@ def test_invoice_ingest_resumes_exactly_once(spark, sf001, tmp_path):
     assert_matches_sql(final, ingest.INVOICE_STREAM_INGEST_SQL, sf001)
 
 
+def test_invoices_that_differ_only_in_which_column_is_null_are_kept(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    sales = spark.createDataFrame([("1", "A", None), ("1", None, "A"), ("1", "A", None)], "invoice_id string, branch string, city string")
+    rest = [F.lit(None).cast(field.dataType).alias(field.name) for field in SUPERMARKET_SALES if field.name not in sales.columns]
+    sales.select("*", *rest).select(SUPERMARKET_SALES.names).write.parquet(f"{landing}/supermarket_sales.parquet")
+    found = ingest.ingest_invoices(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert sorted((r.branch or "", r.city or "") for r in found.collect()) == [("", "A"), ("A", "")]
+
+
+def test_readers_of_totals_keep_a_whole_table_while_it_is_written(spark, sf001, tmp_path):
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _deliver(spark, sf001, landing, "supermarket_sales", 0, 2)
+    earlier = running_totals.branch_day_totals(spark, landing, out, ck)
+    before = earlier.count()
+    spark.range(3).write.parquet(f"{out}/totals/000000099-unfinished")  # a version that was never listed
+    assert running_totals.latest_totals(spark, out).count() == before
+    _deliver(spark, sf001, landing, "supermarket_sales", 1, 2)
+    running_totals.branch_day_totals(spark, landing, out, ck)
+    assert earlier.count() == before
+
+
 def test_branch_day_totals_resume(spark, sf001, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     _deliver(spark, sf001, landing, "supermarket_sales", 0, 2)

@@ -1,7 +1,7 @@
 """Exactly-once ingest of invoices, orders and order lines delivered as streams of files.
 
-Repeated deliveries are dropped by Structured Streaming's deduplication state, keyed by the whole
-row for invoices (an invoice id can legitimately be reused) and by the id for orders and lines
+Repeated deliveries are dropped by Structured Streaming's deduplication state, keyed by a
+128-bit fingerprint of the whole row for invoices (an invoice id can legitimately be reused) and by the id for orders and lines
 (whose copies are identical).  The file sink records each committed micro-batch in its metadata
 log and the checkpoint records the source offsets, so a job stopped at any point and started
 again from the same checkpoint neither loses nor repeats a row.
@@ -14,6 +14,7 @@ local disk with incremental checkpoints rather than in executor memory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.tables import ORDER_DETAILS, SUPERMARKET_SALES
 from tillroll.streaming.sources import read_table_stream
@@ -31,6 +32,16 @@ def run_to_end(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
+def drop_repeated_rows(stream: DataFrame) -> DataFrame:
+    """``stream`` with equal rows (nulls equal) only once; state holds 16 bytes for each row, however wide it is.
+
+    A hash skips nulls, so it also covers which columns are null.
+    """
+    cells = [*stream.columns, *[F.col(name).isNull() for name in stream.columns]]
+    marked = stream.select("*", F.xxhash64(*cells).alias("__low"), F.xxhash64(F.lit(1), *cells).alias("__high"))
+    return marked.dropDuplicates(["__low", "__high"]).drop("__low", "__high")
+
+
 def ingest_invoices(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, max_files: int | None = None
 ) -> DataFrame:
@@ -40,7 +51,7 @@ def ingest_invoices(
     share an invoice id but differ elsewhere are all kept, and late rows are kept at any age.
     """
     rows = read_table_stream(spark, source_dir, "supermarket_sales", max_files)
-    run_to_end(rows.dropDuplicates(), output_dir, checkpoint_dir)
+    run_to_end(drop_repeated_rows(rows), output_dir, checkpoint_dir)
     return spark.read.schema(SUPERMARKET_SALES).parquet(output_dir)
 
 

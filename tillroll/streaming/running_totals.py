@@ -1,9 +1,10 @@
 """Continuously maintained totals: store-day invoice totals and daily pizza revenue.
 
 Both keep their aggregation state per day (and store), which stays small however long the stream
-runs, and rewrite the small totals table after every micro-batch (complete output mode through
-``foreachBatch``).  A micro-batch replayed after a failure rewrites the same table, so the totals
-are exactly-once.
+runs.  After every micro-batch the small totals table is written whole as a new version, which is listed
+once it is complete; ``latest_totals`` reads the last one listed, so readers never meet half a table.  A
+micro-batch replayed after a failure adds a version with the same totals, so they are exactly-once.
+Nothing is deleted: let the storage's own retention rule remove old versions.
 
 Daily pizza revenue needs each line to meet its order whichever arrives first and at any
 lateness.  It runs as two streaming queries: the first deduplicates lines and orders and joins
@@ -13,6 +14,8 @@ them (stream-stream inner join, then the small menu prices as a static broadcast
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,20 +26,30 @@ from tillroll.streaming.ingest import run_to_end
 from tillroll.streaming.sources import read_table_stream
 
 
-def run_totals_to_end(totals: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
-    """Keep ``output_dir`` equal to the complete aggregate ``totals`` after every micro-batch."""
+def run_totals_to_end(totals: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Add the complete aggregate ``totals`` as a version after every micro-batch; return the latest one."""
 
-    def rewrite(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+    def add_version(batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(f"{output_dir}/totals/{name}")
+        listed = batch.sparkSession.createDataFrame([(batch_id, name)], "batch_id long, name string")
+        listed.coalesce(1).write.mode("append").parquet(f"{output_dir}/versions")
 
     query = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(rewrite)
+        .foreachBatch(add_version)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return latest_totals(totals.sparkSession, output_dir)
+
+
+def latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The last complete version of the totals that a stream keeps in ``output_dir``, also while it runs."""
+    last = spark.read.parquet(f"{output_dir}/versions").orderBy(F.desc("batch_id")).first()
+    return spark.read.parquet(f"{output_dir}/totals/{last['name']}")
 
 
 def branch_day_totals(
@@ -51,8 +64,7 @@ def branch_day_totals(
         F.sum(line_amount()).alias("__s"), F.count("invoice_id").alias("invoice_count")
     )
     report = totals.select("branch", "date", money("__s", 2).alias("total_sale"), "invoice_count")
-    run_totals_to_end(report, output_dir, checkpoint_dir)
-    return spark.read.parquet(output_dir)
+    return run_totals_to_end(report, output_dir, checkpoint_dir)
 
 
 def menu_prices(menu: DataFrame) -> DataFrame:
@@ -90,8 +102,7 @@ def daily_pizza_revenue(
     daily = priced_stream.groupBy("date").agg(
         money(F.sum("revenue"), 2).alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
-    run_totals_to_end(daily, f"{output_dir}/daily_revenue", f"{checkpoint_dir}/daily_revenue")
-    return spark.read.parquet(f"{output_dir}/daily_revenue")
+    return run_totals_to_end(daily, f"{output_dir}/daily_revenue", f"{checkpoint_dir}/daily_revenue")
 
 
 SUPERMARKET_STREAM_BRANCH_DAY_SQL = """
