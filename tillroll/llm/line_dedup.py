@@ -80,7 +80,10 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def full_id(line_id: str, line: str) -> Column:
-    """128 bits that tell ``line`` apart from every other line: ``line_id`` and a second hash."""
+    """128 bits that tell ``line`` apart from every other line: ``line_id`` and a second hash.
+
+    Lines that share their ``line_id`` alone stay apart, but only one of them is compared with near copies.
+    """
     return F.struct(F.col(line_id).alias("low"), F.xxhash64(F.lit(1), line).alias("high"))
 
 
