@@ -92,7 +92,8 @@ def similar_lines(texts: DataFrame, edits: int) -> DataFrame:
     index = segment_keys(texts, [(0, number, 0) for number in range(edits + 1)], edits).withColumnsRenamed({"line_id": "b", "counts": "b_counts"})
     probes = segment_keys(texts, probe_cuts(edits), edits).withColumnRenamed("line_id", "a")
     near = (F.col("a") != F.col("b")) & may_be_similar(F.col("counts"), F.col("b_counts"), edits)
-    pairs = probes.join(index, (probes["key"] == index["key"]) & near).select("a", "b").distinct()
+    # Spark estimates both sides without their many keys a line, so it might broadcast one that is large.
+    pairs = probes.join(index.hint("merge"), (probes["key"] == index["key"]) & near).select("a", "b").distinct()
     found = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("long")), "a")
     found = found.join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("short")), "b")
     once = found.where((F.length("long") != F.length("short")) | (F.col("a") < F.col("b")))

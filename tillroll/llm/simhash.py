@@ -91,6 +91,9 @@ def near_fingerprints(prints: DataFrame, max_bits: int, segments: int = 2, crowd
     Every link is within ``max_bits``.  Pairs found in a table entry that more than ``crowd`` fingerprints
     look up may be linked through others instead of directly.  Higher distances need more ``segments``, as the
     balls grow, and fewer fingerprints, as the segments get shorter.
+
+    Spark estimates table sizes without the many entries of each fingerprint.  So the tables are always
+    joined by sorting; a broadcast would gather all entries in the driver.
     """
     tables = segment_balls(max_bits, segments)
     own = F.array(*[_entry(number, mask) for number, (mask, _) in enumerate(tables)])
@@ -101,7 +104,8 @@ def near_fingerprints(prints: DataFrame, max_bits: int, segments: int = 2, crowd
     crowded = probes.groupBy(entry).count().where(F.col("count") > crowd).select(entry)
     near = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     same = [F.col(f"probes.{name}") == F.col(f"index.{name}") for name in entry]
-    found = probes.alias("probes").join(index.join(crowded, entry, "left_anti").alias("index"), [*same, near]).select("a", "b")
+    sparse = index.join(crowded, entry, "left_anti").hint("merge")
+    found = probes.hint("merge").alias("probes").join(sparse.alias("index"), [*same, near]).select("a", "b")
     rest = probes.join(crowded, entry, "left_semi").select(F.col("a").alias("fingerprint")).distinct()
     return found.unionByName(links_by_neighbours(rest, max_bits))
 
