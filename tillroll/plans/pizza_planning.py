@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_start
 from tillroll.operators.joins import broadcast_dimension
+from tillroll.operators.snowflake import by_order
 from tillroll.sources.tables import PizzaTables
 
 HISTORY_DAYS = 56  # eight of each weekday
@@ -42,6 +43,7 @@ def pizza_ingredient_usage(t: PizzaTables) -> DataFrame:
     """
     listed = t.recipes.select("pizza_type_id", F.explode(F.split("ingredients", ",")).alias("part")).select("pizza_type_id", F.trim("part").alias("ingredient"))
     uses = t.menu.join(broadcast_dimension(listed.where("ingredient <> ''")), on="pizza_type_id").select("pizza_id", "ingredient").distinct()
+    t = by_order(t)
     orders = t.orders.distinct().select("order_id", month_start("date").alias("month"))
     sold = t.lines.distinct().join(orders, on="order_id").groupBy("order_id", "month", "pizza_id").agg(F.sum("quantity").alias("pizzas"))
     used = sold.join(broadcast_dimension(uses), on="pizza_id")
