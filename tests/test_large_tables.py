@@ -5,7 +5,7 @@ import re
 
 from tillroll.operators import joins
 from tillroll.operators.snowflake import by_order, sold_lines
-from tillroll.plans.pizza_orders import pizza_daily_kpis
+from tillroll.plans.pizza_orders import pizza_daily_kpis, pizza_orders_by_hour
 from tillroll.plans.pizza_periods import pizza_peak_slice
 from tillroll.plans.pizza_planning import pizza_ingredient_usage
 from tillroll.sources.tables import SCHEMAS, PizzaTables
@@ -24,7 +24,7 @@ def tables(spark, orders=100):
 def test_more_lines_are_dealt_over_more_tasks(spark, capsys, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
     t = tables(spark)
-    for analysis in (pizza_peak_slice, pizza_ingredient_usage, pizza_daily_kpis):
+    for analysis in (pizza_peak_slice, pizza_ingredient_usage, pizza_daily_kpis, pizza_orders_by_hour):
         analysis(t).explain()
         assert re.search(r"hashpartitioning\(order_id#\d+L?, 20\)", capsys.readouterr().out), analysis.__name__
 
