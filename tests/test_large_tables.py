@@ -5,6 +5,7 @@ import re
 
 from tillroll.operators import joins
 from tillroll.operators.snowflake import by_order, sold_lines
+from tillroll.plans import reports
 from tillroll.plans.pizza_orders import pizza_daily_kpis, pizza_orders_by_hour
 from tillroll.plans.pizza_periods import pizza_peak_slice
 from tillroll.plans.pizza_planning import pizza_ingredient_usage
@@ -33,3 +34,11 @@ def test_tables_dealt_once_are_not_dealt_again(spark):
     dealt = by_order(tables(spark))
     assert by_order(dealt) is dealt
     assert sold_lines(dealt).count() == 100
+
+
+def test_report_gives_every_analysis_the_dealt_tables(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(reports, "analyses_in", lambda *_: {"pizza_lines": lambda t: seen.append(t) or sold_lines(t)})
+    written = reports.pizza_report(tables(spark), str(tmp_path / "report")).collect()
+    assert [row["rows"] for row in written] == [100]
+    assert seen[0].dealt

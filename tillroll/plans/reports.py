@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillroll.operators.snowflake import by_order
 from tillroll.plans import (
     pizza_checks,
     pizza_menu,
@@ -76,6 +78,18 @@ def supermarket_report(sales: DataFrame, out_dir: str, parallelism: int = 4) ->
 
 
 def pizza_report(t: PizzaTables, out_dir: str, parallelism: int = 4) -> DataFrame:
-    """Run every restaurant check and analysis with its default parameters."""
-    results = {name: (lambda fn=fn: fn(t)) for name, fn in analyses_in(PIZZA_MODULES, "pizza_").items()}
-    return write_results(t.orders.sparkSession, results, out_dir, parallelism)
+    """Run every restaurant check and analysis with its default parameters.
+
+    Orders and lines are dealt by order id once and kept on the executors' disks, so no analysis
+    shuffles them again.
+    """
+    dealt = by_order(t)
+    kept = [table.persist(StorageLevel.DISK_ONLY) for table in (dealt.orders, dealt.lines)]
+    try:
+        for table in kept:
+            table.count()
+        results = {name: (lambda fn=fn: fn(dealt)) for name, fn in analyses_in(PIZZA_MODULES, "pizza_").items()}
+        return write_results(t.orders.sparkSession, results, out_dir, parallelism)
+    finally:
+        for table in kept:
+            table.unpersist()
