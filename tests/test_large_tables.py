@@ -6,6 +6,7 @@ import re
 from tillroll.operators import joins
 from tillroll.operators.snowflake import by_order, sold_lines
 from tillroll.plans import reports
+from tillroll.plans.clean_tables import deliveries_by_id
 from tillroll.plans.pizza_orders import pizza_daily_kpis, pizza_orders_by_hour
 from tillroll.plans.pizza_periods import pizza_peak_slice
 from tillroll.plans.pizza_planning import pizza_ingredient_usage
@@ -42,3 +43,11 @@ def test_report_gives_every_analysis_the_dealt_tables(spark, tmp_path, monkeypat
     written = reports.pizza_report(tables(spark), str(tmp_path / "report")).collect()
     assert [row["rows"] for row in written] == [100]
     assert seen[0].dealt
+
+
+def test_whole_invoices_are_shuffled_once(spark, capsys):
+    rows = [("A-1", "A", None, None, None, None, None, n, None, None, None, None) for n in range(3)]
+    deliveries_by_id(spark.createDataFrame(rows, SCHEMAS["supermarket_sales"])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert "SortMergeJoin" not in plan

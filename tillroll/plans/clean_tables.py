@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import merge_spellings, set_aside, spelling_key
-from tillroll.operators.joins import broadcast_dimension
+from tillroll.operators.joins import broadcast_dimension, deal, tasks_for
 from tillroll.sources.tables import PizzaTables
 
 INVOICE_TEXTS = ["branch", "city", "customer_type", "gender", "product_line", "payment"]
 
 
+def deliveries_by_id(sales: DataFrame) -> DataFrame:
+    """Each delivery once, with spellings merged; ``__repeated`` says whether its invoice id is on others too."""
+    place = F.when(F.col("invoice_id").isNull(), F.xxhash64(*sales.columns)).otherwise(F.xxhash64("invoice_id"))
+    merged = merge_spellings(sales, INVOICE_TEXTS).withColumn("__place", place)
+    deliveries = deal(merged, tasks_for(sales), "__place").distinct()
+    alike = F.count("invoice_id").over(Window.partitionBy("__place", "invoice_id"))
+    return deliveries.withColumn("__repeated", alike > 1)
+
+
 def clean_invoices(sales: DataFrame, out_path: str) -> DataFrame:
     """Write and return the clean invoices: spellings merged, each delivery once, rows that fail a check set aside.
 
     Set aside are rows without price, quantity or invoice id, with a negative price or quantity, and all rows of
-    an invoice id that is on two or more.  Ids on several rows are few and are found with one count per id, so an
-    id on very many rows is summed up where they lie.
+    an invoice id that is on two or more.  Whole rows are shuffled once, by invoice id; rows without one are spread
+    by their other columns.
     """
-    deliveries = merge_spellings(sales, INVOICE_TEXTS).distinct()
-    ids = deliveries.where("invoice_id is not null").groupBy("invoice_id").agg(F.count(F.lit(1)).alias("__rows"))
-    repeated = ids.where("__rows > 1").select("invoice_id", F.lit(True).alias("__repeated"))
-    checked = deliveries.join(repeated, on="invoice_id", how="left")
+    checked = deliveries_by_id(sales)
     checks = {
         "no_unit_price": F.col("unit_price").isNull(),
         "no_quantity": F.col("quantity").isNull(),
