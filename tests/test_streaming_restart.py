@@ -75,3 +75,15 @@ def test_pizza_streams_join_whatever_arrives_first(spark, sf001, tmp_path):
     _deliver(spark, sf001, landing, "pizza_orders", 1, 2)
     final = running_totals.daily_pizza_revenue(spark, landing, out, ck)
     assert_matches_sql(final, running_totals.PIZZA_STREAM_DAILY_REVENUE_SQL, sf001)
+
+
+def test_pizza_streams_keep_no_rows_in_a_state_store_and_count_a_replayed_batch_once(spark, sf001, tmp_path):
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), tmp_path / "ck"
+    for name in ("pizzas", "pizza_orders", "order_details"):
+        read_table(spark, sf001, name).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    running_totals.daily_pizza_revenue(spark, landing, out, str(ck))
+    assert not list(ck.rglob("state/*"))
+    for commit in ck.rglob("commits/*0*"):  # as if the job had stopped just before its batches were committed
+        commit.unlink()
+    final = running_totals.daily_pizza_revenue(spark, landing, out, str(ck))
+    assert_matches_sql(final, running_totals.PIZZA_STREAM_DAILY_REVENUE_SQL, sf001)

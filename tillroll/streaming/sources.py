@@ -10,7 +10,8 @@ from pyspark.sql.utils import AnalysisException
 from tillroll.sources.tables import SCHEMAS, table_path
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -29,7 +30,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     try:
-        is_dir = _is_directory(spark, path)
+        is_dir = is_directory(spark, path)
     except AnalysisException:
         is_dir = False
     if is_dir:
