@@ -31,6 +31,13 @@ def test_more_lines_are_dealt_over_more_tasks(spark, capsys, monkeypatch):
         assert re.search(r"hashpartitioning\(order_id#\d+L?, 20\)", capsys.readouterr().out), analysis.__name__
 
 
+def test_dealing_many_rows_takes_no_memory_until_tasks_would_grow_too_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    assert joins.tasks_for(spark.range(5_000)) == 200
+    monkeypatch.setattr(joins, "MOST_ROWS_PER_TASK", 10)
+    assert joins.tasks_for(spark.range(5_000)) == 500
+
+
 def test_tables_dealt_once_are_not_dealt_again(spark):
     dealt = by_order(tables(spark))
     assert by_order(dealt) is dealt
