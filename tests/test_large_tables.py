@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 from tillroll.operators import joins
+from tillroll.operators.quality import duplicate_keys
 from tillroll.operators.snowflake import by_order, sold_lines
 from tillroll.plans import reports
 from tillroll.plans.clean_tables import deliveries_by_id
@@ -58,3 +59,12 @@ def test_whole_invoices_are_shuffled_once(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("REPARTITION_BY_NUM") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_repeated_ids_are_counted_over_more_tasks_and_missing_ones_where_they_lie(spark, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    ids = [f"A-{n % 90}" for n in range(95)] + [None] * 5
+    found = duplicate_keys(spark.createDataFrame([(i,) for i in ids], "invoice_id string"), ["invoice_id"])
+    assert {row["invoice_id"]: row["occurrence_count"] for row in found.collect()} == {None: 5} | {f"A-{n}": 2 for n in range(5)}
+    found.explain()
+    assert re.search(r"hashpartitioning\(invoice_id#\d+, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)

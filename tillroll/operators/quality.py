@@ -2,8 +2,8 @@
 
 Each check returns the flagged rows or keys as a DataFrame, so the same expression can feed a
 report folder, a count, or a test.  Row-level checks are narrow filters (pushed into the scan);
-key checks aggregate with map-side combining, so a key that holds a third of the table costs a
-partial count per task rather than one hot task.
+key checks deal the keys over more tasks the more rows there are.  Nearly every key is on one row, so
+counting before dealing would only fill memory; rows without a key, which can be many, are counted so.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import keys_present_in
+from tillroll.operators.joins import deal, keys_present_in, tasks_for
 
 
 def any_of(predicates: Sequence[Column]) -> Column:
@@ -42,13 +42,15 @@ def negative_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(negative_flag(cols))
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "occurrence_count") -> DataFrame:
-    """Keys on more than one row, with the number of rows; a null key is one key."""
-    return (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .where(F.col(count_name) > 1)
-    )
+def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "occurrence_count", dealt: bool = False) -> DataFrame:
+    """Keys on more than one row, with the number of rows; a null key is one key.
+
+    ``dealt`` says that equal keys already lie together.
+    """
+    missing = null_flag(keys)
+    parts = [df] if dealt else [deal(df.where(~missing), tasks_for(df), *keys), df.where(missing)]
+    counts = [part.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)) for part in parts]
+    return reduce(DataFrame.union, counts).where(F.col(count_name) > 1)
 
 
 def orphans(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:

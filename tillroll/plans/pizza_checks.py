@@ -58,7 +58,7 @@ SELECT pizza_id, price FROM pizzas WHERE price IS NULL
 
 def pizza_multi_line_orders(t: PizzaTables) -> DataFrame:
     """Order ids on more than one order line, with the number of lines."""
-    return duplicate_keys(t.lines.select("order_id"), ["order_id"])
+    return duplicate_keys(t.lines.select("order_id"), ["order_id"], dealt=t.dealt)
 
 
 PIZZA_MULTI_LINE_ORDERS_SQL = """

@@ -1,8 +1,8 @@
 """Data checks on the invoice table: gaps, repeated invoice ids, refunds and store coverage.
 
 Each check returns rows or keys, never just a count, so a person can see what is wrong.  The
-row checks keep all twelve columns and every repeat; the key check counts rows per invoice id
-with map-side combining, so even a hot id (the null id) is counted without a hot task.
+row checks keep all twelve columns and every repeat; the key check counts rows per invoice id,
+and those without an id where they lie, so that they need no hot task.
 """
 
 from __future__ import annotations
