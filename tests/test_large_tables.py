@@ -7,6 +7,7 @@ from tillroll.operators import joins
 from tillroll.operators.quality import duplicate_keys
 from tillroll.operators.snowflake import by_order, sold_lines
 from tillroll.plans import reports
+from tillroll.plans.audits import invoice_check_results
 from tillroll.plans.clean_tables import deliveries_by_id
 from tillroll.plans.pizza_orders import pizza_daily_kpis, pizza_orders_by_hour
 from tillroll.plans.pizza_periods import pizza_peak_slice
@@ -68,3 +69,10 @@ def test_repeated_ids_are_counted_over_more_tasks_and_missing_ones_where_they_li
     assert {row["invoice_id"]: row["occurrence_count"] for row in found.collect()} == {None: 5} | {f"A-{n}": 2 for n in range(5)}
     found.explain()
     assert re.search(r"hashpartitioning\(invoice_id#\d+, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def test_audit_counts_repeated_invoices_over_more_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    rows = [(f"A-{n}", "A", None, None, None, None, None, n, None, None, None, None) for n in range(100)]
+    invoice_check_results(spark.createDataFrame(rows, SCHEMAS["supermarket_sales"]))["duplicate_invoices"].explain()
+    assert re.search(r"hashpartitioning\(invoice_id#\d+, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)
