@@ -61,3 +61,32 @@ def test_tables_without_words_give_no_phrases(spark):
     assert collocations(docs).count() == 0
     assert collocations(docs.limit(0)).count() == 0
     assert phrase_counts(docs.limit(0)).count() == 0
+
+
+def bytes_passed_on(counts):
+    """Counts the phrases; returns how many bytes the last pass over the texts passed on."""
+    counts.collect()
+    nodes, total = [counts._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "MapInArrow":
+            total += node.metrics().apply("pythonDataReceived").value()
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return total
+
+
+def test_what_is_passed_on_grows_with_the_text(spark):
+    draw = random.Random(5)
+    rows = [(" ".join(f"w{draw.randrange(60)}" for _ in range(20)), "en") for _ in range(300)]
+    texts = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    # All words reach the support in one copy of the texts, but longer phrases only in twenty.
+    copies = texts
+    for _ in range(19):
+        copies = copies.union(texts)
+    assert 0 < bytes_passed_on(phrase_counts(copies)) < 25 * bytes_passed_on(phrase_counts(texts))

@@ -1,15 +1,12 @@
-"""Phrases whose words stand together more often than apart, mined shard by shard.
-
-A phrase that occurs ``support`` times in a language occurs, in at least one of any shards that make up
-the language, as often as that shard's share of the text asks for.  So each task cuts its texts into
-shards that fit in memory and mines each completely at its own lowered support.  What is frequent in some
-shard, and can reach ``support`` with all that the other shards may have missed, is a candidate; a second pass
-counts all candidates over all texts exactly.
-
-With very many shards the lowered support reaches one, and every phrase would be a candidate.  A first
-pass therefore counts pairs of words, by hash, and phrases holding a pair that is too rare in all texts
-together are never mined.  Pairs and candidates are passed on as bitmaps of a fixed size.  Hashes that
-share a bit only let more phrases through to the exact count.
+"""Phrases whose words stand together more often than apart.
+
+A phrase can't occur more often than its words.  So a first pass counts the words of each language and numbers
+those that reach ``support``.  A second one passes each place in the texts on at most twice: as the pair of words that
+starts there, and with up to two more words, which hold its phrases of three and four.  Equal ones are added up within a
+task's portion of text first.  What is passed on thus grows with the text, however many phrases reach ``support``.
+
+Pairs and longer phrases are dealt by their first two and three words, so that the many continuations of a very
+common pair don't meet in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +15,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -28,6 +24,7 @@ from tillroll.llm import text_bytes
 from tillroll.workspace import shared_dir
 
 LONGEST = 4
+PLACES = ["w1", "w2", "w3", "w4"]
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 KIND = np.array([1 if b in BLANKS else 2 if b in BREAKS else 0 for b in range(256)], dtype=np.uint8)
@@ -35,7 +32,6 @@ KIND = np.array([1 if b in BLANKS else 2 if b in BREAKS else 0 for b in range(25
 
 class Shard(NamedTuple):
     lang: str
-    size: int  # bytes of text
     words: pa.Array  # different words
     codes: np.ndarray  # number of each word in reading order, with -1 before each piece
 
@@ -51,164 +47,115 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def shards(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[Shard]:
     """The texts of a task by language, in shards that close once they hold ``most_words`` words."""
-    held: dict[str, list[tuple[pa.Array, np.ndarray, int]]] = {}
+    held: dict[str, list[tuple[pa.Array, np.ndarray]]] = {}
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
         for number, lang in enumerate(langs.dictionary.to_pylist()):
             for texts in text_bytes.portions(batch.column("text").filter(pc.equal(langs.indices, number)), 2 * most_words):
                 words, pieces = words_of(texts)
-                held.setdefault(lang, []).append((words.dictionary_encode(), pieces, pc.sum(pc.binary_length(texts)).as_py()))
-                if sum(len(words) for parts in held.values() for words, _, _ in parts) >= most_words:
+                held.setdefault(lang, []).append((words.dictionary_encode(), pieces))
+                if sum(len(words) for parts in held.values() for words, _ in parts) >= most_words:
                     yield from map(_shard, held, held.values())
                     held = {}
     yield from map(_shard, held, held.values())
 
 
-def _shard(lang: str, parts: list[tuple[pa.Array, np.ndarray, int]]) -> Shard:
-    chunks = pa.chunked_array([words for words, _, _ in parts]).unify_dictionaries().chunks
-    codes = [np.insert(chunk.indices.to_numpy(), pieces, -1) for chunk, (_, pieces, _) in zip(chunks, parts)]
-    return Shard(lang, sum(size for _, _, size in parts), chunks[-1].dictionary, np.concatenate(codes))
-
-
-def joined_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hash of a phrase by those of its beginning and its end, each one word shorter."""
-    mixed = a * np.uint64(0x9E3779B97F4A7C15) + b
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-def frequent_phrases(shard: Shard, least: int, longest: int, filters: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length from one word on: where each phrase occurs first in the shard, its count, and its hash.
-
-    A phrase counts if it occurs ``least`` times and the bitmap of its length in ``filters``, if there is
-    one, has its hash.  Only phrases whose beginning and end count can do so themselves.
-    """
-    numbers = shard.codes
-    at = np.flatnonzero(numbers >= 0)
-    ids, hashes = numbers[at], pd.util.hash_array(np.array([shard.lang, *shard.words.to_pylist()], dtype=object))
-    hashes = joined_hash(hashes[:1], hashes[1:])
-    for length in range(1, longest + 1):
-        counts = np.bincount(ids, minlength=len(hashes))
-        first = np.empty(len(hashes), dtype=np.int64)
-        first[ids[::-1]] = at[::-1]
-        kept = counts >= least
-        if length in filters:
-            kept &= in_bitmap(filters[length], hashes)
-        yield first[kept], counts[kept], hashes[kept]
-        renumbered = np.where(kept, np.cumsum(kept) - 1, -1)
-        numbers = np.full(len(numbers), -1, dtype=np.int32)
-        numbers[at] = renumbered[ids]
-        hashes = hashes[kept]
-        at = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0))
-        ids, pairs = pd.factorize(numbers[at].astype(np.int64) * len(hashes) + numbers[at + 1])
-        hashes = joined_hash(hashes[pairs // max(1, len(hashes))], hashes[pairs % max(1, len(hashes))])
-
-
-def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - (8 * len(bits)).bit_length() + 1)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def bitmap(counted: DataFrame, least: int, blocks: int, size: int) -> np.ndarray:
-    """Bitmap of ``size`` bytes of the hashes that may occur ``least`` times, by ``counted(block, lang, missed, hashes, counts)``.
-
-    Each shard gives a row for each block.  ``missed`` is how often a phrase can occur in it without being listed,
-    and ``counts`` say how much more often than that the listed ones do.
-    The leading bits of a hash are its block and its place in the bitmap, so each block of hashes fills a
-    stretch of its own, and no more than the bitmap itself reaches the driver.
-    """
-    width = size // blocks
-
-    def fill(rows: pa.Table) -> pa.Table:
-        bits = np.zeros(8 * width, dtype=bool)
-        for lang in pc.unique(rows.column("lang")):
-            own = rows.filter(pc.equal(rows.column("lang"), lang))
-            hashes, counts = (np.frombuffer(b"".join(own.column(name).to_pylist()), np.uint32) for name in ("hashes", "counts"))
-            order = np.argsort(hashes)
-            hashes, counts = hashes[order], counts[order]
-            starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-            if len(starts):
-                often = hashes[starts][np.add.reduceat(counts, starts, dtype=np.int64) >= least - pc.sum(own.column("missed")).as_py()]
-                bits[often >> np.uint32(32 - (8 * width).bit_length() + 1)] = True
-        return pa.table({"block": rows.column("block")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-    filled = np.zeros(size, dtype=np.uint8)
-    for block, bits in counted.groupBy("block").applyInArrow(fill, "block int, bits binary").collect():
-        filled[block * width : (block + 1) * width] = np.frombuffer(bits, np.uint8)
-    return filled
-
-
-def _in_blocks(lang: str, missed: int, hashes: np.ndarray, counts: np.ndarray, blocks: int) -> pa.RecordBatch:
-    """Hashes and counts of a shard by block.  Of a hash, the 32 bits after those of its block are kept."""
-    bits = blocks.bit_length() - 1
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], (counts[order] - missed).astype(np.uint32)
-    cuts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(blocks + 1, dtype=np.uint64))
-    hashes = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
-    return pa.record_batch(
-        {
-            "block": pa.array(np.arange(blocks, dtype=np.int32)),
-            "lang": pa.array([lang] * blocks),
-            "missed": pa.array([missed] * blocks, pa.int64()),
-            "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        }
-    )
-
-
-def phrase_counts(docs: DataFrame, support: int = 30, shard_words: int = 1 << 21, bitmap_bytes: int = 1 << 24) -> DataFrame:
+def _shard(lang: str, parts: list[tuple[pa.Array, np.ndarray]]) -> Shard:
+    chunks = pa.chunked_array([words for words, _ in parts]).unify_dictionaries().chunks
+    codes = [np.insert(chunk.indices.to_numpy(), pieces, -1) for chunk, (_, pieces) in zip(chunks, parts)]
+    return Shard(lang, chunks[-1].dictionary, np.concatenate(codes))
+
+
+def added_up(words: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Different phrases in order, with the sums of their ``counts``; ``words`` has a column of numbers for each place."""
+    wide = [column.astype(np.int64) for column in words]
+    keys = [wide[0] << 32 | wide[1], *([wide[2] << 32 | wide[3] & 0xFFFFFFFF] if len(wide) == LONGEST else wide[2:])]
+    order = np.lexsort(keys[::-1])
+    new = np.zeros(len(order), dtype=bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= np.diff(key[order]) != 0
+    starts = np.flatnonzero(new)
+    sums = np.add.reduceat(counts[order], starts, dtype=np.int64) if len(starts) else np.zeros(0, dtype=np.int64)
+    return [column[order[starts]] for column in words], sums
+
+
+def _dealt(words: list[np.ndarray], counts: np.ndarray, by: int, blocks: int, first: int) -> pa.RecordBatch:
+    """Phrases and counts in ``blocks`` rows, numbered from ``first``, by a hash of their first ``by`` words."""
+    mixed = np.zeros(len(counts), dtype=np.uint64)
+    for column in words[:by]:
+        mixed = (mixed ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    block = (mixed % np.uint64(blocks)).astype(np.uint16)
+    order = np.argsort(block, kind="stable")
+    cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+    columns = {"block": pa.array(np.arange(first, first + blocks, dtype=np.int32))}
+    for name, column in zip(["n", *PLACES], [counts.astype(np.int32), *words]):
+        column = column[order]
+        columns[name] = pa.array([column[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+    for name in PLACES[len(words) :]:
+        columns[name] = pa.array([b""] * blocks, pa.binary())
+    return pa.record_batch(columns).select(["block", *PLACES, "n"])
+
+
+def phrase_counts(docs: DataFrame, support: int = 30, shard_words: int = 1 << 21, bitmap_bytes: int | None = None) -> DataFrame:
     """``(lang, phrase, size, n)``: every phrase of one to four words that occurs ``support`` times in its language.
 
     ``phrase`` has its words joined by blanks, ``size`` is their number.  A phrase without words stands for
     all words of the language, whatever their number.  ``docs`` has ``text`` and ``lang``; see :func:`collocations`.
+    Words that occur ``support`` times are held by the driver and every task.  ``bitmap_bytes`` has no effect any more.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = {lang: size for lang, size in texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()}  # one row for each language
-    blocks = 1 << min(max((sum(sizes.values()) >> 22).bit_length(), 4), 16)
-    hashed = "block int, lang string, missed long, hashes binary, counts binary"
+    counted = "lang string, phrase string, size int, n long"
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
-            _, (_, counts, hashes) = frequent_phrases(shard, 1, 2, {})
-            yield _in_blocks(shard.lang, 0, hashes, counts, blocks)
+            counts = np.bincount(shard.codes[shard.codes >= 0], minlength=len(shard.words))
+            yield _counted(pa.array([shard.lang]), pa.array([""]), 0, counts.sum(keepdims=True))
+            yield _counted(pa.array([shard.lang] * len(counts), pa.string()), shard.words, 1, counts)
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, shard_words):
-            least = max(1, -(-support * shard.size // max(1, sizes[shard.lang])))
-            _, counts, hashes = zip(*frequent_phrases(shard, least, LONGEST, {2: pairs.value}))
-            yield _in_blocks(shard.lang, least - 1, np.concatenate(hashes), np.concatenate(counts), blocks)
+    words = texts.mapInArrow(count_words, counted).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    words = words.where((F.col("n") >= support) | (F.col("size") == 0)).toArrow().sort_by([("lang", "ascending"), ("size", "ascending")]).combine_chunks()
+    known = docs.sparkSession.sparkContext.broadcast(words.select(["lang", "phrase"]))
+    total = pc.sum(words.filter(pc.equal(words["size"], 0))["n"]).as_py() or 0
+    blocks = 1 << min(max((total >> 21).bit_length(), 4), 15)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {length: candidates.value for length in range(1, LONGEST + 1)}
-        held: list[pa.RecordBatch] = []
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
-            held.append(_counted(shard.lang, pa.array([""]), 0, np.array([np.count_nonzero(shard.codes >= 0)])))
-            for length, (first, counts, _) in enumerate(frequent_phrases(shard, 1, LONGEST, filters), 1):
-                words = [shard.words.take(pa.array(shard.codes[first + i])) for i in range(length)]
-                held.append(_counted(shard.lang, pc.binary_join_element_wise(*words, " "), length, counts))
-            if sum(map(len, held)) >= shard_words:
-                yield from _summed(held)
-                held = []
-        yield from _summed(held)
-
-    context = docs.sparkSession.sparkContext
-    pairs = context.broadcast(bitmap(texts.mapInArrow(count_pairs, hashed), support, blocks, bitmap_bytes))
-    candidates = context.broadcast(bitmap(texts.mapInArrow(mine, hashed), support, blocks, bitmap_bytes))
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | (F.col("size") == 0))
-
-
-def _counted(lang: str, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
-    rows = len(phrases)
-    return pa.record_batch(
-        {"lang": pa.array([lang] * rows, pa.string()), "phrase": phrases, "size": pa.array(np.full(rows, size, np.int32)), "n": pa.array(counts.astype(np.int64))}
-    )
-
-
-def _summed(counted: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if counted:
-        total = pa.Table.from_batches(counted).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")])
-        yield from total.rename_columns(["lang", "phrase", "size", "n"]).to_batches()
+            numbers = _numbers(shard, known.value)
+            at = np.flatnonzero((numbers[:-3] >= 0) & (numbers[1:-2] >= 0))
+            yield _dealt(*added_up([numbers[at], numbers[at + 1]], np.ones(len(at), np.int32)), 2, blocks, 0)
+            at = at[numbers[at + 2] >= 0]
+            yield _dealt(*added_up([numbers[at + i] for i in range(LONGEST)], np.ones(len(at), np.int32)), 3, blocks, blocks)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        *columns, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), np.int32) for name in [*PLACES, "n"])
+        found = []
+        for size in (3, 4) if rows.column("block")[0].as_py() >= blocks else (2,):
+            phrases, sums = added_up(columns[:size], counts)
+            often = (sums >= support) & (phrases[-1] >= 0)
+            texts = [known.value["phrase"].take(pa.array(column[often])).combine_chunks() for column in phrases]
+            langs = known.value["lang"].take(pa.array(phrases[0][often])).combine_chunks()
+            found.append(_counted(langs, pc.binary_join_element_wise(*texts, " "), size, sums[often]))
+        return pa.Table.from_batches(found)
+
+    passed = texts.mapInArrow(pass_on, "block int, " + ", ".join(f"{name} binary" for name in [*PLACES, "n"]))
+    return passed.groupBy("block").applyInArrow(add_up, counted).union(docs.sparkSession.createDataFrame(words, counted))
+
+
+def _numbers(shard: Shard, known: pa.Table) -> np.ndarray:
+    """The rows in ``known`` of the words of a shard, -1 for others, between pieces and three times at the end."""
+    langs = known["lang"].to_numpy()
+    start, end = np.searchsorted(langs, shard.lang), np.searchsorted(langs, shard.lang, "right")
+    # The first row of a language is its number of words.
+    rows = pc.index_in(shard.words, value_set=known["phrase"][start + 1 : end].cast(shard.words.type))
+    rows = pc.fill_null(pc.add(rows, int(start) + 1), -1).to_numpy(zero_copy_only=False).astype(np.int32)
+    return np.append(np.append(rows, np.int32(-1))[shard.codes], np.full(3, -1, np.int32))
+
+
+def _counted(langs: pa.Array, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
+    sizes = pa.array(np.full(len(counts), size, np.int32))
+    return pa.record_batch({"lang": langs.cast(pa.string()), "phrase": phrases.cast(pa.string()), "size": sizes, "n": pa.array(counts.astype(np.int64))})
 
 
 def collocations(docs: DataFrame, support: int = 30, top: int = 2000, contained: int = 80, **mining: int) -> DataFrame:
