@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from decimal import Decimal
 
 from tillroll.operators import joins
 from tillroll.operators.quality import duplicate_keys
@@ -9,6 +10,7 @@ from tillroll.operators.snowflake import by_order, sold_lines
 from tillroll.plans import reports
 from tillroll.plans.audits import invoice_check_results
 from tillroll.plans.clean_tables import deliveries_by_id
+from tillroll.plans.invoice_totals import from_totals, totals_by
 from tillroll.plans.pizza_orders import pizza_daily_kpis, pizza_orders_by_hour
 from tillroll.plans.pizza_periods import pizza_peak_slice
 from tillroll.plans.pizza_planning import pizza_ingredient_usage
@@ -76,3 +78,33 @@ def test_audit_counts_repeated_invoices_over_more_tasks(spark, capsys, monkeypat
     rows = [(f"A-{n}", "A", None, None, None, None, None, n, None, None, None, None) for n in range(100)]
     invoice_check_results(spark.createDataFrame(rows, SCHEMAS["supermarket_sales"]))["duplicate_invoices"].explain()
     assert re.search(r"hashpartitioning\(invoice_id#\d+, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def invoices(spark):
+    rows = [
+        ("A-1", "A", "Ghent", "Member", "Female", "Toys", Decimal("2.50"), 3, dt.date(2025, 1, 3), "10:00:00", "Cash", Decimal("5.00")),
+        ("A-1", "A", "Ghent", "Normal", "Male", "Toys", Decimal("-2.50"), 1, dt.date(2025, 3, 4), "11:30:00", "Card", None),
+        ("B-2", "B", None, "Member", None, "Health and beauty", Decimal("7.05"), 9, dt.date(2026, 1, 5), "19:00:00", "Cash", Decimal("1.00")),
+        (None, "A", "Ghent", None, "Male", "Electronic accessories", None, 8, None, "late", None, Decimal("1.00")),
+        ("B-3", None, "Ghent", "Normal", "Male", "Home and lifestyle", Decimal("1.00"), None, dt.date(2026, 1, 5), None, "Card", None),
+        ("A-4", "A", "Ghent", "Normal", "Male", "Electronic accessories", Decimal("4.00"), 6, dt.date(2026, 1, 5), "10:59:00", "Card", Decimal("9.00")),
+    ]
+    return spark.createDataFrame(rows, SCHEMAS["supermarket_sales"]).repartition(2)
+
+
+def test_analyses_find_the_same_in_shared_totals_as_in_invoices(spark):
+    sales = invoices(spark)
+    shared = {columns: totals_by(sales, columns).persist() for columns in reports.SHARED_TOTALS}
+    from_shared = [f for f in reports.analyses_in(reports.INVOICE_MODULES, "sales_").values() if hasattr(f, "totals_columns")]
+    assert len(from_shared) >= 40
+    for analysis in from_shared:
+        totals = next(t for columns, t in shared.items() if analysis.totals_columns <= set(columns))
+        assert sorted(map(str, analysis(totals).collect())) == sorted(map(str, analysis(sales).collect())), analysis.__name__
+
+
+def test_report_reads_invoices_once_for_analyses_that_add_up(spark, tmp_path, monkeypatch):
+    seen = []
+    by_branch = from_totals("branch")(lambda sales: seen.append(sales) or sales.groupBy("branch").count())
+    monkeypatch.setattr(reports, "analyses_in", lambda *_: {"sales_by_branch": by_branch})
+    reports.supermarket_report(invoices(spark), str(tmp_path / "report"))
+    assert "invoice_id" not in seen[0].columns

@@ -1,6 +1,7 @@
 """Whole-script runs: every data check and analysis written as its own result folder.
 
-Each analysis is an independent Spark job reading only the columns it needs.  The jobs are
+Each analysis is an independent Spark job reading only the columns it needs, or totals that it
+shares with others.  The jobs are
 submitted from a small thread pool so that many short aggregations overlap on the cluster
 instead of queueing one after another.  The returned table lists every result folder with its
 row count (taken from the Parquet footers, not by re-reading the rows).
@@ -28,6 +29,7 @@ from tillroll.plans import (
     retail_summaries,
     retail_trends,
 )
+from tillroll.plans.invoice_totals import totals_by
 from tillroll.sources.tables import PizzaTables
 
 REPORT_SCHEMA = T.StructType(
@@ -42,6 +44,14 @@ REPORT_SCHEMA = T.StructType(
 INVOICE_MODULES = [retail_checks, retail_summaries, retail_ratios, retail_extremes, retail_trends, retail_large]
 PIZZA_MODULES = [pizza_checks, pizza_menu, pizza_orders, pizza_periods]
 
+# Columns of the totals that invoice analyses share.  These have few combinations, however many invoices there are.
+SHARED_TOTALS = [
+    ("date", "hour"),
+    ("branch", "date"),
+    ("product_line", "gender", "quantity"),
+    ("branch", "city", "customer_type", "gender", "product_line", "payment"),
+]
+
 
 def analyses_in(modules, prefix: str) -> dict[str, Callable]:
     """Public functions named ``<prefix>...`` defined in ``modules``, by name."""
@@ -70,11 +80,25 @@ def write_results(
 
 
 def supermarket_report(sales: DataFrame, out_dir: str, parallelism: int = 4) -> DataFrame:
-    """Run every invoice check and analysis with its default parameters."""
-    results = {
-        name: (lambda fn=fn: fn(sales)) for name, fn in analyses_in(INVOICE_MODULES, "sales_").items()
-    }
-    return write_results(sales.sparkSession, results, out_dir, parallelism)
+    """Run every invoice check and analysis with its default parameters.
+
+    Analyses that only add up measures read shared totals, which are kept while the report runs, instead of all
+    invoices; the others read the invoices.
+    """
+    shared = {columns: totals_by(sales, columns).persist() for columns in SHARED_TOTALS}
+
+    def source(analysis: Callable) -> DataFrame:
+        needed = getattr(analysis, "totals_columns", None)
+        return next((totals for columns, totals in shared.items() if needed and needed <= set(columns)), sales)
+
+    try:
+        for totals in shared.values():
+            totals.count()
+        results = {name: (lambda fn=fn: fn(source(fn))) for name, fn in analyses_in(INVOICE_MODULES, "sales_").items()}
+        return write_results(sales.sparkSession, results, out_dir, parallelism)
+    finally:
+        for totals in shared.values():
+            totals.unpersist()
 
 
 def pizza_report(t: PizzaTables, out_dir: str, parallelism: int = 4) -> DataFrame:

@@ -30,14 +30,16 @@ from tillroll.operators.aggregates import (
     top_k,
 )
 from tillroll.operators.joins import broadcast_dimension
+from tillroll.plans.invoice_totals import from_totals
 from tillroll.plans.sqltext import AMOUNT, hugeint, round_div
 from tillroll.plans.sqltext import money as sql_money
 
 
 def _invoice_counts(sales: DataFrame, key: str, out: str) -> DataFrame:
-    return sales.groupBy(key).agg(F.count("invoice_id").alias(out))
+    return sales.groupBy(key).agg(F.sum("invoices").alias(out))
 
 
+@from_totals("branch")
 def sales_busiest_branch(sales: DataFrame) -> DataFrame:
     """Stores with the most invoice rows; ties kept, and the null store can win."""
     return extreme_rows(_invoice_counts(sales, "branch", "count_invoice"), ["count_invoice"])
@@ -49,6 +51,7 @@ SELECT branch, count_invoice FROM c WHERE count_invoice = (SELECT max(count_invo
 """
 
 
+@from_totals("branch", "payment")
 def sales_busiest_branch_payment_mix(sales: DataFrame) -> DataFrame:
     """Invoice count per payment method in the busiest store(s), found from the data."""
     named = sales.where(F.col("branch").isNotNull())
@@ -56,7 +59,7 @@ def sales_busiest_branch_payment_mix(sales: DataFrame) -> DataFrame:
     return (
         sales.join(broadcast_dimension(busiest), on="branch", how="left_semi")
         .groupBy("payment")
-        .agg(F.count("invoice_id").alias("count_invoice"))
+        .agg(F.sum("invoices").alias("count_invoice"))
     )
 
 
@@ -69,12 +72,13 @@ FROM supermarket_sales WHERE branch IN (SELECT branch FROM b) GROUP BY payment
 """
 
 
+@from_totals("branch", "payment")
 def sales_top_payment_by_branch(sales: DataFrame) -> DataFrame:
     """The most used payment method(s) in each store, ties kept."""
     counts = (
         sales.where(F.col("branch").isNotNull() & F.col("payment").isNotNull())
         .groupBy("branch", "payment")
-        .agg(F.count(F.lit(1)).alias("count_payment"))
+        .agg(F.sum("rows").alias("count_payment"))
     )
     return extreme_rows(counts, ["count_payment"], ["branch"]).orderBy("branch")
 
@@ -89,10 +93,11 @@ ORDER BY c.branch
 """
 
 
+@from_totals("date")
 def sales_best_month(sales: DataFrame) -> DataFrame:
     """Month numbers (years pooled) whose cent-rounded revenue is the largest; ties kept."""
     per_month = sales.groupBy(month_number("date").alias("month")).agg(
-        F.round(F.sum(line_amount()), 2).alias("total_sale")
+        F.round(F.sum("amount"), 2).alias("total_sale")
     )
     best = extreme_rows(per_month, ["total_sale"])
     return best.select("month", F.col("total_sale").cast("double"))
@@ -106,10 +111,11 @@ WHERE total_sale = (SELECT max(total_sale) FROM m)
 """
 
 
+@from_totals("hour")
 def sales_peak_hours(sales: DataFrame) -> DataFrame:
     """Hours whose invoice count is strictly above the average invoices per hour."""
-    per_hour = sales.groupBy(hour_of("time").alias("hour")).agg(F.count("invoice_id").alias("count_order"))
-    mean = int_div(F.count("invoice_id"), span_between(F.min("time"), F.max("time"), "hour"))
+    per_hour = sales.groupBy(hour_of("hour").alias("hour")).agg(F.sum("invoices").alias("count_order"))
+    mean = int_div(F.sum("invoices"), span_between(F.min("hour"), F.max("hour"), "hour"))
     return above_baseline(per_hour, "count_order", mean, of=sales).orderBy(F.desc("count_order"))
 
 
@@ -154,25 +160,20 @@ def sales_high_tier_line_share(sales: DataFrame) -> DataFrame:
     """Each product line's truncated percentage of the 'High' rows, matched back by invoice id.
 
     Every 'High' row pairs with every row of the same non-null invoice id.  Rather than
-    materialising those pairs (k rows of one id give k*k), rows are counted per (id, line),
-    and the 'High' rows of each id are summed over that id's few (id, line) rows:
-    pairs per line = sum over ids of (High rows of the id) x (rows of the id in the line).
-    Rows are dealt by invoice id once, which serves both the counts and the sums.
+    materialising those pairs (k rows of one id give k*k), each row counts the 'High' rows of its id.
+    Rows are dealt by invoice id once.
     A 'High' row without an id pairs with nothing and lands in the null group, which shows 0.
     """
     rated = rate_invoices(sales.select("invoice_id", "product_line", "unit_price", "quantity"))
     high = F.col("rating") == "High"
     with_id = F.col("invoice_id").isNotNull()
-    per_id_line = (
+    # Ids often begin alike, which makes them slow to sort; their hashes before them settle nearly every comparison.
+    same_id = Window.partitionBy(F.xxhash64("invoice_id"), "invoice_id")
+    paired = (
         rated.where(with_id)
-        .select("invoice_id", "product_line", "rating")
+        .select("invoice_id", "product_line", high.cast("long").alias("__high"))
         .repartition("invoice_id")
-        .groupBy("invoice_id", "product_line")
-        .agg(F.count(F.lit(1)).alias("__c"), F.count_if(high).alias("__h"))
-    )
-    high_of_id = F.sum("__h").over(Window.partitionBy("invoice_id"))
-    paired = (
-        per_id_line.withColumn("__pairs", F.col("__c") * high_of_id)
+        .select("product_line", F.sum("__high").over(same_id).alias("__pairs"))
         .groupBy("product_line")
         .agg(F.sum("__pairs").alias("__pairs"))
         .where(F.col("__pairs") > 0)
@@ -280,11 +281,12 @@ JOIN (SELECT city, max(unit_price) AS p FROM supermarket_sales WHERE city IS NOT
 
 def _weekday_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(weekday_name("date").alias("weekday")).agg(
-        F.round(F.sum(line_amount()), 2).alias("total_sale"),
-        F.count("invoice_id").alias("no_of_ord"),
+        F.round(F.sum("amount"), 2).alias("total_sale"),
+        F.sum("invoices").alias("no_of_ord"),
     )
 
 
+@from_totals("date")
 def sales_best_weekday_both(sales: DataFrame) -> DataFrame:
     """Weekdays that lead in both revenue and invoice count; empty when the leaders differ."""
     best = extreme_rows(_weekday_totals(sales), ["total_sale", "no_of_ord"])
@@ -299,6 +301,7 @@ WHERE total_sale = (SELECT max(total_sale) FROM d) AND no_of_ord = (SELECT max(n
 """
 
 
+@from_totals("date")
 def sales_top_weekday(sales: DataFrame) -> DataFrame:
     """The single weekday with the highest revenue; ties go to the first name in text order."""
     per_day = _weekday_totals(sales).select("weekday", F.col("total_sale").alias("total_sales"))
@@ -313,10 +316,11 @@ ORDER BY total_sales DESC NULLS LAST, weekday ASC NULLS FIRST LIMIT 1
 """
 
 
+@from_totals("branch", "product_line")
 def sales_line_share_by_branch(sales: DataFrame, line: str = "Home and lifestyle") -> DataFrame:
     """One product line's whole-unit revenue as a percentage of each store's whole-unit revenue."""
     shares = share_of_total(
-        sales, F.sum(line_amount()), part=["product_line"], by=["branch"], places=0, unit=0, names=("hl_sale", "total_sale", "proportion")
+        sales, F.sum("amount"), part=["product_line"], by=["branch"], places=0, unit=0, names=("hl_sale", "total_sale", "proportion")
     )
     # Rows without a store have no store to take a share of.
     of_store = [F.when(F.col("branch").isNotNull(), F.col(name)).cast("double").alias(name) for name in ("total_sale", "proportion")]
@@ -336,21 +340,22 @@ FROM p LEFT JOIN t ON p.branch = t.branch
 
 def _mean_quantity():
     """Truncated mean of the non-null quantities, as an aggregate."""
-    return int_div(F.sum("quantity"), F.count("quantity"))
+    return int_div(F.sum("units"), F.sum("quantities"))
 
 
 def _line_orders_and_revenue(rows: DataFrame) -> DataFrame:
     return rows.groupBy("product_line").agg(
-        F.count("invoice_id").alias("no_of_ord"), money(F.sum(line_amount()), 0).alias("total_sale")
+        F.sum("invoices").alias("no_of_ord"), money(F.sum("amount"), 0).alias("total_sale")
     )
 
 
+@from_totals("product_line")
 def sales_lines_above_avg_quantity(sales: DataFrame) -> DataFrame:
     """Invoices and revenue of lines whose total units exceed the mean units per row."""
     per_line = sales.groupBy("product_line").agg(
-        F.sum("quantity").alias("__u"),
-        F.count("invoice_id").alias("no_of_ord"),
-        money(F.sum(line_amount()), 0).alias("total_sale"),
+        F.sum("units").alias("__u"),
+        F.sum("invoices").alias("no_of_ord"),
+        money(F.sum("amount"), 0).alias("total_sale"),
     )
     return above_baseline(per_line, "__u", _mean_quantity(), of=sales).drop("__u")
 
@@ -363,6 +368,7 @@ FROM supermarket_sales GROUP BY product_line HAVING sum(quantity) > {_MEAN_QTY_S
 """
 
 
+@from_totals("product_line", "quantity")
 def sales_above_avg_quantity_rows(sales: DataFrame) -> DataFrame:
     """Per line, invoices and revenue of the rows whose quantity exceeds the mean quantity."""
     return _line_orders_and_revenue(above_baseline(sales, "quantity", _mean_quantity()))
@@ -405,6 +411,7 @@ JOIN (SELECT branch, min(sale) AS m FROM r GROUP BY branch) x ON r.branch = x.br
 """
 
 
+@from_totals("payment")
 def sales_most_used_payment(sales: DataFrame) -> DataFrame:
     """Payment methods on the most invoice rows; ties kept."""
     counts = _invoice_counts(sales.where(F.col("payment").isNotNull()), "payment", "count_invoice")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import line_amount, money, month_start, ratio
 from tillroll.operators.joins import broadcast_dimension
+from tillroll.plans.invoice_totals import from_totals
 from tillroll.plans.sqltext import AMOUNT, money_ratio
 from tillroll.plans.sqltext import money as sql_money
 
@@ -21,23 +22,23 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+@from_totals("branch", "payment")
 def sales_branch_scorecard(sales: DataFrame) -> DataFrame:
     """One row per store: revenue, invoices, units, average invoice, profit and top payment method.
 
     The top payment is the non-null method with the most rows in the store, ties to the smallest
     text; it is picked from a (store x method)-sized table, never from the rows.
     """
-    amount = line_amount()
     main = sales.groupBy("branch").agg(
-        F.sum(amount).alias("__s"),
-        F.count("invoice_id").alias("invoice_count"),
-        F.sum("quantity").cast("long").alias("units"),
-        F.sum(F.round(amount - F.col("cogs"), 2)).alias("__profit"),
+        F.sum("amount").alias("__s"),
+        F.sum("invoices").alias("invoice_count"),
+        F.sum("units").alias("units"),
+        F.sum("profit").alias("__profit"),
     )
     pay = (
         sales.where(F.col("payment").isNotNull())
         .groupBy("branch", "payment")
-        .agg(F.count(F.lit(1)).alias("__n"))
+        .agg(F.sum("rows").alias("__n"))
         .groupBy(F.col("branch").alias("__b"))
         .agg(F.min_by("payment", F.struct(-F.col("__n"), F.col("payment"))).alias("top_payment"))
     )

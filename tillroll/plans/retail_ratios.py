@@ -11,18 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import line_amount, month_number
+from tillroll.functions.columns import month_number
 from tillroll.operators.aggregates import rate_over_span, ratios
+from tillroll.plans.invoice_totals import from_totals
 from tillroll.plans.sqltext import AMOUNT, money_ratio
 
 
 def _money_per_invoice(sales: DataFrame, key: str, out: str) -> DataFrame:
-    return ratios(sales, [key], {out: (F.sum(line_amount()), F.count("invoice_id"), 2)})
+    return ratios(sales, [key], {out: (F.sum("amount"), F.sum("invoices"), 2)})
 
 
+@from_totals("date")
 def sales_monthly_kpis(sales: DataFrame) -> DataFrame:
     """Per month number: revenue per unit (aup), revenue per invoice (apt), units per invoice (upt)."""
-    revenue, units, invoices = F.sum(line_amount()), F.sum("quantity"), F.count("invoice_id")
+    revenue, units, invoices = F.sum("amount"), F.sum("units"), F.sum("invoices")
     specs = {"aup": (revenue, units, 2), "apt": (revenue, invoices, 2), "upt": (units, invoices, None)}
     return ratios(sales, [month_number("date").alias("month")], specs).orderBy("month")
 
@@ -38,9 +40,10 @@ FROM t ORDER BY month NULLS FIRST
 """
 
 
+@from_totals("hour")
 def sales_avg_orders_per_hour(sales: DataFrame) -> DataFrame:
     """Invoices per hour over the hours the data spans (hour boundaries crossed), all days pooled."""
-    return rate_over_span(sales, F.count("invoice_id"), "time", "hour", out="avg_orders_per_hour")
+    return rate_over_span(sales, F.sum("invoices"), "hour", "hour", out="avg_orders_per_hour")
 
 
 SALES_AVG_ORDERS_PER_HOUR_SQL = """
@@ -51,6 +54,7 @@ FROM supermarket_sales
 """
 
 
+@from_totals("branch")
 def sales_avg_order_by_branch(sales: DataFrame) -> DataFrame:
     """Average revenue per invoice row in each store, to the cent."""
     return _money_per_invoice(sales, "branch", "avg_per_ord")
@@ -62,6 +66,7 @@ FROM supermarket_sales GROUP BY branch
 """
 
 
+@from_totals("city")
 def sales_avg_order_by_city(sales: DataFrame) -> DataFrame:
     """Average revenue per invoice row in each city, to the cent."""
     return _money_per_invoice(sales, "city", "avg_sale")
@@ -73,10 +78,10 @@ FROM supermarket_sales GROUP BY city
 """
 
 
+@from_totals("branch", "product_line")
 def sales_avg_by_branch_line(sales: DataFrame) -> DataFrame:
     """Mean of the cent-rounded invoice amounts per store and line, to whole units."""
-    a = F.round(line_amount(), 2)
-    return ratios(sales, ["branch", "product_line"], {"avg_sale": (F.sum(a), F.count(a), 0)}).orderBy("branch")
+    return ratios(sales, ["branch", "product_line"], {"avg_sale": (F.sum("amount"), F.sum("amounts"), 0)}).orderBy("branch")
 
 
 SALES_AVG_BY_BRANCH_LINE_SQL = f"""
@@ -87,9 +92,10 @@ FROM supermarket_sales GROUP BY branch, product_line ORDER BY branch NULLS FIRST
 
 
 def _daily_average(sales: DataFrame, inclusive: bool) -> DataFrame:
-    return rate_over_span(sales, F.sum(line_amount()), "date", "day", out="avg_day_sale", by=["branch"], places=0, inclusive=inclusive)
+    return rate_over_span(sales, F.sum("amount"), "date", "day", out="avg_day_sale", by=["branch"], places=0, inclusive=inclusive)
 
 
+@from_totals("branch", "date")
 def sales_avg_daily_by_branch(sales: DataFrame) -> DataFrame:
     """Store revenue divided by the days between its first and last sale (null for a single day)."""
     return _daily_average(sales, inclusive=False)
@@ -101,6 +107,7 @@ FROM supermarket_sales GROUP BY branch
 """
 
 
+@from_totals("branch", "date")
 def sales_avg_daily_inclusive(sales: DataFrame) -> DataFrame:
     """Store revenue per calendar day covered, counting both the first and the last day."""
     return _daily_average(sales, inclusive=True)
@@ -112,9 +119,10 @@ FROM supermarket_sales GROUP BY branch
 """
 
 
+@from_totals("customer_type")
 def sales_avg_quantity_by_type(sales: DataFrame) -> DataFrame:
     """Whole-number mean quantity per customer type, truncated toward zero."""
-    return ratios(sales, ["customer_type"], {"avg_quant": (F.sum("quantity"), F.count("quantity"), None)})
+    return ratios(sales, ["customer_type"], {"avg_quant": (F.sum("units"), F.sum("quantities"), None)})
 
 
 SALES_AVG_QUANTITY_BY_TYPE_SQL = """
@@ -123,10 +131,11 @@ FROM supermarket_sales GROUP BY customer_type
 """
 
 
+@from_totals("branch", "customer_type")
 def sales_customer_type_basket_by_branch(sales: DataFrame) -> DataFrame:
     """Units and revenue per invoice for each customer type in each store, to size loyalty offers."""
-    invoices = F.count("invoice_id")
-    specs = {"units_per_invoice": (F.sum("quantity"), invoices, 2), "revenue_per_invoice": (F.sum(line_amount()), invoices, 2)}
+    invoices = F.sum("invoices")
+    specs = {"units_per_invoice": (F.sum("units"), invoices, 2), "revenue_per_invoice": (F.sum("amount"), invoices, 2)}
     return ratios(sales, ["branch", "customer_type"], specs, keep={"invoice_count": invoices})
 
 

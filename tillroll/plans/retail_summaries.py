@@ -24,25 +24,27 @@ from tillroll.functions.columns import (
     weekday_name,
 )
 from tillroll.operators.aggregates import summarize
+from tillroll.plans.invoice_totals import from_totals
 from tillroll.plans.sqltext import AMOUNT
 from tillroll.plans.sqltext import money as sql_money
 
 
 def revenue(places: int = 2) -> Column:
     """Exact revenue of the group rounded to ``places``, as a double."""
-    return money(F.sum(line_amount()), places)
+    return money(F.sum("amount"), places)
 
 
 def invoices() -> Column:
     """Rows with a non-null invoice id."""
-    return F.count("invoice_id")
+    return F.sum("invoices")
 
 
 def units() -> Column:
     """Sum of the non-null quantities."""
-    return F.sum("quantity").cast("long")
+    return F.sum("units")
 
 
+@from_totals("branch")
 def sales_total(sales: DataFrame) -> DataFrame:
     """Total revenue over all invoices; one row, null when nothing has a price and a quantity."""
     return summarize(sales, [], {"total_sale": revenue(2)})
@@ -53,6 +55,7 @@ SELECT {sql_money(f"sum({AMOUNT})")} AS total_sale FROM supermarket_sales
 """
 
 
+@from_totals("branch")
 def sales_by_branch(sales: DataFrame) -> DataFrame:
     """Total revenue per store, highest first."""
     return sales.groupBy("branch").agg(revenue(2).alias("total_sale")).orderBy(F.desc("total_sale"))
@@ -64,6 +67,7 @@ FROM supermarket_sales GROUP BY branch ORDER BY total_sale DESC
 """
 
 
+@from_totals("branch", "date")
 def sales_by_branch_month(sales: DataFrame) -> DataFrame:
     """Revenue per store and month number (years pooled), highest first."""
     return (
@@ -79,6 +83,7 @@ FROM supermarket_sales GROUP BY branch, month(date) ORDER BY total_sale DESC
 """
 
 
+@from_totals("branch", "date")
 def sales_orders_by_branch_month(sales: DataFrame) -> DataFrame:
     """Invoice count per store and month number, busiest first."""
     return (
@@ -94,6 +99,7 @@ FROM supermarket_sales GROUP BY branch, month(date) ORDER BY total_order DESC
 """
 
 
+@from_totals("product_line")
 def sales_product_line_summary(sales: DataFrame) -> DataFrame:
     """Revenue and invoice count per product line."""
     return (
@@ -109,6 +115,7 @@ FROM supermarket_sales GROUP BY product_line ORDER BY product_line NULLS FIRST
 """
 
 
+@from_totals("branch", "payment")
 def sales_branch_payment_mix(sales: DataFrame, branch: str = "A") -> DataFrame:
     """Invoice count per payment method within one store (matched ignoring case and trailing spaces)."""
     return (
@@ -124,10 +131,11 @@ FROM supermarket_sales WHERE lower(rtrim(branch)) = 'a' GROUP BY payment
 """
 
 
+@from_totals("hour")
 def sales_orders_by_hour(sales: DataFrame) -> DataFrame:
     """Invoice count per hour of day, busiest first."""
     return (
-        sales.groupBy(hour_of("time").alias("hour"))
+        sales.groupBy(hour_of("hour").alias("hour"))
         .agg(invoices().alias("count_order"))
         .orderBy(F.desc("count_order"))
     )
@@ -139,6 +147,7 @@ FROM supermarket_sales GROUP BY 1 ORDER BY count_order DESC
 """
 
 
+@from_totals("product_line")
 def sales_quantity_by_line(sales: DataFrame) -> DataFrame:
     """Units sold per product line, most first."""
     return sales.groupBy("product_line").agg(units().alias("qty_sold")).orderBy(F.desc("qty_sold"))
@@ -150,6 +159,7 @@ FROM supermarket_sales GROUP BY product_line ORDER BY qty_sold DESC
 """
 
 
+@from_totals("customer_type")
 def sales_by_customer_type(sales: DataFrame) -> DataFrame:
     """Revenue per customer type."""
     return sales.groupBy("customer_type").agg(revenue(2).alias("total_sale"))
@@ -161,6 +171,7 @@ FROM supermarket_sales GROUP BY customer_type
 """
 
 
+@from_totals("city", "branch")
 def sales_city_branch_summary(sales: DataFrame) -> DataFrame:
     """Revenue and invoice count per city and store."""
     return summarize(sales, ["city", "branch"], {"total_sales": revenue(2), "no_of_invoice": invoices()})
@@ -172,6 +183,7 @@ FROM supermarket_sales GROUP BY city, branch
 """
 
 
+@from_totals("branch", "date")
 def sales_monthly_trend(sales: DataFrame) -> DataFrame:
     """Whole-unit revenue per store and month number, by store then month."""
     return (
@@ -187,6 +199,7 @@ FROM supermarket_sales GROUP BY branch, month(date) ORDER BY branch NULLS FIRST,
 """
 
 
+@from_totals("city", "product_line")
 def sales_by_city_line(sales: DataFrame) -> DataFrame:
     """Whole-unit revenue per city and product line, highest first."""
     return (
@@ -202,6 +215,7 @@ FROM supermarket_sales GROUP BY city, product_line ORDER BY total_sale DESC
 """
 
 
+@from_totals("product_line", "gender", "quantity")
 def sales_bulk_by_gender(
     sales: DataFrame, line: str = "Electronic accessories", min_quantity: int = 5
 ) -> DataFrame:
@@ -221,6 +235,7 @@ GROUP BY gender
 """
 
 
+@from_totals("product_line", "gender", "quantity")
 def sales_bulk_by_gender_strict(sales: DataFrame, line: str = "Electronic accessories") -> DataFrame:
     """Whole-unit revenue per gender for one product line with quantity strictly above five."""
     return sales_bulk_by_gender(sales, line=line, min_quantity=6)
@@ -234,10 +249,10 @@ GROUP BY gender
 """
 
 
+@from_totals("product_line")
 def sales_profit_by_line(sales: DataFrame) -> DataFrame:
     """Profit per product line: the sum of per-row ``amount - cogs`` rounded to cents."""
-    per_row = F.round(line_amount() - F.col("cogs"), 2)
-    return sales.groupBy("product_line").agg(F.sum(per_row).cast("double").alias("total_profit"))
+    return sales.groupBy("product_line").agg(F.sum("profit").cast("double").alias("total_profit"))
 
 
 SALES_PROFIT_BY_LINE_SQL = f"""
@@ -246,6 +261,7 @@ FROM supermarket_sales GROUP BY product_line
 """
 
 
+@from_totals("branch", "city")
 def sales_orders_by_branch_city(sales: DataFrame) -> DataFrame:
     """Invoice count per store and city, busiest first."""
     return (
@@ -259,6 +275,7 @@ FROM supermarket_sales GROUP BY branch, city ORDER BY total_order DESC
 """
 
 
+@from_totals("gender")
 def sales_gender_summary(sales: DataFrame) -> DataFrame:
     """Revenue, invoices and units per gender, highest revenue first."""
     measures = {"total_sale": revenue(2), "total_order": invoices(), "total_quantity": units()}
@@ -272,6 +289,7 @@ FROM supermarket_sales GROUP BY gender ORDER BY total_sale DESC
 """
 
 
+@from_totals("product_line", "gender")
 def sales_orders_by_line_gender(sales: DataFrame) -> DataFrame:
     """Invoice count per product line and gender, busiest first."""
     return (
@@ -287,6 +305,7 @@ FROM supermarket_sales GROUP BY product_line, gender ORDER BY total_order DESC
 """
 
 
+@from_totals("payment")
 def sales_by_payment(sales: DataFrame) -> DataFrame:
     """Whole-unit revenue per payment method, highest first."""
     return sales.groupBy("payment").agg(revenue(0).alias("total_sale")).orderBy(F.desc("total_sale"))
@@ -298,6 +317,7 @@ FROM supermarket_sales GROUP BY payment ORDER BY total_sale DESC
 """
 
 
+@from_totals("customer_type", "gender")
 def sales_orders_by_type_gender(sales: DataFrame) -> DataFrame:
     """Invoice count per customer type and gender, by customer type."""
     return (
@@ -313,6 +333,7 @@ FROM supermarket_sales GROUP BY customer_type, gender ORDER BY customer_type NUL
 """
 
 
+@from_totals("product_line", "gender")
 def sales_line_orders_by_gender(sales: DataFrame, line: str = "Health and beauty") -> DataFrame:
     """Invoice count per gender within one product line."""
     return (
@@ -328,9 +349,10 @@ FROM supermarket_sales WHERE lower(rtrim(product_line)) = 'health and beauty' GR
 """
 
 
+@from_totals("date", "hour")
 def sales_hour_weekday_heatmap(sales: DataFrame) -> DataFrame:
     """Invoices and revenue per weekday and hour of day, for staffing; cells add up to the totals."""
-    return sales.groupBy(weekday_name("date").alias("weekday"), hour_of("time").alias("hour")).agg(
+    return sales.groupBy(weekday_name("date").alias("weekday"), hour_of("hour").alias("hour")).agg(
         invoices().alias("invoices"), revenue(2).alias("total_sale")
     )
 

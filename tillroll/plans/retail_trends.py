@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import line_amount, money, month_number, month_start
 from tillroll.operators.aggregates import first_last_change, running_total
+from tillroll.plans.invoice_totals import from_totals
 from tillroll.plans.sqltext import AMOUNT
 
 
@@ -14,11 +15,12 @@ def _period_change(sales: DataFrame, period) -> DataFrame:
     per_period = (
         sales.where(F.col("date").isNotNull())
         .groupBy(period.alias("period"))
-        .agg(F.round(F.sum(line_amount()), 0).alias("v"))
+        .agg(F.round(F.sum("amount"), 0).alias("v"))
     )
     return first_last_change(per_period, "period", "v")
 
 
+@from_totals("date")
 def sales_first_last_month_change(sales: DataFrame) -> DataFrame:
     """Percentage change of whole-unit revenue from the lowest to the highest month number."""
     return _period_change(sales, month_number("date")).select("percentage_change")
@@ -33,6 +35,7 @@ FROM e JOIN m f ON f.p = e.fp JOIN m l ON l.p = e.lp
 """
 
 
+@from_totals("date")
 def sales_first_last_year_month_change(sales: DataFrame) -> DataFrame:
     """Percentage change of whole-unit revenue from the first to the last calendar month."""
     change = _period_change(sales, month_start("date"))
@@ -59,9 +62,10 @@ def sales_cumulative_by_branch(sales: DataFrame) -> DataFrame:
     Rows come out ordered by store and date: the running total range-partitions on exactly that
     order and keeps it, so no further sort (and no further shuffle) is needed.
     """
-    rows = sales.select("branch", "date", "invoice_id", line_amount().alias("a"))
-    running = running_total(rows, "a", ["branch"], ["date", "invoice_id", "a"], out="__cum")
-    return running.select("branch", "date", money("__cum", 0).alias("cumulative_sales"))
+    # Days as numbers pass through the running total several times faster than as dates.
+    rows = sales.select("branch", F.unix_date("date").alias("day"), "invoice_id", line_amount().alias("a"))
+    running = running_total(rows, "a", ["branch"], ["day", "invoice_id", "a"], out="__cum", keep=["day"])
+    return running.select("branch", F.date_from_unix_date("day").alias("date"), money("__cum", 0).alias("cumulative_sales"))
 
 
 SALES_CUMULATIVE_BY_BRANCH_SQL = f"""
@@ -74,13 +78,14 @@ FROM supermarket_sales ORDER BY branch NULLS FIRST, date NULLS FIRST
 """
 
 
+@from_totals("branch", "date")
 def sales_branch_year_over_year(sales: DataFrame) -> DataFrame:
     """Each store's monthly revenue beside that of the same month a year earlier, in per cent.
 
     A store that stopped selling keeps its rows for a year, without current revenue.
     """
     month, total = F.col("month"), F.col("total")
-    monthly = sales.where("date is not null").groupBy("branch", month_start("date").alias("month")).agg(F.round(F.sum(line_amount()), 2).alias("total"))
+    monthly = sales.where("date is not null").groupBy("branch", month_start("date").alias("month")).agg(F.round(F.sum("amount"), 2).alias("total"))
     now = F.struct(month.alias("month"), total.alias("total"), F.lit(None).cast("decimal(38,2)").alias("prior"))
     next_year = F.struct(F.add_months(month, 12).alias("month"), F.lit(None).cast("decimal(38,2)").alias("total"), total.alias("prior"))
     both = monthly.select("branch", F.explode(F.array(now, next_year)).alias("r")).select("branch", "r.*")
